@@ -11,8 +11,11 @@ fresh local folder created and registered.
 from __future__ import annotations
 
 import logging
+import os
 import tempfile
+import threading
 import uuid
+import zipfile
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -93,3 +96,34 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """
     checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+_shipped_lock = threading.Lock()
+_shipped: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by the Python workers of ``spark``.
+
+    Jobs that run Python on executors (HTML reading) call this first.  The
+    package is zipped once per application and added with ``addPyFile``,
+    which serves it from the driver to every executor; where the package is
+    already installed on the executors this is harmless.
+    """
+    sc = spark.sparkContext
+    with _shipped_lock:
+        if sc.applicationId in _shipped:
+            return
+        package_dir = os.path.dirname(os.path.abspath(__file__))
+        archive = os.path.join(tempfile.mkdtemp(prefix="quire-package-"), "quire.zip")
+        with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+            for folder, _, files in os.walk(package_dir):
+                for name in files:
+                    if name.endswith(".py"):
+                        path = os.path.join(folder, name)
+                        arcname = os.path.join(
+                            "quire", os.path.relpath(path, package_dir)
+                        )
+                        zf.write(path, arcname)
+        sc.addPyFile(archive)
+        _shipped.add(sc.applicationId)
