@@ -15,12 +15,22 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from quire import schemas
 from quire.functions import jsonvalue as J
 
 POSITION_KEY = ["topic", "partition", "offset"]
 
+QUARANTINE_SCHEMA = T.StructType([
+    T.StructField("topic", T.StringType()),
+    T.StructField("partition", T.IntegerType()),
+    T.StructField("offset", T.LongType()),
+    T.StructField("batch_id", T.LongType()),
+    T.StructField("raw", T.StringType()),
+    T.StructField("reason", T.StringType()),
+])
+
 
 def distinct_messages(log: DataFrame) -> DataFrame:
     """One row per message.
