@@ -140,3 +140,53 @@ def load_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
         stored = store.read(table.name, table.stored_schema)
         parts.append(counts(table, stored, accepted_records(table, log)))
     return parts[0].unionByName(parts[1])
+
+
+# -- replaying the log batch by batch -------------------------------------------
+
+
+def _history_inputs(spark: SparkSession, tables_dir: str):
+    from quire.operators import history
+
+    store = TableStore(spark, new_run_root(spark, "history"), tables_dir)
+    log = store.read_log()
+    batches = history.batch_index(log)
+    parts = {}
+    for table in (API, SHOP):
+        stored = store.read(table.name, table.stored_schema)
+        parts[table.name] = (stored, accepted_records(table, log))
+    return batches, parts
+
+
+def daily_table_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Size of both stored tables after each daily batch of the log, and the
+    rows each batch added, as loading the log up to that batch would leave
+    them."""
+    from quire.operators import history
+
+    batches, parts = _history_inputs(spark, tables_dir)
+    api = history.table_growth(batches, *parts["api_books"], API.merge_key, "api")
+    shop = history.table_growth(batches, *parts["shop_books"], SHOP.merge_key, "shop")
+    return api.join(shop.drop("idx"), "batch_id").select(
+        "batch_id", "api_rows", "shop_rows", "api_new", "shop_new"
+    )
+
+
+def daily_metrics_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The headline metrics the tables would have had after each daily batch:
+    counts, shop price statistics and rating counts."""
+    from quire.operators import history
+
+    batches, parts = _history_inputs(spark, tables_dir)
+    batch_count = batches.count()
+    api = history.table_growth(batches, *parts["api_books"], API.merge_key, "api")
+    shop = history.metrics_history(
+        batches, batch_count, *parts["shop_books"], SHOP.merge_key, ["price", "rating"]
+    )
+    return api.join(shop, "batch_id").select(
+        "batch_id",
+        F.col("api_rows").alias("books_api"),
+        F.col("rows").alias("books_scraped"),
+        "avg_price", "max_price", "min_price", "price_count",
+        "rated_1", "rated_2", "rated_3", "rated_4", "rated_5",
+    )
