@@ -106,3 +106,20 @@ SHOP_SOURCE = "books_to_scrape"
 
 API_TOPIC = "books_api"
 SHOP_TOPIC = "books_scraping"
+
+
+def _feed(table: T.StructType) -> T.StructType:
+    """Accepted records of a topic: position, the record fields, source."""
+    fields = [f for f in table.fields if f.name != "doc_id"]
+    return T.StructType(
+        [
+            T.StructField("batch_id", T.LongType()),
+            T.StructField("partition", T.IntegerType()),
+            T.StructField("offset", T.LongType()),
+        ]
+        + fields
+    )
+
+
+API_FEED = _feed(API_BOOKS)
+SHOP_FEED = _feed(SHOP_BOOKS)
