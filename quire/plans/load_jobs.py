@@ -102,11 +102,16 @@ def load(spark: SparkSession, table: BookTable, store: TableStore) -> DataFrame:
     version, its quarantine and counts; return the new table."""
     log = store.read_log()
     stored = store.read(table.name, table.stored_schema)
-    normalized = table.normalize(decode.topic_messages(log, table.topic))
-    records = decode.accepted(normalized, ["batch_id", "partition", "offset", *table.fields])
-    store.write(f"quarantine_{table.topic}", decode.rejects(normalized))
-    store.write(f"load_counts_{table.name}", counts(table, stored, records))
-    written = store.write(table.name, new_table(table, stored, records))
+    # Decoded once, kept for the three outputs below; a lost block is simply
+    # decoded again.
+    normalized = table.normalize(decode.topic_messages(log, table.topic)).persist()
+    try:
+        records = decode.accepted(normalized, ["batch_id", "partition", "offset", *table.fields])
+        store.write(f"quarantine_{table.topic}", decode.rejects(normalized))
+        store.write(f"load_counts_{table.name}", counts(table, stored, records))
+        written = store.write(table.name, new_table(table, stored, records))
+    finally:
+        normalized.unpersist()
     return written.select(*table.schema.fieldNames())
 
 
