@@ -68,3 +68,9 @@ def union_batches(
 def subject_doc_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per search request: status and doc counts at each extraction step."""
     return S.subject_doc_counts(_responses(spark, tables_dir))
+
+
+def search_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Successful responses whose body is not JSON, kept aside with a reason
+    rather than failing the extraction."""
+    return S.search_quarantine(_responses(spark, tables_dir))

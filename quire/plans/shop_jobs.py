@@ -132,3 +132,14 @@ def category_lookup_misses(spark: SparkSession, tables_dir: str) -> DataFrame:
     return misses.select(
         "crawl_id", "page_num", "card_pos", "detail_url", S.miss_reason().alias("reason")
     )
+
+
+def failed_crawls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Crawls that met a server error before their first stop: they
+    contribute no cards and should be crawled again."""
+    pages = _pages(spark, tables_dir)
+    crawl = Crawl.of(pages)
+    hosts = S.crawl_hosts(S.distinct_pages(pages))
+    return crawl.outcomes.filter(F.col("failed")).join(hosts, "crawl_id").select(
+        "crawl_id", "host", "pages_landed", "stop_page"
+    )
