@@ -59,6 +59,39 @@ def distinct_pages(pages: DataFrame) -> DataFrame:
     return pages.distinct()
 
 
+def page_index(pages: DataFrame) -> DataFrame:
+    """One row per landed (crawl, url) without the page body: status,
+    page_id and fetch time.  Copies are identical, so any row's values do.
+    The body column is not read."""
+    return pages.groupBy("crawl_id", "url").agg(
+        F.min("status").alias("status"),
+        F.min("page_id").alias("page_id"),
+        F.min("fetched_at").alias("fetched_at"),
+    )
+
+
+def parsing_partitions(spark) -> int:
+    """Partitions for the Python HTML stages: at least one per core, and at
+    least the configured shuffle partitions for large inputs."""
+    shuffle = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    return max(spark.sparkContext.defaultParallelism, shuffle)
+
+
+def page_bodies(pages: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows of ``wanted`` (unique per ``crawl_id``, ``url``) with the
+    page's html, one row per pair; pairs without a body are left out.
+
+    Only these page bodies are shuffled and read.  The last shuffle has an
+    explicit partition count, which adaptive execution keeps: page bodies are
+    small on disk but costly to parse, so they are spread over every core
+    instead of being coalesced into a few tasks."""
+    chosen = pages.select("crawl_id", "url", "html").filter(F.col("html").isNotNull()).join(
+        wanted, ["crawl_id", "url"]
+    )
+    spread = chosen.repartition(parsing_partitions(pages.sparkSession), "crawl_id", "url")
+    return spread.dropDuplicates(["crawl_id", "url"])
+
+
 def crawl_hosts(pages: DataFrame) -> DataFrame:
     """The host of each crawl's earliest fetched page."""
     first = F.struct(F.col("fetched_at"), F.col("page_id"), F.col("url"))
@@ -88,9 +121,9 @@ def page_frontier(pages: DataFrame, max_pages: int | None = None) -> DataFrame:
     """Listing pages 1..N of each crawl, where N is its highest landed page
     number (capped by ``max_pages``; None or 0 means no cap), with whether and
     how each was landed."""
-    pages = distinct_pages(pages)
-    hosts = crawl_hosts(pages)
-    numbered = pages.join(hosts, "crawl_id").withColumn(
+    index = page_index(pages)
+    hosts = crawl_hosts(index)
+    numbered = index.join(hosts, "crawl_id").withColumn(
         "page_num", listing_number(F.col("url"), F.col("host"))
     )
     highest = numbered.groupBy("crawl_id", "host").agg(F.max("page_num").alias("_last"))
@@ -98,9 +131,7 @@ def page_frontier(pages: DataFrame, max_pages: int | None = None) -> DataFrame:
     frame = highest.filter(F.col("_last").isNotNull()).select(
         "crawl_id", "host", F.explode(F.sequence(F.lit(1), last)).alias("page_num")
     ).withColumn("url", listing_url(F.col("host"), F.col("page_num")))
-    landed = pages.select(
-        "crawl_id", "url", "status", "page_id", "html", F.lit(True).alias("landed")
-    )
+    landed = index.select("crawl_id", "url", "status", "page_id", F.lit(True).alias("landed"))
     return frame.join(landed, ["crawl_id", "url"], "left").select(
         "crawl_id",
         F.col("page_num").cast("int").alias("page_num"),
@@ -108,7 +139,6 @@ def page_frontier(pages: DataFrame, max_pages: int | None = None) -> DataFrame:
         F.coalesce(F.col("landed"), F.lit(False)).alias("landed"),
         "status",
         "page_id",
-        "html",
     )
 
 
@@ -146,12 +176,14 @@ def parse_rating(classes: Column) -> Column:
     return F.coalesce(F.try_element_at(words, F.get(found, 0)), F.lit(0))
 
 
-def parse_cards(listing_pages: DataFrame) -> DataFrame:
+def parse_cards(listing_pages: DataFrame, pages: DataFrame) -> DataFrame:
     """Product cards of fetched listing pages (status below 400, html
-    present), with price, availability and rating parsed."""
-    fetched = listing_pages.filter(
-        F.col("landed") & (F.col("status") < 400) & F.col("html").isNotNull()
-    ).select("crawl_id", "page_num", "url", "html")
+    present), with price, availability and rating parsed.  ``pages`` supplies
+    the page bodies."""
+    chosen = listing_pages.filter(F.col("landed") & (F.col("status") < 400)).select(
+        "crawl_id", "url", "page_num"
+    )
+    fetched = page_bodies(pages, chosen)
     ship_package(listing_pages.sparkSession)
     raw = fetched.mapInPandas(_cards_of_batches, RAW_CARD)
     return raw.select(
@@ -224,14 +256,14 @@ def fetch_stop(frontier: DataFrame) -> DataFrame:
     )
 
 
-def readable_cards(frontier: DataFrame) -> DataFrame:
+def readable_cards(frontier: DataFrame, pages: DataFrame) -> DataFrame:
     """Cards of the listing pages before each crawl's fetch stop, parsed once
     and materialised (they feed both the cut-off and the output)."""
     stops = fetch_stop(frontier)
     readable = frontier.join(stops, "crawl_id").filter(
         F.col("fetch_stop").isNull() | (F.col("page_num") < F.col("fetch_stop"))
     )
-    return cut_lineage(parse_cards(readable))
+    return cut_lineage(parse_cards(readable, pages))
 
 
 def card_counts(cards: DataFrame) -> DataFrame:
@@ -251,22 +283,24 @@ def _breadcrumbs_of_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.Data
             yield pd.DataFrame(rows, columns=BREADCRUMB.fieldNames())
 
 
-def breadcrumbs(pages: DataFrame) -> DataFrame:
-    """Breadcrumb link count and third link text of fetched pages."""
-    fetched = pages.filter(
-        F.col("status").isNotNull() & (F.col("status") < 400) & F.col("html").isNotNull()
-    ).select("crawl_id", "url", "html")
-    ship_package(pages.sparkSession)
-    return fetched.mapInPandas(_breadcrumbs_of_batches, BREADCRUMB)
-
-
-def detail_pages(pages: DataFrame) -> DataFrame:
-    """Every distinct page with its category: the text of its third
-    breadcrumb link, or 'unknown' (fewer than three links, failed fetch, no
-    html).  Also carries what the miss report needs."""
-    pages = distinct_pages(pages).select("crawl_id", "url", "status", "html")
-    crumbs = breadcrumbs(pages)
-    joined = pages.drop("html").join(crumbs, ["crawl_id", "url"], "left")
+def breadcrumbs(bodies: DataFrame) -> DataFrame:
+    """Breadcrumb link count and third link text of page bodies
+    (``crawl_id``, ``url``, ``html``)."""
+    ship_package(bodies.sparkSession)
+    return bodies.select("crawl_id", "url", "html").mapInPandas(_breadcrumbs_of_batches, BREADCRUMB)
+
+
+def detail_pages(pages: DataFrame, wanted: DataFrame | None = None) -> DataFrame:
+    """Landed pages (those in ``wanted``, or all) with their category: the
+    text of the third breadcrumb link, or 'unknown' (fewer than three links,
+    failed fetch, no html).  Also carries what the miss report needs."""
+    index = page_index(pages).select("crawl_id", "url", "status")
+    if wanted is not None:
+        index = index.join(wanted.select("crawl_id", "url").distinct(), ["crawl_id", "url"],
+                           "left_semi")
+    fetched_pages = index.filter(F.col("status").isNotNull() & (F.col("status") < 400))
+    crumbs = breadcrumbs(page_bodies(pages, fetched_pages.select("crawl_id", "url")))
+    joined = index.join(crumbs, ["crawl_id", "url"], "left")
     fetched = F.col("status").isNotNull() & (F.col("status") < 400) & F.col("links").isNotNull()
     return joined.select(
         "crawl_id", "url", "status",
@@ -284,9 +318,8 @@ def category_lookup(cards: DataFrame, pages: DataFrame) -> DataFrame:
     """Each card with the category of its detail page in the same crawl
     ('unknown' when the crawl has no page at that url).  Only detail pages
     some card points at are read, each once per crawl."""
-    wanted = cards.select("crawl_id", F.col("detail_url").alias("url")).distinct()
-    linked = distinct_pages(pages).join(wanted, ["crawl_id", "url"], "left_semi")
-    details = detail_pages(linked).withColumnRenamed("url", "detail_url")
+    wanted = cards.select("crawl_id", F.col("detail_url").alias("url"))
+    details = detail_pages(pages, wanted).withColumnRenamed("url", "detail_url")
     return cards.join(details, ["crawl_id", "detail_url"], "left").withColumn(
         "category", F.coalesce(F.col("category"), F.lit(UNKNOWN))
     )

@@ -38,7 +38,7 @@ class Crawl:
     @classmethod
     def of(cls, pages: DataFrame, max_pages: int | None = None) -> Crawl:
         frontier = S.page_frontier(pages)
-        cards = S.readable_cards(frontier)
+        cards = S.readable_cards(frontier, pages)
         outcomes = S.crawl_outcomes(frontier, S.card_counts(cards), max_pages)
         kept = S.kept_pages(frontier, outcomes, max_pages)
         return cls(pages, frontier, cards, outcomes, kept)
@@ -59,8 +59,8 @@ def page_frontier(spark: SparkSession, tables_dir: str, max_pages: int | None =
 
 def listing_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw product cards of every fetched listing page, with no cut-off."""
-    frontier = S.page_frontier(_pages(spark, tables_dir))
-    return S.parse_cards(frontier).select(*CARD_COLUMNS)
+    pages = _pages(spark, tables_dir)
+    return S.parse_cards(S.page_frontier(pages), pages).select(*CARD_COLUMNS)
 
 
 def detail_category(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -108,7 +108,7 @@ def crawl_report(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("cards"),
         F.count_if(F.col("category") == S.UNKNOWN).alias("unknown_category"),
     )
-    crawls = S.crawl_hosts(S.distinct_pages(pages))
+    crawls = S.crawl_hosts(S.page_index(pages))
     return (
         crawls.join(crawl.outcomes, "crawl_id", "left")
         .join(kept_counts, "crawl_id", "left")
@@ -139,7 +139,7 @@ def failed_crawls(spark: SparkSession, tables_dir: str) -> DataFrame:
     contribute no cards and should be crawled again."""
     pages = _pages(spark, tables_dir)
     crawl = Crawl.of(pages)
-    hosts = S.crawl_hosts(S.distinct_pages(pages))
+    hosts = S.crawl_hosts(S.page_index(pages))
     return crawl.outcomes.filter(F.col("failed")).join(hosts, "crawl_id").select(
         "crawl_id", "host", "pages_landed", "stop_page"
     )
