@@ -36,13 +36,20 @@ def distinct_messages(log: DataFrame) -> DataFrame:
     """One row per message.
 
     Rows with the same topic, partition and offset are copies, identical in
-    every column, so a whole-row ``distinct`` removes them.  It plans as a hash
-    aggregate with map-side combining; keeping one of several differing rows
-    per position would need a sort aggregate over the value bytes instead.
-    The exchange also spreads the decoding work that follows over all tasks,
-    however few files the log has.
+    every column, so a whole-row ``distinct`` removes them; it plans as a hash
+    aggregate (keeping one of several differing rows per position would need
+    a sort aggregate over the value bytes instead).  The rows are first hashed
+    on their position into an explicit number of partitions, which satisfies
+    the ``distinct`` without a second exchange and which adaptive execution
+    does not coalesce: the JSON decoding that follows is CPU-bound, so it is
+    spread over every core however few files the log has.
     """
-    return log.distinct()
+    spark = log.sparkSession
+    partitions = max(
+        spark.sparkContext.defaultParallelism,
+        int(spark.conf.get("spark.sql.shuffle.partitions", "200")),
+    )
+    return log.repartition(partitions, *POSITION_KEY).distinct()
 
 
 def barrier(df: DataFrame) -> DataFrame:
