@@ -218,14 +218,35 @@ def accepted(normalized: DataFrame, columns: list[str]) -> DataFrame:
     return normalized.filter(F.col("reject_reason").isNull()).select(*columns)
 
 
+def consume_topic(
+    log: DataFrame,
+    topic: str,
+    transform,
+    columns: list[str] | None = None,
+) -> tuple[DataFrame, DataFrame]:
+    """Apply ``transform`` to every message of ``topic`` and split the result.
+
+    ``transform`` maps a frame of messages (the log's columns) to a frame
+    that keeps ``topic``, ``partition``, ``offset``, ``batch_id`` and
+    ``value`` and adds ``reject_reason``: null for an accepted record, a short
+    text otherwise.  Returns (accepted records, quarantine rows).  Works on
+    batch and streaming frames alike.
+    """
+    normalized = topic_messages(log, topic).transform(transform)
+    kept = normalized.filter(F.col("reject_reason").isNull())
+    if columns is not None:
+        kept = kept.select(*columns)
+    return kept, rejects(normalized)
+
+
 def consume_api(log: DataFrame) -> DataFrame:
     """Accepted API records of the whole log."""
-    return accepted(normalize_api(topic_messages(log, schemas.API_TOPIC)), API_COLUMNS)
+    return consume_topic(log, schemas.API_TOPIC, normalize_api, API_COLUMNS)[0]
 
 
 def consume_shop(log: DataFrame) -> DataFrame:
     """Accepted shop records of the whole log."""
-    return accepted(normalize_shop(topic_messages(log, schemas.SHOP_TOPIC)), SHOP_COLUMNS)
+    return consume_topic(log, schemas.SHOP_TOPIC, normalize_shop, SHOP_COLUMNS)[0]
 
 
 def rejects(normalized: DataFrame) -> DataFrame:
@@ -267,6 +288,7 @@ def normalize_both(log: DataFrame) -> DataFrame:
 
 __all__ = [
     "distinct_messages", "topic_scan", "normalize_api", "normalize_shop", "consume_api",
+    "consume_topic",
     "consume_shop", "quarantine", "rejects", "accepted", "topic_messages", "normalize_both",
     "API_COLUMNS", "SHOP_COLUMNS",
 ]

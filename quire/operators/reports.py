@@ -84,15 +84,27 @@ def author_by_title(api: DataFrame) -> DataFrame:
     return api.groupBy("title").agg(F.max_by("author", "doc_id").alias("author"))
 
 
+CATALOG_COLUMNS = ["doc_id", "title", "price", "availability", "rating", "category"]
+
+
 def enriched_catalog(shop: DataFrame, api: DataFrame) -> DataFrame:
     """Every shop row with an author looked up by exact title ('-' on a miss
     or a null author).  The lookup has one row per title, so shop rows are
-    never multiplied; a null title matches a null title."""
-    lookup = author_by_title(api).withColumnRenamed("title", "_title")
-    joined = shop.join(lookup, shop["title"].eqNullSafe(lookup["_title"]), "left")
-    return joined.select(
-        "doc_id", "title", "price", "availability", "rating", "category",
-        F.coalesce(F.col("author"), F.lit(MISSING_AUTHOR)).alias("author"),
+    never multiplied.  A null title matches a null title: all such shop rows
+    share one author, taken as a single value rather than by a join, so any
+    number of untitled rows never lands in one task."""
+    lookup = author_by_title(api.filter(F.col("title").isNotNull()))
+    titled = shop.filter(F.col("title").isNotNull()).join(lookup, "title", "left").select(
+        *CATALOG_COLUMNS, "author"
+    )
+    untitled_author = api.filter(F.col("title").isNull()).agg(
+        F.max_by("author", "doc_id")
+    ).scalar()
+    untitled = shop.filter(F.col("title").isNull()).select(
+        *CATALOG_COLUMNS, untitled_author.alias("author")
+    )
+    return titled.unionByName(untitled).select(
+        *CATALOG_COLUMNS, F.coalesce(F.col("author"), F.lit(MISSING_AUTHOR)).alias("author")
     )
 
 
@@ -116,12 +128,12 @@ def catalog_search(
 
 
 def feed_overlap(shop: DataFrame, api: DataFrame) -> DataFrame:
-    """How far shop rows are covered by API records with the same title."""
-    titles = api.select(F.col("title").alias("_title")).distinct()
-    marked = shop.join(
-        titles.withColumn("_hit", F.lit(True)),
-        shop["title"].eqNullSafe(titles["_title"]),
-        "left",
+    """How far shop rows are covered by API records with the same title (a
+    null title matching a null title)."""
+    titles = api.filter(F.col("title").isNotNull()).select("title").distinct()
+    api_has_untitled = api.filter(F.col("title").isNull()).agg(F.count(F.lit(1)) > 0).scalar()
+    marked = shop.join(titles.withColumn("_hit", F.lit(True)), "title", "left").withColumn(
+        "_hit", F.col("_hit") | (F.col("title").isNull() & api_has_untitled)
     )
     enriched = enriched_catalog(shop, api)
     shop_titles = shop.select(F.col("title").alias("_title")).filter(F.col("_title").isNotNull())
@@ -133,7 +145,7 @@ def feed_overlap(shop: DataFrame, api: DataFrame) -> DataFrame:
     )
     return marked.agg(
         F.count(F.lit(1)).alias("shop_rows"),
-        F.count_if(F.col("_hit").isNotNull()).alias("matched_rows"),
+        F.count_if(F.coalesce(F.col("_hit"), F.lit(False))).alias("matched_rows"),
     ).select(
         "shop_rows",
         "matched_rows",

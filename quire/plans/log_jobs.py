@@ -200,3 +200,11 @@ def price_history(spark: SparkSession, tables_dir: str) -> DataFrame:
         "title", "batch_id", "partition", "offset", "price",
         F.col("previous.price").alias("previous_price"),
     )
+
+
+# -- the same results in SQL over the tables (DuckDB dialect) ------------------
+
+LOG_DUPLICATES_SQL = """
+SELECT topic, "partition", "offset", min(batch_id) AS batch_id, count(*)::BIGINT AS copies
+FROM message_log GROUP BY topic, "partition", "offset" HAVING count(*) > 1
+"""

@@ -102,3 +102,10 @@ def test_latest_per_key_shop(spark, odd_log):
         assert row["records"] == entry["records"]
         assert (row["last_batch_id"], row["last_partition"], row["last_offset"]) == entry["last"]
         assert tuple(row[f] for f in schemas.SHOP_FIELDS) == entry["values"]
+
+
+def test_log_duplicates_matches_sql(spark):
+    from sqlcheck import assert_same
+
+    tables = data_dir("sf0.01")
+    assert_same(log_jobs.log_duplicates(spark, tables), tables, log_jobs.LOG_DUPLICATES_SQL)

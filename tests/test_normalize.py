@@ -124,3 +124,20 @@ def test_topic_scan_kinds(spark):
         "object", "array", "string", "number", "boolean", "null", "invalid", "missing"
     ]
     assert rows[0]["json"] == '{"a": 1}' and rows[6]["json"] is None
+
+
+def test_caller_supplied_transform_splits_messages(spark):
+    """A made-up transform that accepts only messages mentioning 'keep'."""
+    from pyspark.sql import functions as F
+
+    def keep_marked(messages):
+        text = F.col("value").cast("string")
+        return messages.withColumn(
+            "reject_reason",
+            F.when(~F.coalesce(text.contains("keep"), F.lit(False)), F.lit("not marked")),
+        )
+
+    df = _messages(spark, schemas.SHOP_TOPIC, ['{"t": "keep"}', '{"t": "drop"}', None])
+    kept, rejected = decode.consume_topic(df, schemas.SHOP_TOPIC, keep_marked, ["offset"])
+    assert [r["offset"] for r in kept.collect()] == [0]
+    assert sorted(r["offset"] for r in rejected.collect()) == [1, 2]
