@@ -83,3 +83,31 @@ def test_stream_upsert_equals_batch_load(spark, staged):
     )
     batch = load_jobs.load_api_books(spark, tables)
     assert _rows(streamed, 0) == _rows(batch, 0)
+
+
+def test_stream_quarantine_equals_batch(spark, staged):
+    tables = data_dir("odd")
+    staging, live = staged
+    _release(_split_log(tables, staging, 4), live)
+    streamed = streams.stream_quarantine(spark, tables, log_dir=live, files_per_batch=1)
+    batch = log_jobs.quarantine_rejects(spark, tables)
+    cols = ["topic", "partition", "offset", "batch_id", "raw"]
+    assert _rows(streamed.select(*cols), 0, 1, 2) == _rows(batch.select(*cols), 0, 1, 2)
+
+
+def test_stream_metrics_ends_at_batch_metrics(spark, staged):
+    from datetime import datetime, timezone
+
+    from quire.operators import metrics
+
+    tables = data_dir("sf0.01")
+    staging, live = staged
+    _release(_split_log(tables, staging, 3), live)
+    at = datetime(2026, 6, 1, tzinfo=timezone.utc)
+    (streamed,) = streams.stream_metrics(
+        spark, tables, log_dir=live, files_per_batch=1, clock=lambda: at
+    ).collect()
+    api = load_jobs.load_api_books(spark, tables)
+    shop = load_jobs.load_shop_books(spark, tables)
+    (batch,) = metrics.metrics_document(spark, api, shop, at).collect()
+    assert streamed.asDict(recursive=True) == batch.asDict(recursive=True)
