@@ -104,23 +104,39 @@ def _count(df: DataFrame):
 
 def stage_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows per stage for each feed: extracted, published, consumed,
-    rejected and loaded, over the whole input."""
+    rejected and loaded, over the whole input.
+
+    Each stage is counted without building more than the count needs: the
+    search feed is not numbered, shop cards are counted before their category
+    lookup (which never changes their number), and the loaded table size is
+    the stored size plus the keys and keyless records that add rows."""
+    from quire.operators import history
+
     store = TableStore(spark, new_run_root(spark, "stages"), tables_dir)
     log_df = store.read_log()
-    api_extracted = _count(SF.extract_search_feed(read_table(spark, tables_dir, "search_responses")))
-    shop_extracted = _count(shop_jobs.shop_feed(read_table(spark, tables_dir, "shop_pages")))
+    responses = read_table(spark, tables_dir, "search_responses")
+    api_extracted = _count(SF.api_titled(SF.limit_per_subject(SF.api_search_scan(responses))))
+    crawl = shop_jobs.Crawl.of(read_table(spark, tables_dir, "shop_pages"))
+    shop_extracted = _count(crawl.kept_cards())
     rows = []
     for feed, table, extracted in (("api", load_jobs.API, api_extracted),
                                    ("shop", load_jobs.SHOP, shop_extracted)):
         normalized = table.normalize(decode.topic_messages(log_df, table.topic))
-        records = decode.accepted(normalized, ["batch_id", "partition", "offset", *table.fields])
         stored = store.read(table.name, table.stored_schema)
+        records = decode.accepted(normalized, ["batch_id", "partition", "offset", *table.fields])
+        added = history.new_rows_per_batch(stored, records, table.merge_key)
+        split = normalized.agg(
+            F.struct(
+                F.count_if(F.col("reject_reason").isNull()).alias("consumed"),
+                F.count_if(F.col("reject_reason").isNotNull()).alias("rejected"),
+            )
+        ).scalar()
         rows += stage_rows(feed, {
             "extracted": extracted,
             "published": extracted,
-            "consumed": _count(records),
-            "rejected": _count(normalized.filter(F.col("reject_reason").isNotNull())),
-            "loaded": _count(load_jobs.new_table(table, stored, records)),
+            "consumed": split["consumed"],
+            "rejected": split["rejected"],
+            "loaded": _count(stored) + F.coalesce(added.agg(F.sum("new")).scalar(), F.lit(0)),
         })
     return spark.range(1).select(F.inline(F.array(*rows)))
 
