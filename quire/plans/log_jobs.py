@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from quire import schemas
 from quire.operators import decode, keys, upsert
 from quire.operators.ordering import with_position, with_previous
+from quire.session import new_run_root
+from quire.sources.store import TableStore
 from quire.sources.tables import read_table
 
 SHOP_LATEST_COLUMNS = [
@@ -36,30 +38,59 @@ def topic_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     return decode.topic_scan(read_log(spark, tables_dir))
 
 
-def consume_api_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Accepted, normalised API records of the whole log."""
-    return decode.consume_api(read_log(spark, tables_dir))
+def consume_feed(
+    spark: SparkSession, tables_dir: str, topic: str, store: TableStore | None = None
+) -> DataFrame:
+    """Read ``topic`` from its earliest message, normalise it, write the
+    accepted records and the quarantine to ``store`` (by default a new folder
+    below the checkpoint folder) and return the accepted records as written.
+
+    The topic is decoded once: the normalised frame is kept for the two
+    writes and released after them."""
+    store = store or TableStore(spark, new_run_root(spark, "consume"), tables_dir)
+    normalizer, columns = (
+        (decode.normalize_api, decode.API_COLUMNS) if topic == schemas.API_TOPIC
+        else (decode.normalize_shop, decode.SHOP_COLUMNS)
+    )
+    normalized = decode.topic_messages(store.read_log(), topic).transform(normalizer).persist()
+    try:
+        store.write(f"quarantine_{topic}", decode.rejects(normalized))
+        return store.write(f"consumed_{topic}", decode.accepted(normalized, columns))
+    finally:
+        normalized.unpersist()
+
+
+def consume_api_feed(spark: SparkSession, tables_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Accepted, normalised API records of the whole log; rejects go to the
+    quarantine."""
+    return consume_feed(spark, tables_dir, schemas.API_TOPIC, store)
 
 
-def consume_shop_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Accepted, normalised shop records of the whole log."""
-    return decode.consume_shop(read_log(spark, tables_dir))
+def consume_shop_feed(spark: SparkSession, tables_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Accepted, normalised shop records of the whole log; rejects go to the
+    quarantine."""
+    return consume_feed(spark, tables_dir, schemas.SHOP_TOPIC, store)
 
 
-def quarantine_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rejected messages of both topics with position, raw text and reason."""
-    return decode.quarantine(read_log(spark, tables_dir))
+def quarantine_rejects(
+    spark: SparkSession, tables_dir: str, store: TableStore | None = None
+) -> DataFrame:
+    """Rejected messages of both topics with position, raw text and reason,
+    written as the ``quarantine`` table of ``store`` (by default a new folder
+    below the checkpoint folder) and returned as written."""
+    store = store or TableStore(spark, new_run_root(spark, "quarantine"), tables_dir)
+    return store.write("quarantine", decode.quarantine(store.read_log()))
 
 
 def upsert_key_shop(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Upsert key of each accepted shop record: its title, or none."""
-    return keys.with_shop_key(consume_shop_feed(spark, tables_dir))
+    return keys.with_shop_key(decode.consume_shop(read_log(spark, tables_dir)))
 
 
 def upsert_key_api(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Upsert key of each accepted API record: work id, else title and
     author, else none."""
-    return keys.with_api_key(consume_api_feed(spark, tables_dir))
+    return keys.with_api_key(decode.consume_api(read_log(spark, tables_dir)))
 
 
 def shop_latest(records: DataFrame) -> DataFrame:
@@ -79,12 +110,12 @@ def api_latest(records: DataFrame) -> DataFrame:
 def latest_per_key_shop(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All accepted shop records collapsed to one row per title (keyless
     records stay single): last values, first and last positions, count."""
-    return shop_latest(consume_shop_feed(spark, tables_dir))
+    return shop_latest(decode.consume_shop(read_log(spark, tables_dir)))
 
 
 def latest_per_key_api(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All accepted API records collapsed to one row per upsert key."""
-    return api_latest(consume_api_feed(spark, tables_dir))
+    return api_latest(decode.consume_api(read_log(spark, tables_dir)))
 
 
 def log_top_by_price(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
@@ -191,7 +222,7 @@ def reject_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 def price_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each price change of a shop title over the log, in arrival order; a
     title's first record always appears, with a null previous price."""
-    records = consume_shop_feed(spark, tables_dir).filter(F.col("title").isNotNull())
+    records = decode.consume_shop(read_log(spark, tables_dir)).filter(F.col("title").isNotNull())
     prev = with_previous(records, ["title"], ["batch_id", "partition", "offset"], ["price"])
     changed = prev.filter(
         F.col("previous").isNull() | ~F.col("price").eqNullSafe(F.col("previous.price"))

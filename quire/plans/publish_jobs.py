@@ -66,8 +66,12 @@ def shop_messages(
 
 
 def _append(store: TableStore, batch: DataFrame, batch_id: int) -> DataFrame:
+    """Append ``batch`` to the log and report how many messages it added."""
     appended = store.append_log(batch, batch_id)
-    log.info("appended batch %d to the log", batch_id)
+    count = appended.count()
+    log.info("appended %d messages to the log as batch %d", count, batch_id)
+    store.write("publish_counts", appended.groupBy("batch_id", "topic").agg(
+        F.count(F.lit(1)).alias("messages")))
     return appended
 
 

@@ -19,15 +19,21 @@ def _responses(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "search_responses")
 
 
-def api_search_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+def api_search_scan(
+    spark: SparkSession, tables_dir: str, store: TableStore | None = None
+) -> DataFrame:
     """Every doc of every successful landed search response, with its raw
-    fields."""
-    return S.api_search_scan(_responses(spark, tables_dir))
+    fields.  Bodies that are not JSON are written to the
+    ``search_quarantine`` table of ``store``."""
+    store = store or TableStore(spark, new_run_root(spark, "scan"), tables_dir)
+    responses = _responses(spark, tables_dir)
+    store.write("search_quarantine", S.search_quarantine(responses))
+    return S.api_search_scan(responses)
 
 
 def limit_per_subject(spark: SparkSession, tables_dir: str, n: int = S.DEFAULT_LIMIT) -> DataFrame:
     """At most ``n`` docs per response, before any title check."""
-    return S.limit_per_subject(api_search_scan(spark, tables_dir), n)
+    return S.limit_per_subject(S.api_search_scan(_responses(spark, tables_dir)), n)
 
 
 def api_titled(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -37,7 +43,7 @@ def api_titled(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def api_project(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every scanned doc mapped to the API message fields (no filtering)."""
-    return S.api_project(api_search_scan(spark, tables_dir))
+    return S.api_project(S.api_search_scan(_responses(spark, tables_dir)))
 
 
 def search_feed(spark: SparkSession, tables_dir: str) -> DataFrame:

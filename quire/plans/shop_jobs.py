@@ -69,10 +69,17 @@ def detail_category(spark: SparkSession, tables_dir: str) -> DataFrame:
     return S.detail_category(_pages(spark, tables_dir))
 
 
-def crawl_cutoff(spark: SparkSession, tables_dir: str, max_pages: int | None = None) -> DataFrame:
+def crawl_cutoff(
+    spark: SparkSession, tables_dir: str, max_pages: int | None = None,
+    store: TableStore | None = None,
+) -> DataFrame:
     """Listing pages kept before each crawl's first stop and within the cap;
-    crawls that hit a server error first keep nothing."""
-    return Crawl.of(_pages(spark, tables_dir), max_pages).kept
+    crawls that hit a server error first keep nothing and are written to the
+    ``failed_crawls`` table of ``store``."""
+    store = store or TableStore(spark, new_run_root(spark, "cutoff"), tables_dir)
+    crawl = Crawl.of(_pages(spark, tables_dir), max_pages)
+    store.write("failed_crawls", crawl.outcomes.filter(F.col("failed")))
+    return crawl.kept
 
 
 def category_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
