@@ -117,11 +117,14 @@ def listing_number(url: Column, host: Column) -> Column:
     )
 
 
-def page_frontier(pages: DataFrame, max_pages: int | None = None) -> DataFrame:
+def page_frontier(
+    pages: DataFrame, max_pages: int | None = None, index: DataFrame | None = None
+) -> DataFrame:
     """Listing pages 1..N of each crawl, where N is its highest landed page
     number (capped by ``max_pages``; None or 0 means no cap), with whether and
-    how each was landed."""
-    index = page_index(pages)
+    how each was landed.  ``index`` is ``page_index(pages)`` when the caller
+    already has it."""
+    index = page_index(pages) if index is None else index
     hosts = crawl_hosts(index)
     numbered = index.join(hosts, "crawl_id").withColumn(
         "page_num", listing_number(F.col("url"), F.col("host"))
@@ -290,11 +293,13 @@ def breadcrumbs(bodies: DataFrame) -> DataFrame:
     return bodies.select("crawl_id", "url", "html").mapInPandas(_breadcrumbs_of_batches, BREADCRUMB)
 
 
-def detail_pages(pages: DataFrame, wanted: DataFrame | None = None) -> DataFrame:
+def detail_pages(
+    pages: DataFrame, wanted: DataFrame | None = None, index: DataFrame | None = None
+) -> DataFrame:
     """Landed pages (those in ``wanted``, or all) with their category: the
     text of the third breadcrumb link, or 'unknown' (fewer than three links,
     failed fetch, no html).  Also carries what the miss report needs."""
-    index = page_index(pages).select("crawl_id", "url", "status")
+    index = (page_index(pages) if index is None else index).select("crawl_id", "url", "status")
     if wanted is not None:
         index = index.join(wanted.select("crawl_id", "url").distinct(), ["crawl_id", "url"],
                            "left_semi")
@@ -314,12 +319,14 @@ def detail_category(pages: DataFrame) -> DataFrame:
     return detail_pages(pages).select("crawl_id", "url", "category")
 
 
-def category_lookup(cards: DataFrame, pages: DataFrame) -> DataFrame:
+def category_lookup(
+    cards: DataFrame, pages: DataFrame, index: DataFrame | None = None
+) -> DataFrame:
     """Each card with the category of its detail page in the same crawl
     ('unknown' when the crawl has no page at that url).  Only detail pages
     some card points at are read, each once per crawl."""
     wanted = cards.select("crawl_id", F.col("detail_url").alias("url"))
-    details = detail_pages(pages, wanted).withColumnRenamed("url", "detail_url")
+    details = detail_pages(pages, wanted, index).withColumnRenamed("url", "detail_url")
     return cards.join(details, ["crawl_id", "detail_url"], "left").withColumn(
         "category", F.coalesce(F.col("category"), F.lit(UNKNOWN))
     )

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quire.operators import shop_feed as S
-from quire.session import new_run_root
+from quire.session import cut_lineage, new_run_root
 from quire.sources.store import TableStore
 from quire.sources.tables import read_table
 
@@ -27,9 +27,15 @@ def _pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 @dataclass
 class Crawl:
-    """The stages of reading a set of crawls, shared by the shop jobs."""
+    """The stages of reading a set of crawls, shared by the shop jobs.
+
+    The page index (one narrow row per landed page) and the listing frontier
+    are materialised once in the checkpoint folder: every later stage reads
+    them, and they are small next to the page bodies, which are read only by
+    the two HTML extractors."""
 
     pages: DataFrame
+    index: DataFrame
     frontier: DataFrame
     cards: DataFrame
     outcomes: DataFrame
@@ -37,18 +43,19 @@ class Crawl:
 
     @classmethod
     def of(cls, pages: DataFrame, max_pages: int | None = None) -> Crawl:
-        frontier = S.page_frontier(pages)
+        index = cut_lineage(S.page_index(pages))
+        frontier = cut_lineage(S.page_frontier(pages, index=index))
         cards = S.readable_cards(frontier, pages)
         outcomes = S.crawl_outcomes(frontier, S.card_counts(cards), max_pages)
         kept = S.kept_pages(frontier, outcomes, max_pages)
-        return cls(pages, frontier, cards, outcomes, kept)
+        return cls(pages, index, frontier, cards, outcomes, kept)
 
     def kept_cards(self) -> DataFrame:
         return self.cards.join(self.kept.select("crawl_id", "page_num"), ["crawl_id", "page_num"],
                                "left_semi")
 
     def categorized(self) -> DataFrame:
-        return S.category_lookup(self.kept_cards(), self.pages)
+        return S.category_lookup(self.kept_cards(), self.pages, self.index)
 
 
 def page_frontier(spark: SparkSession, tables_dir: str, max_pages: int | None = None) -> DataFrame:
@@ -115,7 +122,7 @@ def crawl_report(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("cards"),
         F.count_if(F.col("category") == S.UNKNOWN).alias("unknown_category"),
     )
-    crawls = S.crawl_hosts(S.page_index(pages))
+    crawls = S.crawl_hosts(crawl.index)
     return (
         crawls.join(crawl.outcomes, "crawl_id", "left")
         .join(kept_counts, "crawl_id", "left")
@@ -144,9 +151,8 @@ def category_lookup_misses(spark: SparkSession, tables_dir: str) -> DataFrame:
 def failed_crawls(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Crawls that met a server error before their first stop: they
     contribute no cards and should be crawled again."""
-    pages = _pages(spark, tables_dir)
-    crawl = Crawl.of(pages)
-    hosts = S.crawl_hosts(S.page_index(pages))
+    crawl = Crawl.of(_pages(spark, tables_dir))
+    hosts = S.crawl_hosts(crawl.index)
     return crawl.outcomes.filter(F.col("failed")).join(hosts, "crawl_id").select(
         "crawl_id", "host", "pages_landed", "stop_page"
     )
