@@ -135,26 +135,26 @@ def load_counts(
         .groupBy("merge_key")
         .agg(F.min_by("_v", "doc_id").alias("stored"))
     )
-    keyed = records.withColumn("merge_key", key_fn()).filter(F.col("merge_key").isNotNull())
-    keyless = records.withColumn("merge_key", key_fn()).filter(F.col("merge_key").isNull())
+    # Keyless records (null key) go through the same single pass; their
+    # predecessor is never used, they always count as upserted.
+    keyed = records.withColumn("merge_key", key_fn())
     prev = with_previous(keyed, ["merge_key"], SEQ, fields, name="previous")
     walked = prev.join(stored_rows, "merge_key", "left").withColumn(
-        "before", F.coalesce(F.col("previous"), F.col("stored"))
+        "before",
+        F.when(F.col("merge_key").isNotNull(), F.coalesce(F.col("previous"), F.col("stored"))),
     )
     same = F.lit(True)
     for f in fields:
         same = same & F.col(f).eqNullSafe(F.col(f"before.{f}"))
     matched = F.col("before").isNotNull()
-    keyed_counts = walked.agg(
+    return walked.agg(
         F.count(F.lit(1)).alias("records"),
         F.count_if(matched).alias("matched"),
         F.count_if(matched & ~same).alias("modified"),
-    )
-    keyless_count = keyless.agg(F.count(F.lit(1)).alias("n")).scalar()
-    return keyed_counts.select(
-        (F.col("records") + keyless_count).alias("records"),
-        F.col("matched"),
-        F.col("modified"),
-        (F.col("records") - F.col("matched") + keyless_count).alias("upserted"),
-        (F.col("records") - F.col("matched") + keyless_count + F.col("modified")).alias("affected"),
+    ).select(
+        "records",
+        "matched",
+        "modified",
+        (F.col("records") - F.col("matched")).alias("upserted"),
+        (F.col("records") - F.col("matched") + F.col("modified")).alias("affected"),
     )
