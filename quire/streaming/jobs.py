@@ -1,11 +1,14 @@
 """Structured Streaming consumers of the message log.
 
-The log is read as a file stream from its earliest message.  Copies of a
-message (same topic, partition and offset) are dropped with streaming
-deduplication, whose state holds only message positions.  Each micro-batch
-then goes through the same normalisers and upserts as the batch jobs, inside
-``foreachBatch``:
-
+The log is read as a file stream from its earliest message.  Each micro-batch
+goes through the same normalisers and upserts as the batch jobs, inside
+``foreachBatch``; no streaming state is kept, so nothing grows with the
+length of the log:
+
+* copies of a message (same topic, partition and offset) are removed inside
+  each micro-batch; copies that land in different micro-batches are harmless
+  to upserts (the merge is idempotent) and are removed when a consumer or
+  quarantine sink is read;
 * consumer and quarantine sinks are written per micro-batch into
   ``epoch=<id>/attempt-<uuid>`` folders; a retried micro-batch whose epoch
   already committed is skipped, so replays never duplicate rows and nothing
@@ -42,14 +45,14 @@ LOG_FILE = "message_log.parquet"
 def log_stream(
     spark: SparkSession, log_dir: str, glob: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
-    """The log folder as a stream of messages, copies removed.  ``glob``
-    picks the log's files in a folder shared with other tables."""
+    """The log folder as a stream of messages.  ``glob`` picks the log's
+    files in a folder shared with other tables."""
     reader = spark.readStream.schema(schemas.MESSAGE_LOG)
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(log_dir).dropDuplicates(decode.POSITION_KEY)
+    return reader.parquet(log_dir)
 
 
 class EpochSink:
@@ -73,6 +76,8 @@ class EpochSink:
         df.write.parquet(f"{epoch_dir}/attempt-{uuid.uuid4().hex}")
 
     def read(self, schema) -> DataFrame:
+        """Everything written so far, one row per message: the same message
+        can reach two micro-batches as a copy, and copies are identical."""
         paths = []
         for epoch in self.store.children(self.root):
             if epoch.startswith("epoch="):
@@ -81,7 +86,7 @@ class EpochSink:
                     paths.append(attempts[0])
         if not paths:
             return self.store.spark.createDataFrame([], schema)
-        return self.store.spark.read.schema(schema).parquet(*paths)
+        return self.store.spark.read.schema(schema).parquet(*paths).distinct()
 
 
 def drain(
@@ -141,7 +146,8 @@ def consume_stream(
         # The micro-batch feeds two sinks; keep it in memory for both writes.
         batch = batch.persist()
         try:
-            normalized = table.normalize(batch.filter(F.col("topic") == table.topic))
+            messages = decode.topic_messages(batch, table.topic)
+            normalized = table.normalize(messages)
             accepted_sink.write(decode.accepted(normalized, columns), epoch)
             rejected_sink.write(decode.rejects(normalized), epoch)
         finally:
@@ -176,6 +182,7 @@ def stream_quarantine(
     sink = EpochSink(run.store, "stream_quarantine")
 
     def handle(batch: DataFrame, epoch: int) -> None:
+        # quarantine() removes copies inside the micro-batch.
         sink.write(decode.quarantine(batch), epoch)
 
     drain(_source(spark, run, log_dir, files_per_batch), handle, run.checkpoint)
