@@ -4,6 +4,7 @@ audit of rows per stage."""
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -162,8 +163,14 @@ def refresh_catalog(
     store = _store(spark, tables_dir, store, "refresh")
     run_time = run_time or datetime.now(timezone.utc)
     batch_id = _next_batch(store)
-    api_batch = search_messages(spark, tables_dir, store, batch_id, run_id, run_time)
-    shop_batch = shop_messages(spark, tables_dir, store, batch_id, run_time)
+    # The two extractions are independent until the append: their eager steps
+    # (side tables, materialised crawl stages) run as concurrent Spark jobs.
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        api_future = pool.submit(
+            search_messages, spark, tables_dir, store, batch_id, run_id, run_time
+        )
+        shop_future = pool.submit(shop_messages, spark, tables_dir, store, batch_id, run_time)
+        api_batch, shop_batch = api_future.result(), shop_future.result()
     _append(store, api_batch.unionByName(shop_batch), batch_id)
     api = load_jobs.load(spark, load_jobs.API, store)
     shop = load_jobs.load(spark, load_jobs.SHOP, store)
