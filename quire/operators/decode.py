@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 
 from quire import schemas
 from quire.functions import jsonvalue as J
+from quire.session import cpu_partitions
 
 POSITION_KEY = ["topic", "partition", "offset"]
 
@@ -44,12 +45,7 @@ def distinct_messages(log: DataFrame) -> DataFrame:
     does not coalesce: the JSON decoding that follows is CPU-bound, so it is
     spread over every core however few files the log has.
     """
-    spark = log.sparkSession
-    partitions = max(
-        spark.sparkContext.defaultParallelism,
-        int(spark.conf.get("spark.sql.shuffle.partitions", "200")),
-    )
-    return log.repartition(partitions, *POSITION_KEY).distinct()
+    return log.repartition(cpu_partitions(log.sparkSession), *POSITION_KEY).distinct()
 
 
 def barrier(df: DataFrame) -> DataFrame:

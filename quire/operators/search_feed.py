@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from quire.functions import jsonvalue as J
 from quire.operators.ordering import with_position
+from quire.session import cpu_partitions
 
 DEFAULT_SUBJECTS = ["fiction", "science", "history", "fantasy", "mystery"]
 DEFAULT_LIMIT = 50
@@ -27,8 +28,12 @@ SCAN_COLUMNS = [*RESPONSE_COLUMNS, "doc_pos", *DOC_COLUMNS]
 
 
 def distinct_responses(responses: DataFrame) -> DataFrame:
-    """Rows with the same request_id are identical copies; keep one."""
-    return responses.distinct()
+    """Rows with the same request_id are identical copies; keep one.
+
+    Responses are hashed on request_id into an explicit number of partitions
+    (kept by adaptive execution), so the JSON parsing of the bodies that
+    follows runs on every core."""
+    return responses.repartition(cpu_partitions(responses.sparkSession), "request_id").distinct()
 
 
 def _succeeded() -> F.Column:

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quire.functions import html as H
-from quire.session import cut_lineage, ship_package
+from quire.session import cpu_partitions, cut_lineage, ship_package
 
 UNKNOWN = "unknown"
 # Star-rating class words and the ratings they stand for.
@@ -70,13 +70,6 @@ def page_index(pages: DataFrame) -> DataFrame:
     )
 
 
-def parsing_partitions(spark) -> int:
-    """Partitions for the Python HTML stages: at least one per core, and at
-    least the configured shuffle partitions for large inputs."""
-    shuffle = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    return max(spark.sparkContext.defaultParallelism, shuffle)
-
-
 def page_bodies(pages: DataFrame, wanted: DataFrame) -> DataFrame:
     """The rows of ``wanted`` (unique per ``crawl_id``, ``url``) with the
     page's html, one row per pair; pairs without a body are left out.
@@ -88,7 +81,7 @@ def page_bodies(pages: DataFrame, wanted: DataFrame) -> DataFrame:
     chosen = pages.select("crawl_id", "url", "html").filter(F.col("html").isNotNull()).join(
         wanted, ["crawl_id", "url"]
     )
-    spread = chosen.repartition(parsing_partitions(pages.sparkSession), "crawl_id", "url")
+    spread = chosen.repartition(cpu_partitions(pages.sparkSession), "crawl_id", "url")
     return spread.dropDuplicates(["crawl_id", "url"])
 
 

@@ -80,6 +80,16 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return str(sc.getCheckpointDir() or configured)
 
 
+def cpu_partitions(spark: SparkSession) -> int:
+    """Partitions for CPU-bound stages (JSON decoding, HTML reading): at least
+    one per core and at least the configured shuffle partitions.  Used as an
+    explicit repartition count, which adaptive execution does not coalesce, so
+    inputs that are small on disk but costly to process never collapse into a
+    few tasks."""
+    shuffle = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    return max(spark.sparkContext.defaultParallelism, shuffle)
+
+
 def new_run_root(spark: SparkSession, purpose: str = "run") -> str:
     """A new, unique folder below the work root for one job's outputs."""
     root = checkpoint_dir(spark).rstrip("/")
