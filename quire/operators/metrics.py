@@ -76,6 +76,17 @@ def category_counts(shop: DataFrame) -> DataFrame:
     )
 
 
+def category_price_stats(shop: DataFrame) -> DataFrame:
+    """Per category (null and '' folded into 'unknown'): number of books, and
+    mean (rounded to cents), minimum and maximum of the non-null prices."""
+    return shop.groupBy(folded_category().alias("category")).agg(
+        F.count(F.lit(1)).alias("books"),
+        round_cents(F.avg(F.col("price").cast(PRICE_DECIMAL))).cast("double").alias("avg_price"),
+        F.min("price").alias("min_price"),
+        F.max("price").alias("max_price"),
+    )
+
+
 def top_by(shop: DataFrame, field: str, n: int = 10) -> DataFrame:
     """The first ``n`` rows with non-null ``field``, largest first, ties by
     lower doc_id; with ``rank`` 1..n."""

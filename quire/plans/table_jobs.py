@@ -44,6 +44,12 @@ def category_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return metrics.category_counts(_shop(spark, tables_dir))
 
 
+def category_price_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Books and price statistics per category, for the category chart's
+    details."""
+    return metrics.category_price_stats(_shop(spark, tables_dir))
+
+
 def top_by_price(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten most expensive shop books, ties in insertion order."""
     return metrics.top_by(_shop(spark, tables_dir), "price")
@@ -149,7 +155,7 @@ SELECT (SELECT count(*) FROM api_books) AS books_api,
 """
 
 PRICE_STATS_SQL = """
-SELECT coalesce(round(sum(price::DECIMAL(38,12)) / count(*), 2)::DOUBLE, 0.0) AS avg_price,
+SELECT coalesce(round_even(sum(price::DECIMAL(38,12)) / count(*), 2)::DOUBLE, 0.0) AS avg_price,
        coalesce(max(price), 0.0) AS max_price,
        coalesce(min(price), 0.0) AS min_price,
        count(*)::BIGINT AS count
@@ -168,6 +174,13 @@ SELECT coalesce(nullif(category, ''), 'unknown') AS category, count(*)::BIGINT A
 FROM shop_books GROUP BY 1
 """
 
+CATEGORY_PRICE_STATS_SQL = """
+SELECT coalesce(nullif(category, ''), 'unknown') AS category, count(*)::BIGINT AS books,
+       round_even(avg(price::DECIMAL(38,12)), 2)::DOUBLE AS avg_price,
+       min(price) AS min_price, max(price) AS max_price
+FROM shop_books GROUP BY 1
+"""
+
 TOP_BY_PRICE_SQL = """
 SELECT row_number() OVER (ORDER BY price DESC, doc_id)::INTEGER AS rank,
        title, price, rating, category

@@ -12,6 +12,7 @@ CASES = [
     (tj.price_stats, tj.PRICE_STATS_SQL, False),
     (tj.ratings_distribution, tj.RATINGS_DISTRIBUTION_SQL, False),
     (tj.category_counts, tj.CATEGORY_COUNTS_SQL, False),
+    (tj.category_price_stats, tj.CATEGORY_PRICE_STATS_SQL, False),
     (tj.top_by_price, tj.TOP_BY_PRICE_SQL, False),
     (tj.top_by_rating, tj.TOP_BY_RATING_SQL, False),
     (tj.top_price_chart, tj.TOP_PRICE_CHART_SQL, False),
