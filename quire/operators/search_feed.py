@@ -23,8 +23,6 @@ DEFAULT_LIMIT = 50
 MAX_SUBJECTS = 10
 
 RESPONSE_COLUMNS = ["request_id", "run_id", "subject", "subject_pos"]
-DOC_COLUMNS = ["title", "author_name", "first_publish_year", "subject_list", "key"]
-SCAN_COLUMNS = [*RESPONSE_COLUMNS, "doc_pos", *DOC_COLUMNS]
 
 
 def distinct_responses(responses: DataFrame) -> DataFrame:

@@ -54,11 +54,6 @@ BREADCRUMB = T.StructType([
 # -- pages and the listing frontier --------------------------------------------
 
 
-def distinct_pages(pages: DataFrame) -> DataFrame:
-    """Rows with the same crawl and url are identical copies; keep one."""
-    return pages.distinct()
-
-
 def page_index(pages: DataFrame) -> DataFrame:
     """One row per landed (crawl, url) without the page body: status,
     page_id and fetch time.  Copies are identical, so any row's values do.

@@ -96,8 +96,6 @@ TABLES = {
 
 # -- normalised records -------------------------------------------------------
 
-POSITION = ["batch_id", "partition", "offset"]
-
 API_FIELDS = ["title", "author", "year", "subjects", "ol_id"]
 SHOP_FIELDS = ["title", "price", "availability", "rating", "category"]
 

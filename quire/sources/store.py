@@ -19,7 +19,6 @@ from __future__ import annotations
 import re
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quire import schemas
@@ -117,8 +116,3 @@ class TableStore:
         path = f"{self.root}/message_log/batch-{batch_id:012d}"
         batch.select(*schemas.MESSAGE_LOG.fieldNames()).write.mode("errorifexists").parquet(path)
         return self.spark.read.schema(schemas.MESSAGE_LOG).parquet(path)
-
-
-def max_batch_id(log: DataFrame) -> DataFrame:
-    """One-row frame with the largest batch id of the log (0 when empty)."""
-    return log.agg(F.coalesce(F.max("batch_id"), F.lit(0)).cast("long").alias("max_batch_id"))
