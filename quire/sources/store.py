@@ -7,9 +7,15 @@ when the whole job succeeded, and readers take the highest version that has
 it.  A failed job therefore leaves the previous version current.  Before the
 first write, a table is read from the *seed* folder of tables it started from.
 
+A failed write leaves an incomplete folder behind; it is never read, and the
+next write takes the following version number, so a failure never blocks
+later writes.
+
 The message log is the seed ``message_log`` plus one folder per appended
-batch, ``<root>/message_log/batch-<batch_id>``.  Appending never rewrites
-existing rows, and appending the same batch id twice fails.
+batch, ``<root>/message_log/batch-<batch_id>/attempt-<uuid>``: readers take
+the first complete attempt of each batch.  Appending never rewrites existing
+rows, appending a batch id that already has a complete attempt fails, and a
+failed attempt can simply be retried.
 
 A single writer per table is assumed.
 """
@@ -17,6 +23,7 @@ A single writer per table is assumed.
 from __future__ import annotations
 
 import re
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -57,12 +64,13 @@ class TableStore:
         return self.exists(f"{path}/_SUCCESS")
 
     # -- versioned tables --------------------------------------------------
-    def versions(self, name: str) -> list[int]:
-        """Numbers of the complete versions of ``name``, ascending."""
+    def versions(self, name: str, complete: bool = True) -> list[int]:
+        """Numbers of the complete versions of ``name`` (all started ones with
+        ``complete=False``), ascending."""
         out = []
         for child in self.children(f"{self.root}/{name}"):
             m = VERSION_DIR.match(child)
-            if m and self._complete(f"{self.root}/{name}/{child}"):
+            if m and (not complete or self._complete(f"{self.root}/{name}/{child}")):
                 out.append(int(m.group(1)))
         return sorted(out)
 
@@ -89,8 +97,8 @@ class TableStore:
     def write(self, name: str, df: DataFrame) -> DataFrame:
         """Write ``df`` as the next version of ``name`` and return it read back
         from storage.  The previous version stays current if the job fails."""
-        versions = self.versions(name)
-        version = (versions[-1] + 1) if versions else 1
+        started = self.versions(name, complete=False)
+        version = (started[-1] + 1) if started else 1
         path = self.version_path(name, version)
         df.write.mode("errorifexists").parquet(path)
         return self.spark.read.schema(df.schema).parquet(path)
@@ -104,15 +112,26 @@ class TableStore:
                 paths.append(seed)
         base = f"{self.root}/message_log"
         for child in self.children(base):
-            if BATCH_DIR.match(child) and self._complete(f"{base}/{child}"):
-                paths.append(f"{base}/{child}")
+            if BATCH_DIR.match(child):
+                attempt = self._first_complete_attempt(f"{base}/{child}")
+                if attempt:
+                    paths.append(attempt)
         return paths
 
+    def _first_complete_attempt(self, folder: str) -> str | None:
+        for child in self.children(folder):
+            if child.startswith("attempt-") and self._complete(f"{folder}/{child}"):
+                return f"{folder}/{child}"
+        return None
+
     def read_log(self) -> DataFrame:
         return read_paths(self.spark, self.log_paths(), schemas.MESSAGE_LOG)
 
     def append_log(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """Append the rows of one new batch to the log; returns them as stored."""
-        path = f"{self.root}/message_log/batch-{batch_id:012d}"
+        folder = f"{self.root}/message_log/batch-{batch_id:012d}"
+        if self._first_complete_attempt(folder):
+            raise ValueError(f"batch {batch_id} is already in the log")
+        path = f"{folder}/attempt-{uuid.uuid4().hex}"
         batch.select(*schemas.MESSAGE_LOG.fieldNames()).write.mode("errorifexists").parquet(path)
         return self.spark.read.schema(schemas.MESSAGE_LOG).parquet(path)

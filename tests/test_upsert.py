@@ -6,6 +6,7 @@ import brute
 import pyarrow.parquet as pq
 import pytest
 from conftest import data_dir
+from pyspark.sql import functions as F
 
 from quire import schemas
 from quire.operators import upsert
@@ -115,3 +116,20 @@ def test_failed_write_keeps_previous_version(spark, scratch):
     with pytest.raises(Exception):
         store.write("shop_books", bad)
     assert store.read("shop_books", schemas.SHOP_BOOKS).count() == first
+    # A failed write does not block the next one.
+    assert load_jobs.load_shop_books(spark, tables, store).count() == first
+
+
+def test_failed_append_can_be_retried(spark):
+    tables = data_dir("sf0.001")
+    store = TableStore(spark, new_run_root(spark, "test-append"), tables)
+    before = store.read_log().count()
+    bad = store.read_log().limit(3).withColumn("offset", F.expr("raise_error('boom')"))
+    with pytest.raises(Exception):
+        store.append_log(bad, 999)
+    assert store.read_log().count() == before
+    good = store.read_log().limit(3).withColumn("batch_id", F.lit(999).cast("long"))
+    store.append_log(good, 999)
+    assert store.read_log().count() == before + 3
+    with pytest.raises(ValueError):
+        store.append_log(good, 999)
