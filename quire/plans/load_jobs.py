@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quire import schemas
-from quire.operators import decode, keys, upsert
+from quire.operators import decode, history, keys, upsert
 from quire.session import new_run_root
 from quire.sources.store import TableStore
 
@@ -151,8 +151,6 @@ def load_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _history_inputs(spark: SparkSession, tables_dir: str):
-    from quire.operators import history
-
     store = TableStore(spark, new_run_root(spark, "history"), tables_dir)
     log = store.read_log()
     batches = history.batch_index(log)
@@ -167,8 +165,6 @@ def daily_table_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Size of both stored tables after each daily batch of the log, and the
     rows each batch added, as loading the log up to that batch would leave
     them."""
-    from quire.operators import history
-
     batches, parts = _history_inputs(spark, tables_dir)
     api = history.table_growth(batches, *parts["api_books"], API.merge_key, "api")
     shop = history.table_growth(batches, *parts["shop_books"], SHOP.merge_key, "shop")
@@ -180,8 +176,6 @@ def daily_table_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
 def daily_metrics_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The headline metrics the tables would have had after each daily batch:
     counts, shop price statistics and rating counts."""
-    from quire.operators import history
-
     batches, parts = _history_inputs(spark, tables_dir)
     batch_count = batches.count()
     api = history.table_growth(batches, *parts["api_books"], API.merge_key, "api")

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quire import schemas
-from quire.operators import decode, metrics, publish
+from quire.operators import decode, history, metrics, publish
 from quire.operators import search_feed as SF
 from quire.plans import load_jobs, shop_jobs
 from quire.session import new_run_root
@@ -115,8 +115,6 @@ def stage_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     search feed is not numbered, shop cards are counted before their category
     lookup (which never changes their number), and the loaded table size is
     the stored size plus the keys and keyless records that add rows."""
-    from quire.operators import history
-
     store = TableStore(spark, new_run_root(spark, "stages"), tables_dir)
     log_df = store.read_log()
     responses = read_table(spark, tables_dir, "search_responses")
@@ -187,7 +185,7 @@ def _refresh_stage_counts(spark: SparkSession, store: TableStore, batch_id: int)
     for feed, table in (("api", load_jobs.API), ("shop", load_jobs.SHOP)):
         published = _count(batch.filter(F.col("topic") == table.topic))
         counts = store.read(f"load_counts_{table.name}", load_jobs.LOAD_COUNTS)
-        quarantine = store.read(f"quarantine_{table.topic}", _QUARANTINE)
+        quarantine = store.read(f"quarantine_{table.topic}", decode.QUARANTINE_SCHEMA)
         rows += stage_rows(feed, {
             "extracted": published,
             "published": published,
@@ -196,6 +194,3 @@ def _refresh_stage_counts(spark: SparkSession, store: TableStore, batch_id: int)
             "loaded": _count(store.read(table.name, table.schema)),
         })
     return spark.range(1).select(F.inline(F.array(*rows)))
-
-
-_QUARANTINE = decode.QUARANTINE_SCHEMA
