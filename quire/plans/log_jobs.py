@@ -180,20 +180,24 @@ def key_version_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
         "batch_id",
     )
     both = shop.unionByName(api)
-    totals = both.groupBy("topic").agg(F.count(F.lit(1)).alias("_accepted"))
     # Two-step count of distinct batches: (key, batch) pairs first, so a hot
-    # key never funnels all its records into one task.
-    per_batch = both.filter(F.col("key_kind") != "none").groupBy(
-        "topic", "key_kind", "key_1", "key_2", "batch_id"
-    ).agg(F.count(F.lit(1)).alias("_n"))
+    # key never funnels all its records into one task.  Keyless records form
+    # one group per topic: they count towards the topic's total only.
+    per_batch = both.groupBy("topic", "key_kind", "key_1", "key_2", "batch_id").agg(
+        F.count(F.lit(1)).alias("_n")
+    )
     per_key = per_batch.groupBy("topic", "key_kind", "key_1", "key_2").agg(
         F.sum("_n").alias("records"),
         F.count(F.lit(1)).alias("batches"),
         F.min("batch_id").alias("first_batch_id"),
         F.max("batch_id").alias("last_batch_id"),
     )
-    shared = per_key.join(F.broadcast(totals), "topic").withColumn(
-        "share", F.col("records") / F.col("_accepted")
+    # One row per topic: broadcasting it is bounded by the number of topics.
+    totals = per_key.groupBy("topic").agg(F.sum("records").alias("_accepted"))
+    shared = (
+        per_key.filter(F.col("key_kind") != "none")
+        .join(F.broadcast(totals), "topic")
+        .withColumn("share", F.col("records") / F.col("_accepted"))
     )
     ranked = with_position(
         shared,
