@@ -114,3 +114,32 @@ def with_previous(
     return joined.withColumn(
         name, F.when(F.col("_first"), F.col("_carry")).otherwise(F.col("_prev"))
     ).drop("_slice", "_prev", "_first", "_carry")
+
+
+def with_group_first(
+    df: DataFrame,
+    key: Sequence[str],
+    order: Sequence[str],
+    name: str = "first",
+) -> DataFrame:
+    """Add ``name``: a struct of the ``order`` columns of the first row of the
+    row's ``key`` group.
+
+    Joining rows back to a per-group aggregate on ``key`` alone would send a
+    group holding a third of all rows to one task.  Instead rows are
+    range-partitioned on (key, order), each (key, slice) pair gets the group's
+    first position from a table with one row per pair, and rows join that
+    table on (key, slice), so a hot group is spread over many tasks.
+    """
+    key = list(key)
+    order = list(order)
+    sort_cols = _cols([*key, *order])
+    ranged = df.repartitionByRange(_partitions(df), *sort_cols).withColumn(
+        "_slice", F.spark_partition_id()
+    )
+    ranged = cut_lineage(ranged)
+    position = F.struct(*[F.col(o) for o in order])
+    per_slice = ranged.groupBy(*key, "_slice").agg(F.min(position).alias("_slice_first"))
+    per_group = per_slice.groupBy(*key).agg(F.min("_slice_first").alias(name))
+    slices = per_slice.select(*key, "_slice").join(per_group, key)
+    return ranged.join(slices, [*key, "_slice"]).drop("_slice")

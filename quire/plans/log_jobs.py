@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from quire import schemas
 from quire.operators import decode, keys, upsert
-from quire.operators.ordering import with_position, with_previous
+from quire.operators.ordering import with_group_first, with_position, with_previous
 from quire.session import new_run_root
 from quire.sources.store import TableStore
 from quire.sources.tables import read_table
@@ -150,16 +150,17 @@ def log_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def replay_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Messages whose bytes repeat an earlier message of the same topic, with
-    the position of the earliest one."""
+    the position of the earliest one.
+
+    Identical bytes form a group that may hold a large share of the log (a
+    hot book re-sent again and again), so each message gets its group's first
+    position through range slices rather than a join on the bytes alone."""
     msgs = decode.distinct_messages(read_log(spark, tables_dir)).filter(
         F.col("value").isNotNull()
-    )
-    seq = F.struct("batch_id", "partition", "offset")
-    # The first copy of each distinct value: a partial aggregation, so a value
-    # repeated by a third of the log costs one row per task before the shuffle.
-    firsts = msgs.groupBy("topic", "value").agg(F.min(seq).alias("first"))
-    joined = msgs.join(firsts, ["topic", "value"])
-    return joined.filter(seq > F.col("first")).select(
+    ).select("topic", "partition", "offset", "batch_id", "value")
+    seq = ["batch_id", "partition", "offset"]
+    marked = with_group_first(msgs, ["topic", "value"], seq, name="first")
+    return marked.filter(F.struct(*seq) > F.col("first")).select(
         "topic", "partition", "offset", "batch_id",
         F.col("first.batch_id").alias("first_batch_id"),
         F.col("first.partition").alias("first_partition"),

@@ -47,3 +47,15 @@ def test_with_previous_equals_lag_per_key(spark):
         want[seq] = last.get(key)
         last[key] = v
     assert got == want
+
+
+def test_with_group_first_equals_min_per_key(spark):
+    from quire.operators.ordering import with_group_first
+
+    rows = _rows()
+    df = spark.createDataFrame(rows, "key string, seq long, v int").repartition(3)
+    got = {r["seq"]: r["first"]["seq"] for r in with_group_first(df, ["key"], ["seq"]).collect()}
+    firsts = {}
+    for key, seq, _ in rows:
+        firsts[key] = min(firsts.get(key, seq), seq)
+    assert got == {seq: firsts[key] for key, seq, _ in rows}
