@@ -2,8 +2,8 @@
 
 Messages arrive as bytes with loosely typed fields.  Parsing happens once per
 message with ``try_parse_json``, which is strict: bare ``NaN``/``Infinity``
-tokens, repeated object keys, truncated text and anything else that is not
-JSON give null.  Fields are then inspected by their JSON type
+tokens, repeated object keys, truncated text, text after the first value and
+anything else that is not JSON give null.  Fields are then inspected by their JSON type
 (``schema_of_variant``) and coerced with the rules the book normalisers use,
 which follow Python semantics: "falsy" values (null, false, 0, '', [], {})
 count as missing, strings are trimmed, integers truncate toward zero.
@@ -40,9 +40,32 @@ def decode_utf8(value: Column) -> Column:
     return F.when(F.is_valid_utf8(text), text)
 
 
+# The string closing the wrapper array that ``parse`` builds around a message,
+# as JSON text and as its decoded value.  It starts with an escaped NUL
+# character, which no message written by a JSON writer carries at top level.
+END_MARK_JSON = '"\\u0000end-of-message"'
+END_MARK = "\u0000end-of-message"
+
+
 def parse(text: Column) -> Column:
-    """Strict JSON text to VARIANT; null when the text is not JSON."""
-    return F.try_parse_json(text)
+    """Strict JSON text to VARIANT; null when the text is not JSON.
+
+    ``try_parse_json`` stops after the first complete value, so text such as
+    ``{"a":1} {"b":2}`` or ``{"a":1}x`` would parse as ``{"a":1}``.  To reject
+    text after the value in the same single parse, the message is wrapped as
+    ``[text,"<END_MARK>"]``: it is one JSON value exactly when the wrapper
+    parses to a two-element array whose last element is the mark.  Text after
+    the value breaks the wrapper (a syntax error, a third element or an early
+    close); only text that itself ends with ``,"<END_MARK>"]`` and more could
+    pass, which no message produced by a JSON writer does.
+    """
+    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f",{END_MARK_JSON}]")))
+    one_value = F.coalesce(
+        (F.try_variant_get(wrapped, "$[1]", "string") == F.lit(END_MARK))
+        & F.try_variant_get(wrapped, "$[2]", "variant").isNull(),
+        F.lit(False),
+    )
+    return F.when(one_value, F.try_variant_get(wrapped, "$[0]", "variant"))
 
 
 def type_name(v: Column) -> Column:

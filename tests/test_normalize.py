@@ -108,6 +108,17 @@ def test_rejects_bad_messages(spark):
     assert rows[-1]["author"] is None
 
 
+def test_rejects_text_after_the_message(spark):
+    values = ['{"title": "a"} {"title": "b"}', '{"title": "a"}x', '{"title": "a"}]',
+              '{"title": "a"},0', ' {"title": "a"}\n', '{"title": "a ] , x"}']
+    rows = _normalized(spark, schemas.API_TOPIC, values)
+    assert [r["reject_reason"] is not None for r in rows] == [True] * 4 + [False] * 2
+    assert [r["title"] for r in rows[4:]] == ["a", "a ] , x"]
+    kinds = [r["kind"] for r in decode.topic_scan(_messages(spark, schemas.API_TOPIC, values))
+             .orderBy("offset").collect()]
+    assert kinds == ["invalid"] * 4 + ["object"] * 2
+
+
 def test_test_record_gains_defaults(spark):
     rows = _normalized(
         spark, schemas.API_TOPIC, ['{"title": "Test Book", "author": "Test Author", "year": 2024}']
