@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from quire.llm.texts import Texts, runs, with_text_results
+from quire.llm.texts import Texts, runs, runs_in_rows, with_text_results
 from quire.sources.tables import table_path
 
 WINDOW = 13
@@ -71,16 +71,11 @@ class BenchmarkScanner:
         rows = texts.data.translate(FOLD)
         ids = np.fromiter((known(w, 0) for w in rows.split()), np.int64)
         first = np.searchsorted(word_ranges(texts)[0], texts.starts)
-        starts, ends = runs(ids > 0)
-        for start, end in zip(starts.tolist(), ends.tolist()):
-            if end - start < self.shortest:
-                continue
-            # a run of known words may go on into the next rows
-            cuts = first[(first > start) & (first < end)].tolist()
-            for s, e in zip([start, *cuts], [*cuts, end]):
-                if e - s >= self.shortest:
-                    for last, (size, owners) in self.automaton.iter(tuple(ids[s:e].tolist())):
-                        yield s + last + 1 - size, s + last + 1, owners
+        starts, ends = runs_in_rows(ids > 0, first)
+        long = ends - starts >= self.shortest
+        for s, e in zip(starts[long].tolist(), ends[long].tolist()):
+            for last, (size, owners) in self.automaton.iter(tuple(ids[s:e].tolist())):
+                yield s + last + 1 - size, s + last + 1, owners
 
     def measure(self, texts: Texts) -> dict[str, object]:
         word_starts, word_ends = word_ranges(texts)
@@ -93,15 +88,12 @@ class BenchmarkScanner:
             items[int(np.searchsorted(bounds, start, side="right")) - 1] |= owners
         hit = np.cumsum(change[:-1]) > 0
         spans: list[list[str]] = [[] for _ in range(len(texts))]
-        hit_starts, hit_ends = runs(hit)
-        for start, end in zip(hit_starts.tolist(), hit_ends.tolist()):
-            cuts = bounds[(bounds > start) & (bounds < end)].tolist()
-            for s, e in zip([start, *cuts], [*cuts, end]):
-                row = int(np.searchsorted(bounds, s, side="right")) - 1
-                at = texts.starts[row]
-                before = len(texts.data[at : word_starts[s]].decode())
-                inside = len(texts.data[word_starts[s] : word_ends[e - 1]].decode())
-                spans[row].append(f"{before}:{before + inside}")
+        for s, e in zip(*(x.tolist() for x in runs_in_rows(hit, bounds))):
+            row = int(np.searchsorted(bounds, s, side="right")) - 1
+            at = texts.starts[row]
+            before = len(texts.data[at : word_starts[s]].decode())
+            inside = len(texts.data[word_starts[s] : word_ends[e - 1]].decode())
+            spans[row].append(f"{before}:{before + inside}")
         n_words, total = np.diff(bounds), np.concatenate([[0], np.cumsum(hit)])
         n_hit = np.diff(total[bounds])
         return {

@@ -149,6 +149,17 @@ def runs(wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return edges[::2], edges[1::2]
 
 
+def runs_in_rows(wanted: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Like ``runs``, but no run goes on past the start of a row in ``bounds``."""
+    begins = np.ones(len(wanted) + 1, bool)
+    begins[1:-1] = ~wanted[:-1]
+    begins[bounds] = True
+    stops = np.ones(len(wanted), bool)
+    stops[:-1] = ~wanted[1:]
+    stops |= begins[1:] & wanted
+    return np.flatnonzero(begins[:-1] & wanted), np.flatnonzero(stops & wanted) + 1
+
+
 def distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Index of one member of each distinct value, and each value's class number."""
     order = np.argsort(values)
