@@ -169,7 +169,8 @@ def verify_block_pair(rows: pa.Table, similarity: Fraction) -> pa.Table:
 def similar_documents(
     docs: DataFrame, similarity: float = 0.8, recall: float = 0.9999
 ) -> DataFrame:
-    """One row per row of ``docs``: ``doc_id``, ``class_id``, ``n_links``, ``n_classes``.
+    """One row per row of ``docs``: ``doc_id``, ``class_id``, ``n_links``, ``n_classes``,
+    ``text_key`` (digest of the text) and ``class_key``.
 
     Two texts are linked if the Jaccard similarity of their sets of five lower-case
     words is ``similarity`` or more; ``recall`` is the chance to find a pair that is
@@ -177,7 +178,8 @@ def similar_documents(
     other rows that a row is linked with, ``n_classes`` the different sets among
     them besides its own.  ``class_id`` is the least doc_id among all rows that hang
     together by links.  A text without words (null, empty) has no links and its own
-    doc_id as class.  Repeated rows link with each other.
+    doc_id as class.  Repeated rows link with each other.  Where doc_ids repeat,
+    ``class_key`` still tells classes apart; it is null for texts without words.
     """
     spark = docs.sparkSession
     ship_package(spark)
@@ -253,21 +255,48 @@ def similar_documents(
     least = known.groupBy("component").agg(F.min("first_id").alias("class_id"))
     result = known.join(least, "component").select(
         "set_key",
+        F.col("component").alias("class_key"),
         "class_id",
         (F.coalesce("n", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
         F.coalesce("k", F.lit(0)).alias("n_classes"),
     )
-    alone = rows.where("set_key is null").select(
-        "doc_id", F.col("doc_id").alias("class_id"), F.lit(0).cast("long"), F.lit(0).cast("long")
+    alone = rows.where("set_key is null").selectExpr(
+        "doc_id", "doc_id class_id", "0L n_links", "0L n_classes", "text_key", "set_key class_key"
     )
     return (
-        rows.select("doc_id", "set_key")
+        rows.select("doc_id", "text_key", "set_key")
         .join(result, "set_key")
-        .select("doc_id", "class_id", "n_links", "n_classes")
+        .select(*alone.columns)
         .union(alone)
     )
 
 
 def document_links(spark: SparkSession, tables: str) -> DataFrame:
     """Near-duplicate class and number of links of every document."""
-    return similar_documents(spark.read.parquet(table_path(tables, "documents")))
+    docs = spark.read.parquet(table_path(tables, "documents"))
+    return similar_documents(docs).drop("text_key", "class_key")
+
+
+def keep_one_of_each(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
+    """The rows of ``docs`` without those that hang together with an earlier one.
+
+    Of each class the row with the least doc_id stays.  Texts without words all
+    stay; rows with the same doc_id and text stay once.
+    """
+    found = similar_documents(docs)
+    first = F.min(F.struct("doc_id", "text_key"))
+    stay = cut_lineage(
+        found.where("class_key is not null").groupBy("class_key").agg(first.alias("row"))
+        .select("row.*")
+        .union(found.where("class_key is null").select("doc_id", "text_key").distinct())
+    )
+    keyed = docs.withColumn("_text_key", F.md5("text"))
+    return (
+        keyed.join(
+            stay,
+            keyed.doc_id.eqNullSafe(stay.doc_id) & keyed._text_key.eqNullSafe(stay.text_key),
+            "left_semi",
+        )
+        .dropDuplicates(["doc_id", "_text_key"])
+        .drop("_text_key")
+    )
