@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 
 from quire.session import ship_package
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 
 WHITE = np.zeros(256, dtype=bool)
 WHITE[[9, 10, 11, 12, 13, 32]] = True
@@ -186,7 +186,7 @@ class UnitTable:
     result is simply computed again.
     """
 
-    def __init__(self, compute: Callable[[list[bytes]], list[bytes]], limit: int = 300_000):
+    def __init__(self, compute: Callable[[list[bytes]], list[bytes]], limit: int = 150_000):
         self.compute, self.limit = compute, limit
         self.young: dict[bytes, bytes] = {}
         self.old: dict[bytes, bytes] = {}

@@ -36,7 +36,7 @@ PIECES = regex.compile(
 WORD = re.compile(rb" ?(?:[A-Za-z]|\xc3[\x80-\x96\x98-\xb6\xb8-\xbf])+")
 LETTER = np.zeros(256, bool)
 LETTER[[*range(65, 91), *range(97, 123)]] = True
-MOST_PAIRS = 500_000
+MOST_PAIRS = 250_000
 
 
 def byte_letters() -> list[str]:

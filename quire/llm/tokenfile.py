@@ -65,7 +65,7 @@ class WordEncoder:
 
     def _words(self, new: list[bytes]) -> list[bytes]:
         tokenize, pieces, letters = self.tokenizer.model.tokenize, self.pieces, self.letters
-        if len(pieces) > 500_000:
+        if len(pieces) > 250_000:
             pieces.clear()
         found: list[bytes | None] = []
         for word in new:
