@@ -168,9 +168,9 @@ def text_or_null(v: Column, t: Column) -> tuple[Column, Column]:
 
 
 def text_or_unknown(v: Column, t: Column) -> tuple[Column, Column]:
-    """Availability/category rule: falsy -> 'unknown'; a string is trimmed
+    """Availability/category rule: falsy, but not {} -> 'unknown'; a string is trimmed
     (blank gives ''); any other value rejects."""
-    falsy = is_falsy(v, t)
+    falsy = is_falsy(v, t) & ~F.coalesce(t.startswith("OBJECT"), F.lit(False))
     is_str = t == "STRING"
     value = F.when(falsy, F.lit("unknown")).when(is_str, strip(_as(v, "string")))
     return value, falsy | is_str

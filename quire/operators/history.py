@@ -116,11 +116,16 @@ def _deltas(vers: DataFrame) -> DataFrame:
     by_row = Window.partitionBy("row").orderBy("start")
     prev = vers.withColumn("_prev", F.lag(F.struct("price", "rating")).over(by_row))
     had = F.col("_prev").isNotNull()
-    price = F.col("price").cast(PRICE_DECIMAL)
-    old_price = F.when(had, F.col("_prev.price").cast(PRICE_DECIMAL))
+    price = F.col("price").try_cast(PRICE_DECIMAL)
+    old_price = F.when(had, F.col("_prev.price").try_cast(PRICE_DECIMAL))
+    # Prices too large for the exact sum are counted and summed apart from it.
+    huge = F.when(price.isNull(), F.col("price"))
+    old_huge = F.when(had & old_price.isNull(), F.col("_prev.price"))
     d = {
         "d_rows": F.when(had, 0).otherwise(1),
         "d_sum": F.coalesce(price, F.lit(0)) - F.coalesce(old_price, F.lit(0)),
+        "d_huge": F.coalesce(huge, F.lit(0.0)) - F.coalesce(old_huge, F.lit(0.0)),
+        "d_huge_count": huge.isNotNull().cast("int") - old_huge.isNotNull().cast("int"),
         "d_priced": F.when(F.col("price").isNotNull(), 1).otherwise(0)
         - F.when(had & F.col("_prev.price").isNotNull(), 1).otherwise(0),
     }
@@ -185,7 +190,10 @@ def metrics_history(
     vers = versions(batches, stored, records, key_fn, fields)
     deltas = _deltas(vers)
     running = Window.orderBy("start").rowsBetween(Window.unboundedPreceding, 0)
-    totals_cols = ["d_rows", "d_sum", "d_priced", *[f"d_rated_{k}" for k in RATING_KEYS]]
+    totals_cols = [
+        "d_rows", "d_sum", "d_huge", "d_huge_count", "d_priced",
+        *[f"d_rated_{k}" for k in RATING_KEYS],
+    ]
     # Index 0 holds the stored table; indexes 1..B the batches.
     frame = batches.select("batch_id", F.col("idx").alias("start")).unionByName(
         batches.sparkSession.range(1).select(
@@ -198,7 +206,9 @@ def metrics_history(
     ).filter(F.col("batch_id").isNotNull())
     extremes = _extremes(batches, _blocks(vers, batch_count), batch_count)
     joined = cumulative.join(extremes, cumulative["start"] == extremes["idx"], "left")
-    avg = F.when(F.col("priced") > 0, F.bround(F.col("sum") / F.col("priced"), 2))
+    exact = F.bround(F.col("sum") / F.col("priced"), 2).cast("double")
+    rough = (F.col("sum").cast("double") + F.col("huge")) / F.col("priced")
+    avg = F.when(F.col("priced") > 0, F.when(F.col("huge_count") > 0, rough).otherwise(exact))
     return joined.select(
         "batch_id",
         F.col("rows").cast("long").alias("rows"),

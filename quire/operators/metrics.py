@@ -32,19 +32,30 @@ def round_cents(x: Column) -> Column:
     return F.bround(x, 2)
 
 
+def mean_price() -> Column:
+    """Mean of the non-null prices, rounded to cents: from an exact sum where all
+    prices fit the decimal type, else from doubles."""
+    price = F.col("price")
+    exact = price.try_cast(PRICE_DECIMAL)
+    fits = F.count(exact) == F.count(price)
+    mean = F.try_sum(exact) / F.count(price)
+    return F.coalesce(
+        F.when(fits, round_cents(mean).try_cast("double")), F.bround(F.avg(price), 2)
+    )
+
+
 def price_stats(shop: DataFrame) -> DataFrame:
     """Mean (rounded to cents), max, min and count of non-null prices; zeros
     included.  All four are 0 when no price is present."""
     priced = shop.filter(F.col("price").isNotNull())
     agg = priced.agg(
-        F.sum(F.col("price").cast(PRICE_DECIMAL)).alias("_sum"),
+        mean_price().alias("_mean"),
         F.max("price").alias("max_price"),
         F.min("price").alias("min_price"),
         F.count(F.lit(1)).alias("count"),
     )
-    mean = F.col("_sum") / F.col("count")
     return agg.select(
-        F.coalesce(round_cents(mean).cast("double"), F.lit(0.0)).alias("avg_price"),
+        F.coalesce("_mean", F.lit(0.0)).alias("avg_price"),
         F.coalesce("max_price", F.lit(0.0)).alias("max_price"),
         F.coalesce("min_price", F.lit(0.0)).alias("min_price"),
         F.col("count").cast("long").alias("count"),
@@ -81,7 +92,7 @@ def category_price_stats(shop: DataFrame) -> DataFrame:
     mean (rounded to cents), minimum and maximum of the non-null prices."""
     return shop.groupBy(folded_category().alias("category")).agg(
         F.count(F.lit(1)).alias("books"),
-        round_cents(F.avg(F.col("price").cast(PRICE_DECIMAL))).cast("double").alias("avg_price"),
+        mean_price().alias("avg_price"),
         F.min("price").alias("min_price"),
         F.max("price").alias("max_price"),
     )

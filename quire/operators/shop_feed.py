@@ -85,7 +85,7 @@ def crawl_hosts(pages: DataFrame) -> DataFrame:
     first = F.struct(F.col("fetched_at"), F.col("page_id"), F.col("url"))
     return pages.groupBy("crawl_id").agg(
         F.min(first)["url"].alias("_first_url")
-    ).select("crawl_id", F.parse_url(F.col("_first_url"), F.lit("HOST")).alias("host"))
+    ).select("crawl_id", F.try_parse_url(F.col("_first_url"), F.lit("HOST")).alias("host"))
 
 
 def listing_url(host: Column, page_num: Column) -> Column:
@@ -97,8 +97,8 @@ def listing_url(host: Column, page_num: Column) -> Column:
 
 def listing_number(url: Column, host: Column) -> Column:
     """Page number of a listing url of ``host``, or null for other pages."""
-    n = F.regexp_extract(url, r"/catalogue/page-([0-9]{1,9})\.html$", 1)
-    as_num = F.when(n != "", n.cast("int"))
+    n = F.regexp_extract(url, r"/catalogue/page-([0-9]+)\.html$", 1)
+    as_num = n.try_cast("int")
     return (
         F.when(url == F.concat(F.lit("https://"), host, F.lit("/")), F.lit(1))
         .when((as_num >= 2) & (url == listing_url(host, as_num)), as_num)

@@ -54,6 +54,10 @@ class TableStore:
         p, fs = self._path(path)
         return bool(fs.exists(p))
 
+    def is_folder(self, path: str) -> bool:
+        p, fs = self._path(path)
+        return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
+
     def children(self, path: str) -> list[str]:
         p, fs = self._path(path)
         if not fs.exists(p):

@@ -10,9 +10,9 @@ length of the log:
   to upserts (the merge is idempotent) and are removed when a consumer or
   quarantine sink is read;
 * consumer and quarantine sinks are written per micro-batch into
-  ``epoch=<id>/attempt-<uuid>`` folders; a retried micro-batch whose epoch
-  already committed is skipped, so replays never duplicate rows and nothing
-  is ever overwritten;
+  ``query=<id>/epoch=<number>/attempt-<uuid>`` folders; a retried micro-batch whose
+  epoch already committed is skipped.  Each checkpoint has an id of its own, so
+  a fresh one starts a new folder; what both have read counts once;
 * upsert sinks write a new version of the stored table after each
   micro-batch; the merge ignores records not newer than a row's last applied
   record, so a replayed micro-batch leaves the table unchanged;
@@ -26,9 +26,11 @@ No watermark is used - late or replayed messages are never dropped.
 
 from __future__ import annotations
 
+import json
 import uuid
 from collections.abc import Callable
 from datetime import datetime
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,6 +40,7 @@ from quire.operators import decode, metrics
 from quire.plans import load_jobs
 from quire.session import new_run_root
 from quire.sources.store import TableStore
+from quire.sources.tables import table_path
 
 LOG_FILE = "message_log.parquet"
 
@@ -69,8 +72,8 @@ class EpochSink:
             if a.startswith("attempt-") and self.store.exists(f"{epoch_dir}/{a}/_SUCCESS")
         ]
 
-    def write(self, df: DataFrame, epoch: int) -> None:
-        epoch_dir = f"{self.root}/epoch={epoch:012d}"
+    def write(self, df: DataFrame, query: str, epoch: int) -> None:
+        epoch_dir = f"{self.root}/query={query}/epoch={epoch:012d}"
         if self._complete_attempts(epoch_dir):
             return
         df.write.parquet(f"{epoch_dir}/attempt-{uuid.uuid4().hex}")
@@ -79,9 +82,9 @@ class EpochSink:
         """Everything written so far, one row per message: the same message
         can reach two micro-batches as a copy, and copies are identical."""
         paths = []
-        for epoch in self.store.children(self.root):
-            if epoch.startswith("epoch="):
-                attempts = sorted(self._complete_attempts(f"{self.root}/{epoch}"))
+        for query in self.store.children(self.root):
+            for epoch in self.store.children(f"{self.root}/{query}"):
+                attempts = sorted(self._complete_attempts(f"{self.root}/{query}/{epoch}"))
                 if attempts:
                     paths.append(attempts[0])
         if not paths:
@@ -118,12 +121,25 @@ class StreamRun:
         self.checkpoint = checkpoint or f"{self.store.root}/_checkpoints/{name}"
         self.tables_dir = tables_dir
 
+    @cached_property
+    def query(self) -> str:
+        """The id that Spark gave the checkpoint; known once the stream has started."""
+        saved = self.store.spark.read.text(f"{self.checkpoint}/metadata", wholetext=True)
+        return json.loads(saved.first()[0])["id"]
+
 
 def _source(spark: SparkSession, run: StreamRun, log_dir: str | None,
             files_per_batch: int | None) -> DataFrame:
+    """The log of ``log_dir``, or the seed log and every batch appended to the store."""
     if log_dir:
         return log_stream(spark, log_dir, None, files_per_batch)
-    return log_stream(spark, run.tables_dir, LOG_FILE, files_per_batch)
+    seed = table_path(run.tables_dir, "message_log")
+    if run.store.is_folder(seed):
+        first = log_stream(spark, seed, None, files_per_batch)
+    else:
+        first = log_stream(spark, run.tables_dir, LOG_FILE, files_per_batch)
+    appended = f"{run.store.root}/message_log/batch-*/attempt-*"
+    return first.union(log_stream(spark, appended, None, files_per_batch))
 
 
 def consume_stream(
@@ -148,8 +164,8 @@ def consume_stream(
         try:
             messages = decode.topic_messages(batch, table.topic)
             normalized = table.normalize(messages)
-            accepted_sink.write(decode.accepted(normalized, columns), epoch)
-            rejected_sink.write(decode.rejects(normalized), epoch)
+            accepted_sink.write(decode.accepted(normalized, columns), run.query, epoch)
+            rejected_sink.write(decode.rejects(normalized), run.query, epoch)
         finally:
             batch.unpersist()
 
@@ -183,7 +199,7 @@ def stream_quarantine(
 
     def handle(batch: DataFrame, epoch: int) -> None:
         # quarantine() removes copies inside the micro-batch.
-        sink.write(decode.quarantine(batch), epoch)
+        sink.write(decode.quarantine(batch), run.query, epoch)
 
     drain(_source(spark, run, log_dir, files_per_batch), handle, run.checkpoint)
     return sink.read(decode.QUARANTINE_SCHEMA)

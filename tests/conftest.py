@@ -6,18 +6,14 @@ TEST_DATA_DIR environment variable.
 
 from __future__ import annotations
 
-import os
 import tempfile
 
 import pytest
+from datadirs import data_dir
 
 from quire.session import build_session
 
 
-def data_dir(scale: str) -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
-
-
 @pytest.fixture(scope="session")
 def spark():
     session = build_session(

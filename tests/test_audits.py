@@ -7,7 +7,7 @@ import collections
 import brute
 import pyarrow.parquet as pq
 import pytest
-from conftest import data_dir
+from datadirs import data_dir
 
 from quire import schemas
 from quire.plans import log_jobs

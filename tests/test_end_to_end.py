@@ -8,7 +8,7 @@ from urllib.parse import urlparse
 
 import brute
 import pyarrow.parquet as pq
-from conftest import data_dir
+from datadirs import data_dir
 from test_feeds import _listing_number, expected_search_feed
 
 from quire import schemas

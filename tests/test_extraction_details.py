@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import brute
 import pyarrow.parquet as pq
-from conftest import data_dir
+from datadirs import data_dir
 from test_feeds import _strings
 
 from quire.functions import html as H

@@ -9,7 +9,7 @@ from urllib.parse import urlparse
 import brute
 import pyarrow.parquet as pq
 import pytest
-from conftest import data_dir
+from datadirs import data_dir
 
 from quire import schemas
 from quire.functions import html as H

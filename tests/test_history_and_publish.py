@@ -9,7 +9,7 @@ from decimal import ROUND_HALF_EVEN, Decimal
 
 import brute
 import pyarrow.parquet as pq
-from conftest import data_dir
+from datadirs import data_dir
 
 from quire import schemas
 from quire.operators import decode, metrics

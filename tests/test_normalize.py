@@ -8,7 +8,7 @@ from datetime import datetime
 import brute
 import pyarrow.parquet as pq
 import pytest
-from conftest import data_dir
+from datadirs import data_dir
 
 from quire import schemas
 from quire.operators import decode

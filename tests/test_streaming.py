@@ -6,7 +6,7 @@ import os
 
 import pyarrow.parquet as pq
 import pytest
-from conftest import data_dir
+from datadirs import data_dir
 
 from quire.plans import load_jobs, log_jobs
 from quire.session import new_run_root

@@ -31,7 +31,7 @@ CASES = [
 @pytest.mark.parametrize("job,sql,ordered", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_report_matches_sql(spark, job, sql, ordered, scale):
-    from conftest import data_dir
+    from datadirs import data_dir
 
     tables = data_dir(scale)
     assert_same(job(spark, tables), tables, sql, ordered)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import brute
 import pyarrow.parquet as pq
 import pytest
-from conftest import data_dir
+from datadirs import data_dir
 from pyspark.sql import functions as F
 
 from quire import schemas
