@@ -143,11 +143,13 @@ def train_tagger(values: list[str], labels: list[int], passes: int = 30) -> Toxi
     if len(set(labels)) < 2:
         tagger.curve = np.array([30.0 if sum(labels) else -30.0, 0, 0])
         return tagger
-    texts = Texts.of(values)
-    features = word_features(texts)
-    bounds = np.searchsorted(word_ranges(texts)[0], texts.starts)
-    rows = np.repeat(np.arange(len(texts)), np.diff(bounds))
-    unseen = np.arange(len(texts)) % 3 == 0
+    # a few texts at a time: the hashes of all at once would fill the driver
+    parts = [Texts.of(values[at : at + 100]) for at in range(0, len(values), 100)]
+    features = np.concatenate([word_features(part) for part in parts])
+    sizes = [np.diff(np.searchsorted(word_ranges(p)[0], p.starts)) for p in parts]
+    bounds = np.concatenate([[0], np.cumsum(np.concatenate(sizes))])
+    rows = np.repeat(np.arange(len(values)), np.diff(bounds))
+    unseen = np.arange(len(values)) % 3 == 0
     if len(set(toxic[unseen])) < 2 or len(set(toxic[~unseen])) < 2:
         unseen[:] = False  # too few texts to hold any back
     tags = toxic_words(features, rows, toxic) & (toxic[rows] == 1)
@@ -182,7 +184,7 @@ def train_tagger(values: list[str], labels: list[int], passes: int = 30) -> Toxi
         squares += slope**2
         weights += 0.5 * slope / np.sqrt(squares)
     tagger.weights[slots] = weights
-    signs = tagger.signs(*tagger.tag(texts))
+    signs = np.concatenate([tagger.signs(*tagger.tag(part)) for part in parts])
     if unseen.any():
         signs, toxic = signs[unseen], toxic[unseen]
     curve = np.zeros(3)
@@ -239,7 +241,7 @@ def score_toxicity(
 
 
 def learn_toxicity(
-    spark: SparkSession, tables: str, toxic: int = 1_500, clean: int = 4_500
+    spark: SparkSession, tables: str, toxic: int = 1_000, clean: int = 3_000
 ) -> ToxicTagger:
     """A tagger from ``labels``, without the quarter of documents that is held out."""
     docs = spark.read.parquet(table_path(tables, "documents")).select("doc_id", "text")
