@@ -35,6 +35,7 @@ from quire.session import cut_lineage
 from quire.sources.tables import table_path
 
 WINDOW = 8
+MOST_BANDS = 100_000  # rows of seven numbers that every executor may hold
 SYMBOL = np.zeros(256, bool)
 SYMBOL[list(b"#*$%&|<>")] = True
 MEASURES = ("chars_per_token", "byte_share", "token_entropy")
@@ -179,12 +180,14 @@ def judge_fertility(
             F.struct("_lang", F.length(F.bin("n_words")).alias("_size")),
         )
     )
-    bands = (
+    bands = cut_lineage(
         measured.where(~F.col("base_failed"))
         .groupBy("_band")
         .agg(*(limit for m in MEASURES for limit in band(m, width, least)))
         .withColumnRenamed("_band", "_of")
     )
+    if bands.count() <= MOST_BANDS:  # else a join that Spark can split
+        bands = F.broadcast(bands)
     inside = F.lit(True)
     for m in MEASURES:
         inside &= F.col(m).between(F.col(f"{m}_low"), F.col(f"{m}_high"))

@@ -252,7 +252,8 @@ def document_languages(spark: SparkSession, tables: str) -> DataFrame:
         .groupBy("lang_pred")
         .agg(F.expr("percentile_approx(letter_bits, 0.999, 10000)").alias("most_bits"))
     )
-    return found.join(usual, "lang_pred", "left").select(
+    # one row per model, and all models fit in memory
+    return found.join(F.broadcast(usual), "lang_pred", "left").select(
         "doc_id",
         "held_out",
         "lang_pred",
