@@ -87,20 +87,14 @@ class BenchmarkScanner:
             change[end] -= 1
             items[int(np.searchsorted(bounds, start, side="right")) - 1] |= owners
         hit = np.cumsum(change[:-1]) > 0
-        spans: list[list[str]] = [[] for _ in range(len(texts))]
-        for s, e in zip(*(x.tolist() for x in runs_in_rows(hit, bounds))):
-            row = int(np.searchsorted(bounds, s, side="right")) - 1
-            at = texts.starts[row]
-            before = len(texts.data[at : word_starts[s]].decode())
-            inside = len(texts.data[word_starts[s] : word_ends[e - 1]].decode())
-            spans[row].append(f"{before}:{before + inside}")
+        first, after = runs_in_rows(hit, bounds)
         n_words, total = np.diff(bounds), np.concatenate([[0], np.cumsum(hit)])
         n_hit = np.diff(total[bounds])
         return {
             "n_words": n_words,
             "n_hit": n_hit,
             "items": [[self.names[i] for i in sorted(found)] for found in items],
-            "hit_spans": [",".join(found) for found in spans],
+            "hit_spans": texts.written_spans(word_starts[first], word_ends[after - 1]),
             "contaminated": (n_hit > 0) & (20 * n_hit >= n_words),
         }
 

@@ -102,7 +102,7 @@ def deal_to_shards(docs: DataFrame, shards: int, key: list[str]) -> DataFrame:
     starts = counts.select(
         "_cell", "_fine", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("_start")
     ).join(plan.select(F.col("cell").alias("_cell"), "parts"), "_cell")
-    within = Window.partitionBy("_cell", "_fine").orderBy("_at")
+    within = Window.partitionBy("_cell", "_fine").orderBy("_at", *key)
     return (
         placed.withColumn("_nth", F.row_number().over(within) - 1)
         .join(starts, ["_cell", "_fine"])

@@ -47,6 +47,19 @@ class Texts:
         """The row that each byte position belongs to."""
         return np.searchsorted(self.starts, positions, side="right") - 1
 
+    def written_spans(self, starts: np.ndarray, ends: np.ndarray) -> list[str]:
+        """For each row its byte ranges (ascending, none over two rows) as ``start:end``
+        in code points of the row, comma-joined."""
+        found: list[list[str]] = [[] for _ in range(len(self))]
+        row, at, before = -1, 0, 0
+        for own, s, e in zip(self.row_of(starts).tolist(), starts.tolist(), ends.tolist()):
+            if own != row:
+                row, at, before = own, int(self.starts[own]), 0
+            first = before + len(self.data[at:s].decode())
+            at, before = e, first + len(self.data[s:e].decode())
+            found[row].append(f"{first}:{before}")
+        return [",".join(spans) for spans in found]
+
     @classmethod
     def of(cls, values: list[str | None]) -> Texts:
         rows = [b"" if v is None else v.encode() for v in values]

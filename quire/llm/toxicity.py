@@ -107,13 +107,9 @@ class ToxicTagger:
     def measure(self, texts: Texts) -> dict[str, object]:
         chances, bounds = self.tag(texts)
         starts, ends = word_ranges(texts)
-        spans: list[list[str]] = [[] for _ in range(len(texts))]
-        for s, e in zip(*(x.tolist() for x in runs_in_rows(chances >= 0.5, bounds))):
-            row = int(np.searchsorted(bounds, s, side="right")) - 1
-            at = len(texts.data[texts.starts[row] : starts[s]].decode())
-            spans[row].append(f"{at}:{at + len(texts.data[starts[s] : ends[e - 1]].decode())}")
+        first, after = runs_in_rows(chances >= 0.5, bounds)
         score = 1 / (1 + np.exp(-np.clip(self.signs(chances, bounds) @ self.curve, -30, 30)))
-        return {"score": score, "toxic_spans": [",".join(x) for x in spans]}
+        return {"score": score, "toxic_spans": texts.written_spans(starts[first], ends[after - 1])}
 
 
 def toxic_words(features: np.ndarray, rows: np.ndarray, toxic: np.ndarray) -> np.ndarray:
