@@ -35,9 +35,9 @@ def trim_to_null(col: Column) -> Column:
     return F.nullif(strip(col), F.lit(""))
 
 
-def default_then_trim(col: Column, default: str = "unknown") -> Column:
-    """Replace null or '' by ``default``, then trim (so blank gives '')."""
-    return strip(F.coalesce(F.nullif(col, F.lit("")), F.lit(default)))
+def single_spaced(col: Column) -> Column:
+    """Trim and replace each inner run of white space by one space."""
+    return strip(F.regexp_replace(col, f"[{WHITE_SPACE_CLASS}]+", " "))
 
 
 def contains_pattern(col: Column, pattern: str) -> Column:

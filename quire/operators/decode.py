@@ -45,7 +45,7 @@ def distinct_messages(log: DataFrame) -> DataFrame:
     does not coalesce: the JSON decoding that follows is CPU-bound, so it is
     spread over every core however few files the log has.
     """
-    return log.repartition(cpu_partitions(log.sparkSession), *POSITION_KEY).distinct()
+    return log.repartition(cpu_partitions(log), *POSITION_KEY).distinct()
 
 
 def barrier(df: DataFrame) -> DataFrame:

@@ -21,15 +21,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quire.session import cut_lineage
+from quire.session import cut_lineage, sized_partitions
 
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in 33 bits
 
 
-def _partitions(df: DataFrame) -> int:
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-
-
 def _cols(cols: Sequence[str | Column]) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in cols]
 
@@ -51,7 +47,7 @@ def with_position(
     group = list(group or [])
     order_cols = _cols([*group, *order])
     ranged = (
-        df.repartitionByRange(_partitions(df), *order_cols)
+        df.repartitionByRange(sized_partitions(df), *order_cols)
         .sortWithinPartitions(*order_cols)
         .withColumn("_mono", F.monotonically_increasing_id())
     )
@@ -95,7 +91,7 @@ def with_previous(
     key = list(key)
     order = list(order)
     sort_cols = _cols([*key, *order])
-    ranged = df.repartitionByRange(_partitions(df), *sort_cols).withColumn(
+    ranged = df.repartitionByRange(sized_partitions(df), *sort_cols).withColumn(
         "_slice", F.spark_partition_id()
     )
     ranged = cut_lineage(ranged)
@@ -134,7 +130,7 @@ def with_group_first(
     key = list(key)
     order = list(order)
     sort_cols = _cols([*key, *order])
-    ranged = df.repartitionByRange(_partitions(df), *sort_cols).withColumn(
+    ranged = df.repartitionByRange(sized_partitions(df), *sort_cols).withColumn(
         "_slice", F.spark_partition_id()
     )
     ranged = cut_lineage(ranged)

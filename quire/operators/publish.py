@@ -64,8 +64,3 @@ def messages(
         F.lit(published_at).cast("timestamp").alias("timestamp"),
         json_value(fields).alias("value"),
     )
-
-
-def next_batch_id(log: DataFrame) -> Column:
-    """One above the largest batch id of the log (1 for an empty log)."""
-    return log.agg(F.coalesce(F.max("batch_id"), F.lit(0)) + 1).scalar()

@@ -31,7 +31,7 @@ def distinct_responses(responses: DataFrame) -> DataFrame:
     Responses are hashed on request_id into an explicit number of partitions
     (kept by adaptive execution), so the JSON parsing of the bodies that
     follows runs on every core."""
-    return responses.repartition(cpu_partitions(responses.sparkSession), "request_id").distinct()
+    return responses.repartition(cpu_partitions(responses), "request_id").distinct()
 
 
 def _succeeded() -> F.Column:
@@ -122,12 +122,11 @@ def api_project(scan: DataFrame) -> DataFrame:
 MESSAGE_FIELDS = ["title", "author", "year", "subjects", "ol_id"]
 
 
-def extract_search_feed(responses: DataFrame, limit: int = DEFAULT_LIMIT) -> DataFrame:
-    """Ordered API messages of the landed responses: unnest, limit, drop
-    untitled docs, project; ``ord`` numbers them by run, subject position,
-    request and doc position.  Keeps ``subject`` for selection by subject."""
+def feed_messages(responses: DataFrame, limit: int = DEFAULT_LIMIT) -> DataFrame:
+    """API messages of the landed responses in no order: unnest, limit, drop
+    untitled docs, project.  Keeps ``subject`` for selection by subject."""
     docs = api_titled(limit_per_subject(api_search_scan(responses), limit))
-    projected = docs.select(
+    return docs.select(
         "request_id", "run_id", "subject", "subject_pos", "doc_pos",
         "title",
         join_authors().alias("author"),
@@ -135,7 +134,14 @@ def extract_search_feed(responses: DataFrame, limit: int = DEFAULT_LIMIT) -> Dat
         cap_subjects().alias("subjects"),
         F.col("key").alias("ol_id"),
     )
-    return with_position(projected, ["run_id", "subject_pos", "request_id", "doc_pos"], "ord")
+
+
+def extract_search_feed(responses: DataFrame, limit: int = DEFAULT_LIMIT) -> DataFrame:
+    """``feed_messages`` with ``ord``, which numbers them by run, subject
+    position, request and doc position."""
+    return with_position(
+        feed_messages(responses, limit), ["run_id", "subject_pos", "request_id", "doc_pos"], "ord"
+    )
 
 
 def union_batches(feed: DataFrame, subjects: list[str] | None = None) -> DataFrame:
@@ -144,7 +150,7 @@ def union_batches(feed: DataFrame, subjects: list[str] | None = None) -> DataFra
     the list, subject position, request and doc; ``ord`` numbers them."""
     subjects = list(subjects) if subjects else list(DEFAULT_SUBJECTS)
     listed = F.array_position(F.array(*[F.lit(s) for s in subjects]), F.col("subject"))
-    chosen = feed.drop("ord").withColumn("_list_pos", listed).filter(F.col("_list_pos") > 0)
+    chosen = feed.withColumn("_list_pos", listed).filter(F.col("_list_pos") > 0)
     ranked = with_position(
         chosen, ["run_id", "_list_pos", "subject_pos", "request_id", "doc_pos"], "ord"
     )

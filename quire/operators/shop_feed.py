@@ -76,7 +76,7 @@ def page_bodies(pages: DataFrame, wanted: DataFrame) -> DataFrame:
     chosen = pages.select("crawl_id", "url", "html").filter(F.col("html").isNotNull()).join(
         wanted, ["crawl_id", "url"]
     )
-    spread = chosen.repartition(cpu_partitions(pages.sparkSession), "crawl_id", "url")
+    spread = chosen.repartition(cpu_partitions(pages), "crawl_id", "url")
     return spread.dropDuplicates(["crawl_id", "url"])
 
 

@@ -139,10 +139,15 @@ def load_counts(
     # predecessor is never used, they always count as upserted.
     keyed = records.withColumn("merge_key", key_fn())
     prev = with_previous(keyed, ["merge_key"], SEQ, fields, name="previous")
-    walked = prev.join(stored_rows, "merge_key", "left").withColumn(
-        "before",
-        F.when(F.col("merge_key").isNotNull(), F.coalesce(F.col("previous"), F.col("stored"))),
+    # Only a key's first record can meet the stored row, so a hot key joins once.
+    opens = F.col("merge_key").isNotNull() & F.col("previous").isNull()
+    opening = prev.filter(opens).join(stored_rows, "merge_key", "left").select(
+        *fields, F.col("stored").alias("before")
     )
+    following = prev.filter(~opens).select(
+        *fields, F.when(F.col("merge_key").isNotNull(), F.col("previous")).alias("before")
+    )
+    walked = opening.unionByName(following)
     same = F.lit(True)
     for f in fields:
         same = same & F.col(f).eqNullSafe(F.col(f"before.{f}"))

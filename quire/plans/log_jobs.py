@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from quire import schemas
 from quire.operators import decode, keys, upsert
 from quire.operators.ordering import with_group_first, with_position, with_previous
-from quire.session import new_run_root
+from quire.session import cut_lineage, new_run_root
 from quire.sources.store import TableStore
 from quire.sources.tables import read_table
 
@@ -154,12 +154,13 @@ def replay_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Identical bytes form a group that may hold a large share of the log (a
     hot book re-sent again and again), so each message gets its group's first
-    position through range slices rather than a join on the bytes alone."""
+    position through range slices rather than a join on the group alone.  Only
+    a digest of the bytes is shuffled."""
     msgs = decode.distinct_messages(read_log(spark, tables_dir)).filter(
         F.col("value").isNotNull()
-    ).select("topic", "partition", "offset", "batch_id", "value")
+    ).select("topic", "partition", "offset", "batch_id", F.sha2("value", 256).alias("digest"))
     seq = ["batch_id", "partition", "offset"]
-    marked = with_group_first(msgs, ["topic", "value"], seq, name="first")
+    marked = with_group_first(msgs, ["topic", "digest"], seq, name="first")
     return marked.filter(F.struct(*seq) > F.col("first")).select(
         "topic", "partition", "offset", "batch_id",
         F.col("first.batch_id").alias("first_batch_id"),
@@ -187,12 +188,13 @@ def key_version_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     per_batch = both.groupBy("topic", "key_kind", "key_1", "key_2", "batch_id").agg(
         F.count(F.lit(1)).alias("_n")
     )
-    per_key = per_batch.groupBy("topic", "key_kind", "key_1", "key_2").agg(
+    # Written once: the totals and the ranks both read it.
+    per_key = cut_lineage(per_batch.groupBy("topic", "key_kind", "key_1", "key_2").agg(
         F.sum("_n").alias("records"),
         F.count(F.lit(1)).alias("batches"),
         F.min("batch_id").alias("first_batch_id"),
         F.max("batch_id").alias("last_batch_id"),
-    )
+    ))
     # One row per topic: broadcasting it is bounded by the number of topics.
     totals = per_key.groupBy("topic").agg(F.sum("records").alias("_accepted"))
     shared = (
@@ -228,6 +230,7 @@ def price_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each price change of a shop title over the log, in arrival order; a
     title's first record always appears, with a null previous price."""
     records = decode.consume_shop(read_log(spark, tables_dir)).filter(F.col("title").isNotNull())
+    records = records.select("title", "batch_id", "partition", "offset", "price")
     prev = with_previous(records, ["title"], ["batch_id", "partition", "offset"], ["price"])
     changed = prev.filter(
         F.col("previous").isNull() | ~F.col("price").eqNullSafe(F.col("previous.price"))

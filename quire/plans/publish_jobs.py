@@ -20,7 +20,7 @@ from quire.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
-SEARCH_ORDER = ["ord"]
+SEARCH_ORDER = ["subject_pos", "request_id", "doc_pos"]
 SHOP_ORDER = ["crawl_id", "page_num", "card_pos"]
 
 
@@ -40,14 +40,13 @@ def search_messages(
     run_id: int | None = None, published_at: datetime | None = None,
 ) -> DataFrame:
     """Log rows for the API messages extracted in run ``run_id`` (default the
-    latest run)."""
+    latest run).  Only that run's responses are parsed."""
     responses = read_table(spark, tables_dir, "search_responses")
-    feed = SF.extract_search_feed(responses)
     run = F.lit(run_id) if run_id is not None else responses.agg(F.max("run_id")).scalar()
-    chosen = feed.filter(F.col("run_id") == run)
+    responses = responses.filter(F.col("run_id") == run)
     store.write("search_quarantine", SF.search_quarantine(responses))
     return publish.messages(
-        chosen, store.read_log(), schemas.API_TOPIC, schemas.API_FIELDS, SEARCH_ORDER,
+        SF.feed_messages(responses), store.read_log(), schemas.API_TOPIC, schemas.API_FIELDS, SEARCH_ORDER,
         F.lit(batch_id), published_at,
     )
 

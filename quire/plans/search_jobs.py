@@ -46,11 +46,6 @@ def api_project(spark: SparkSession, tables_dir: str) -> DataFrame:
     return S.api_project(S.api_search_scan(_responses(spark, tables_dir)))
 
 
-def search_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The ordered API messages, still carrying their searched subject."""
-    return S.extract_search_feed(_responses(spark, tables_dir))
-
-
 def extract_search_feed(
     spark: SparkSession, tables_dir: str, store: TableStore | None = None
 ) -> DataFrame:
@@ -68,7 +63,7 @@ def union_batches(
 ) -> DataFrame:
     """API messages of the listed subjects (default: the five standard ones)
     in list order within each run, duplicates kept."""
-    return S.union_batches(search_feed(spark, tables_dir), subjects)
+    return S.union_batches(S.feed_messages(_responses(spark, tables_dir)), subjects)
 
 
 def subject_doc_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,7 +1,8 @@
 """Jobs over the stored book tables and the metrics snapshot.
 
 Each function takes the session and the folder holding the tables and returns
-a lazy DataFrame.  ``compute_metrics`` also replaces the stored snapshot.
+a lazy DataFrame.  With a ``store``, it reports on the tables that the load jobs
+last wrote there.  ``compute_metrics`` also replaces the stored snapshot.
 """
 
 from __future__ import annotations
@@ -10,89 +11,127 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quire import schemas
 from quire.operators import metrics, reports
 from quire.session import new_run_root
 from quire.sources.store import TableStore
 from quire.sources.tables import read_table
 
 
-def _shop(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "shop_books")
+def stored_table(
+    spark: SparkSession, tables_dir: str, name: str, store: TableStore | None = None
+) -> DataFrame:
+    """The current version of a table in ``store``, or the table of ``tables_dir``."""
+    if store is None:
+        return read_table(spark, tables_dir, name)
+    return store.read(name, schemas.TABLES[name])
+
+
+def _shop(spark: SparkSession, tables_dir: str, store: TableStore | None) -> DataFrame:
+    return stored_table(spark, tables_dir, "shop_books", store)
 
 
-def _api(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "api_books")
+def _api(spark: SparkSession, tables_dir: str, store: TableStore | None) -> DataFrame:
+    return stored_table(spark, tables_dir, "api_books", store)
 
 
-def totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+def totals(
+    spark: SparkSession, tables_dir: str, store: TableStore | None = None
+) -> DataFrame:
     """Row counts of the API and shop tables."""
-    return metrics.totals(_api(spark, tables_dir), _shop(spark, tables_dir))
+    return metrics.totals(_api(spark, tables_dir, store), _shop(spark, tables_dir, store))
 
 
-def price_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+def price_stats(
+    spark: SparkSession, tables_dir: str, store: TableStore | None = None
+) -> DataFrame:
     """Mean, max, min and count of shop prices, sentinel zeros included."""
-    return metrics.price_stats(_shop(spark, tables_dir))
+    return metrics.price_stats(_shop(spark, tables_dir, store))
 
 
-def ratings_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+def ratings_distribution(
+    spark: SparkSession, tables_dir: str, store: TableStore | None = None
+) -> DataFrame:
     """Shop books per star rating 1..5, always all five."""
-    return metrics.ratings_distribution(_shop(spark, tables_dir))
+    return metrics.ratings_distribution(_shop(spark, tables_dir, store))
 
 
-def category_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def category_counts(
+    spark: SparkSession, tables_dir: str, store: TableStore | None = None
+) -> DataFrame:
     """Shop books per category, null and '' folded into 'unknown'."""
-    return metrics.category_counts(_shop(spark, tables_dir))
+    return metrics.category_counts(_shop(spark, tables_dir, store))
 
 
-def category_price_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+def category_price_stats(
+    spark: SparkSession, tables_dir: str, store: TableStore | None = None
+) -> DataFrame:
     """Books and price statistics per category, for the category chart's
     details."""
-    return metrics.category_price_stats(_shop(spark, tables_dir))
+    return metrics.category_price_stats(_shop(spark, tables_dir, store))
 
 
-def top_by_price(spark: SparkSession, tables_dir: str) -> DataFrame:
+def top_by_price(
+    spark: SparkSession, tables_dir: str, store: TableStore | None = None
+) -> DataFrame:
     """The ten most expensive shop books, ties in insertion order."""
-    return metrics.top_by(_shop(spark, tables_dir), "price")
+    return metrics.top_by(_shop(spark, tables_dir, store), "price")
 
 
-def top_by_rating(spark: SparkSession, tables_dir: str) -> DataFrame:
+def top_by_rating(
+    spark: SparkSession, tables_dir: str, store: TableStore | None = None
+) -> DataFrame:
     """The ten best-rated shop books, ties in insertion order."""
-    return metrics.top_by(_shop(spark, tables_dir), "rating")
+    return metrics.top_by(_shop(spark, tables_dir, store), "rating")
 
 
-def top_price_chart(spark: SparkSession, tables_dir: str) -> DataFrame:
+def top_price_chart(
+    spark: SparkSession, tables_dir: str, store: TableStore | None = None
+) -> DataFrame:
     """The ten most expensive shop books listed by ascending price."""
-    return reports.top_chart(_shop(spark, tables_dir), "price")
+    return reports.top_chart(_shop(spark, tables_dir, store), "price")
 
 
-def top_rating_chart(spark: SparkSession, tables_dir: str) -> DataFrame:
+def top_rating_chart(
+    spark: SparkSession, tables_dir: str, store: TableStore | None = None
+) -> DataFrame:
     """The ten best-rated shop books listed by ascending rating."""
-    return reports.top_chart(_shop(spark, tables_dir), "rating")
+    return reports.top_chart(_shop(spark, tables_dir, store), "rating")
 
 
-def price_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+def price_histogram(
+    spark: SparkSession, tables_dir: str, store: TableStore | None = None
+) -> DataFrame:
     """Shop prices in 30 equal-width bins."""
-    return reports.price_histogram(_shop(spark, tables_dir))
+    return reports.price_histogram(_shop(spark, tables_dir, store))
 
 
-def category_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
+def category_frequency(
+    spark: SparkSession, tables_dir: str, store: TableStore | None = None
+) -> DataFrame:
     """Shop books per non-null category, largest first."""
-    return reports.category_frequency(_shop(spark, tables_dir))
+    return reports.category_frequency(_shop(spark, tables_dir, store))
 
 
-def rating_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+def rating_share(
+    spark: SparkSession, tables_dir: str, store: TableStore | None = None
+) -> DataFrame:
     """Count and share of each observed rating."""
-    return reports.rating_share(_shop(spark, tables_dir))
+    return reports.rating_share(_shop(spark, tables_dir, store))
 
 
-def distinct_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
+def distinct_categories(
+    spark: SparkSession, tables_dir: str, store: TableStore | None = None
+) -> DataFrame:
     """Sorted distinct shop categories, the choices of the category filter."""
-    return reports.distinct_categories(_shop(spark, tables_dir))
+    return reports.distinct_categories(_shop(spark, tables_dir, store))
 
 
-def enriched_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
+def enriched_catalog(
+    spark: SparkSession, tables_dir: str, store: TableStore | None = None
+) -> DataFrame:
     """The shop catalogue with authors looked up by exact title."""
-    return reports.enriched_catalog(_shop(spark, tables_dir), _api(spark, tables_dir))
+    return reports.enriched_catalog(_shop(spark, tables_dir, store), _api(spark, tables_dir, store))
 
 
 def catalog_search(
@@ -101,28 +140,35 @@ def catalog_search(
     title_q: str | None = "lantern|harbor",
     author_q: str | None = "van",
     category: str | None = "fiction",
+    store: TableStore | None = None,
 ) -> DataFrame:
     """Search the enriched catalogue by title pattern, author pattern and
     category."""
-    return reports.catalog_search(enriched_catalog(spark, tables_dir), title_q, author_q, category)
+    return reports.catalog_search(enriched_catalog(spark, tables_dir, store), title_q, author_q, category)
 
 
-def feed_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
+def feed_overlap(
+    spark: SparkSession, tables_dir: str, store: TableStore | None = None
+) -> DataFrame:
     """Coverage of the shop catalogue by API records with the same title."""
-    return reports.feed_overlap(_shop(spark, tables_dir), _api(spark, tables_dir))
+    return reports.feed_overlap(_shop(spark, tables_dir, store), _api(spark, tables_dir, store))
 
 
-def snapshot_read(spark: SparkSession, tables_dir: str) -> DataFrame:
+def snapshot_read(
+    spark: SparkSession, tables_dir: str, store: TableStore | None = None
+) -> DataFrame:
     """The stored metrics document (no row when there is none)."""
-    return read_table(spark, tables_dir, "metric_snapshots").limit(1)
+    return stored_table(spark, tables_dir, "metric_snapshots", store).limit(1)
 
 
-def kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
+def kpis(
+    spark: SparkSession, tables_dir: str, store: TableStore | None = None
+) -> DataFrame:
     """Headline figures: current counts, snapshot prices and time."""
     return reports.kpis(
-        _api(spark, tables_dir),
-        _shop(spark, tables_dir),
-        read_table(spark, tables_dir, "metric_snapshots"),
+        _api(spark, tables_dir, store),
+        _shop(spark, tables_dir, store),
+        stored_table(spark, tables_dir, "metric_snapshots", store),
     )
 
 
@@ -140,8 +186,7 @@ def compute_metrics(
     ``tables_dir``)."""
     store = store or TableStore(spark, new_run_root(spark, "metrics"), tables_dir)
     doc = metrics.metrics_document(
-        spark, store.read("api_books", _api(spark, tables_dir).schema),
-        store.read("shop_books", _shop(spark, tables_dir).schema), run_time,
+        spark, _api(spark, tables_dir, store), _shop(spark, tables_dir, store), run_time
     )
     return store.write("metric_snapshots", doc)
 

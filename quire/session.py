@@ -60,9 +60,9 @@ def build_session(
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session, registering one if unset.
 
-    The cluster's ``spark.checkpoint.dir`` wins.  Without it, a new local
-    folder is created for this process; that is only suitable for a single
-    machine, so a warning is logged.
+    The cluster's ``spark.checkpoint.dir`` wins.  Without it, a session on a
+    single machine gets a new local folder, with a warning; on a cluster, whose
+    executors would each write to their own disk, that is an error.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -70,6 +70,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
         return str(current)
     configured = sc.getConf().get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         configured = tempfile.mkdtemp(prefix="quire-checkpoints-")
         log.warning(
             "spark.checkpoint.dir is not set; using local folder %s. "
@@ -80,14 +82,30 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return str(sc.getCheckpointDir() or configured)
 
 
-def cpu_partitions(spark: SparkSession) -> int:
-    """Partitions for CPU-bound stages (JSON decoding, HTML reading): at least
-    one per core and at least the configured shuffle partitions.  Used as an
-    explicit repartition count, which adaptive execution does not coalesce, so
-    inputs that are small on disk but costly to process never collapse into a
-    few tasks."""
-    shuffle = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    return max(spark.sparkContext.defaultParallelism, shuffle)
+PARTITION_BYTES = 256 << 20
+
+
+def sized_partitions(df: DataFrame, partition_bytes: int = PARTITION_BYTES) -> int:
+    """Partitions for an explicit shuffle of ``df``: one per ``partition_bytes`` of
+    the files it reads, at least as many as a checkpoint it reads has, and at
+    least the configured shuffle partitions."""
+    leaves = df._jdf.queryExecution().optimizedPlan().collectLeaves()
+    size, parts = 0, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    for i in range(leaves.size()):
+        leaf = leaves.apply(i)
+        if leaf.nodeName() == "LogicalRelation":
+            size += int(leaf.stats().sizeInBytes())
+        elif leaf.nodeName() == "LogicalRDD":
+            parts = max(parts, leaf.rdd().getNumPartitions())
+    return max(parts, -(-size // partition_bytes))
+
+
+def cpu_partitions(df: DataFrame) -> int:
+    """Partitions for CPU-bound stages over ``df`` (JSON decoding, HTML reading):
+    ``sized_partitions``, and at least one per core.  Used as an explicit
+    repartition count, which adaptive execution does not coalesce, so inputs that
+    are small on disk but costly to process never collapse into a few tasks."""
+    return max(df.sparkSession.sparkContext.defaultParallelism, sized_partitions(df))
 
 
 def new_run_root(spark: SparkSession, purpose: str = "run") -> str:

@@ -210,8 +210,10 @@ def stream_quarantine(
 
 def _upsert_batch(store: TableStore, table: load_jobs.BookTable, batch: DataFrame) -> DataFrame:
     messages = batch.filter(F.col("topic") == table.topic)
-    records = load_jobs.accepted_records(table, messages)
     stored = store.read(table.name, table.stored_schema)
+    if messages.isEmpty():
+        return stored
+    records = load_jobs.accepted_records(table, messages)
     return store.write(table.name, load_jobs.new_table(table, stored, records))
 
 
