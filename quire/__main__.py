@@ -34,6 +34,8 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--show", type=int, default=20, help="rows to print (default 20)")
     parser.add_argument("--output", help="write the result as Parquet here instead")
     parser.add_argument("--store", help="folder that keeps written tables between runs")
+    parser.add_argument("--empty", action="store_true",
+                        help="let the store begin empty, not with the tables of tables_dir")
     parser.add_argument("--master", help="Spark master, when not run by spark-submit")
     args = parser.parse_args(argv)
     job = resolve(args.job)
@@ -41,7 +43,7 @@ def main(argv: list[str] | None = None) -> None:
         parser.error(f"{args.job} takes no store")
 
     spark = build_session(master=args.master, app_name=f"quire {args.job}")
-    kept = {"store": TableStore(spark, args.store, args.tables_dir)} if args.store else {}
+    kept = {"store": TableStore(spark, args.store, None if args.empty else args.tables_dir)} if args.store else {}
     result = job(spark, args.tables_dir, **kept)
     if args.output:
         result.write.mode("errorifexists").parquet(args.output)

@@ -19,7 +19,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -329,3 +329,65 @@ def miss_reason() -> Column:
         .when(F.col("links") < 3, F.lit("short_breadcrumb"))
         .otherwise(F.lit("literal"))
     )
+
+
+# -- changes between crawls ------------------------------------------------------------
+
+
+def complete_crawls(index: DataFrame, frontier: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """Crawls that read their shop to its end (a 404 or a page without cards), each with
+    the ``previous_crawl_id`` and ``next_crawl_id`` of the same host."""
+    ends = frontier.filter(F.col("landed") & F.col("status").isNotNull()).select(
+        "crawl_id", F.col("page_num").alias("stop_page")
+    )
+    began = index.groupBy("crawl_id").agg(F.min("fetched_at").alias("_began"))
+    # one row per crawl, so the crawls of one host are few
+    by_host = Window.partitionBy("host").orderBy("_began", "crawl_id")
+    return (
+        outcomes.filter(~F.col("failed"))
+        .join(ends, ["crawl_id", "stop_page"], "left_semi")
+        .join(crawl_hosts(index), "crawl_id")
+        .join(began, "crawl_id")
+        .select(
+            "crawl_id",
+            F.lag("crawl_id").over(by_host).alias("previous_crawl_id"),
+            F.lead("crawl_id").over(by_host).alias("next_crawl_id"),
+        )
+    )
+
+
+def crawl_changes(cards: DataFrame, crawls: DataFrame) -> DataFrame:
+    """One row per book that differs between a crawl and the previous one.
+
+    A book is known by its exact ``detail_url``; its last card in a crawl counts.  Each
+    book is sent to the comparison of its own crawl and to that of the next."""
+    at = F.struct("page_num", "card_pos")
+    books = cards.filter(F.col("href") != "").groupBy("crawl_id", "detail_url").agg(
+        F.max_by(F.struct("title", "price"), at).alias("book")
+    )
+    comparisons = F.array(
+        F.struct(F.col("crawl_id").alias("at"), F.col("previous_crawl_id").alias("before"),
+                 F.col("book").alias("new"), F.lit(None).alias("old")),
+        F.struct(F.col("next_crawl_id").alias("at"), F.col("crawl_id").alias("before"),
+                 F.lit(None).alias("new"), F.col("book").alias("old")),
+    )
+    pairs = (
+        books.join(crawls, "crawl_id").select("detail_url", F.inline(comparisons))
+        .filter(F.col("at").isNotNull() & F.col("before").isNotNull())
+        .groupBy("at", "before", "detail_url")
+        .agg(F.max("new").alias("new"), F.max("old").alias("old"))
+    )
+    change = (
+        F.when(F.col("old").isNull(), "new")
+        .when(F.col("new").isNull(), "gone")
+        .when(F.col("old.price") != F.col("new.price"), "repriced")
+    )
+    return pairs.withColumn("change", change).filter(F.col("change").isNotNull()).select(
+        F.col("at").alias("crawl_id"),
+        F.col("before").alias("previous_crawl_id"),
+        "detail_url",
+        "change",
+        F.when(F.col("new").isNull(), F.col("old.title")).otherwise(F.col("new.title")).alias("title"),
+        F.col("old.price").alias("old_price"),
+        F.col("new.price").alias("new_price"),
+    )

@@ -7,14 +7,15 @@ import logging
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quire import schemas
 from quire.operators import decode, history, metrics, publish
 from quire.operators import search_feed as SF
+from quire.operators.ordering import with_position
 from quire.plans import load_jobs, shop_jobs
-from quire.session import new_run_root
+from quire.session import cut_lineage, new_run_root
 from quire.sources.store import TableStore
 from quire.sources.tables import read_table
 
@@ -29,10 +30,11 @@ def _store(spark: SparkSession, tables_dir: str, store: TableStore | None, purpo
 
 
 def _next_batch(store: TableStore) -> int:
-    """The batch id of the next append: one above the log's largest.  A single
-    number is brought to the driver; it names the batch's folder."""
+    """The batch id of the next append: one above the log's largest, also if that
+    batch had no messages.  A single number is brought to the driver; it names the
+    batch's folder."""
     largest = store.read_log().agg(F.max("batch_id")).first()[0]
-    return int(largest or 0) + 1
+    return max(int(largest or 0), store.last_appended_batch()) + 1
 
 
 def search_messages(
@@ -193,3 +195,82 @@ def _refresh_stage_counts(spark: SparkSession, store: TableStore, batch_id: int)
             "loaded": _count(store.read(table.name, table.schema)),
         })
     return spark.range(1).select(F.inline(F.array(*rows)))
+
+
+def _utc_date(at: Column) -> Column:
+    """The date of a time in UTC, whatever the session's time zone is."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(at) / 86_400).cast("int"))
+
+
+def rebuild_catalog(
+    spark: SparkSession,
+    tables_dir: str,
+    store: TableStore | None = None,
+    run_time: datetime | None = None,
+) -> DataFrame:
+    """Rebuild the log, both tables and the snapshot from landed data alone.  Returns one
+    row per run day with the messages sent and the tables' figures afterwards.
+
+    Run days are the UTC dates on which a response or a crawl's first page was fetched;
+    each is one batch of the log, numbered from 1.  An upsert depends only on the order
+    of arrival, so one load of all batches leaves the same tables as a load per day;
+    each day's figures come from the history of the tables' rows.
+
+    ``store`` must have neither log nor tables; later daily runs on it go on from there.
+    """
+    store = store or TableStore(spark, new_run_root(spark, "rebuild"))
+    if store.log_paths() or any(store.current_path(t.name) for t in (load_jobs.API, load_jobs.SHOP)):
+        raise ValueError("a rebuild needs a store without log and tables")
+    run_time = run_time or datetime.now(timezone.utc)
+    responses = read_table(spark, tables_dir, "search_responses")
+    crawl = shop_jobs.Crawl.of(read_table(spark, tables_dir, "shop_pages"))
+    store.write("search_quarantine", SF.search_quarantine(responses))
+    store.write("failed_crawls", crawl.outcomes.filter(F.col("failed")))
+
+    fetched = {
+        "request_id": responses.groupBy("request_id").agg(F.min("fetched_at").alias("at")),
+        "crawl_id": crawl.index.groupBy("crawl_id").agg(F.min("fetched_at").alias("at")),
+    }
+    dated = {key: rows.select(key, _utc_date(F.col("at")).alias("run_date"))
+             for key, rows in fetched.items()}
+    dates = dated["request_id"].select("run_date").union(dated["crawl_id"].select("run_date"))
+    days = cut_lineage(with_position(dates.distinct(), ["run_date"], "batch_id"))
+    feeds = (
+        (load_jobs.API, "request_id", SF.feed_messages(responses), ["run_id", *SEARCH_ORDER]),
+        (load_jobs.SHOP, "crawl_id", crawl.categorized().select(*shop_jobs.FEED_COLUMNS), SHOP_ORDER),
+    )
+    messages = [
+        publish.messages(
+            feed.join(dated[key].join(days, "run_date").drop("run_date"), key), store.read_log(),
+            table.topic, table.fields, ["batch_id", *order], F.col("batch_id"), run_time,
+        )
+        for table, key, feed, order in feeds
+    ]
+    batch_count = days.count()
+    appended = store.append_log(messages[0].unionByName(messages[1]), batch_count)
+
+    batches = days.select("batch_id", F.col("batch_id").alias("idx"))
+    before = [store.read(t.name, t.stored_schema) for t in (load_jobs.API, load_jobs.SHOP)]
+    api_records, shop_records = (
+        load_jobs.accepted_records(t, appended) for t in (load_jobs.API, load_jobs.SHOP)
+    )
+    api = history.table_growth(batches, before[0], api_records, load_jobs.API.merge_key, "api")
+    shop = history.metrics_history(
+        batches, batch_count, before[1], shop_records, load_jobs.SHOP.merge_key, ["price", "rating"]
+    )
+    loaded = [load_jobs.load(spark, t, store) for t in (load_jobs.API, load_jobs.SHOP)]
+    store.write("metric_snapshots", metrics.metrics_document(spark, *loaded, run_time))
+
+    sent = appended.groupBy("batch_id").agg(
+        F.count_if(F.col("topic") == load_jobs.API.topic).alias("api_sent"),
+        F.count_if(F.col("topic") == load_jobs.SHOP.topic).alias("shop_sent"),
+    )
+    return (
+        days.join(sent, "batch_id", "left").join(api, "batch_id").join(shop, "batch_id")
+        .select(
+            "run_date", "batch_id",
+            *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("api_sent", "shop_sent")],
+            F.col("api_rows").alias("books_api"), F.col("rows").alias("books_scraped"),
+            "avg_price", "max_price", "min_price",
+        )
+    )

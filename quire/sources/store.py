@@ -128,11 +128,18 @@ class TableStore:
                 return f"{folder}/{child}"
         return None
 
+    def last_appended_batch(self) -> int:
+        """The number of the last batch appended here; 0 if there is none."""
+        found = [int(m[1]) for c in self.children(f"{self.root}/message_log")
+                 if (m := BATCH_DIR.match(c)) and self._first_complete_attempt(f"{self.root}/message_log/{c}")]
+        return max(found, default=0)
+
     def read_log(self) -> DataFrame:
         return read_paths(self.spark, self.log_paths(), schemas.MESSAGE_LOG)
 
     def append_log(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """Append the rows of one new batch to the log; returns them as stored."""
+        """Append the rows of one new batch to the log; returns them as stored.  Several
+        new batches can go in at once: ``batch_id`` is then the last one's."""
         folder = f"{self.root}/message_log/batch-{batch_id:012d}"
         if self._first_complete_attempt(folder):
             raise ValueError(f"batch {batch_id} is already in the log")
