@@ -89,22 +89,24 @@ def text_slices(
 
 def with_text_results(
     rows: DataFrame,
-    prepare: Callable[[], Callable[[Texts], dict[str, object]]],
+    prepare: Callable[[], Callable[..., dict[str, object]]],
     results: StructType,
     text: str = "text",
     keep: list[str] | None = None,
+    earlier: list[str] | None = None,
 ) -> DataFrame:
     """``rows`` (or its columns ``keep``) with columns computed from the whole texts.
 
     ``prepare`` runs once per task and returns the function that maps a slice of
     texts to one value per row and result column.  A column of ``rows`` that has
-    the name of a result (in any case) gives way to the result.
+    the name of a result (in any case) gives way to the result.  With ``earlier``, the
+    function also gets these columns of ``rows``.
     """
     ship_package(rows.sparkSession)
     names = results.fieldNames()
     taken = {n.lower() for n in names}
     kept = [c for c in (rows.columns if keep is None else keep) if c.lower() not in taken]
-    source = rows.select(*dict.fromkeys([*kept, text]))
+    source = rows.select(*dict.fromkeys([*kept, text, *(earlier or [])]))
     schema = StructType([*source.select(*kept).schema.fields, *results.fields])
     kinds = {"bigint": pa.int64(), "int": pa.int32(), "double": pa.float64(),
              "string": pa.string(), "boolean": pa.bool_(), "binary": pa.binary(),
@@ -116,7 +118,7 @@ def with_text_results(
         measure = prepare()
         for batch in batches:
             for part, texts in text_slices(batch, text):
-                found = measure(texts)
+                found = measure(texts, part.select(earlier)) if earlier else measure(texts)
                 yield pa.RecordBatch.from_arrays(
                     [part.column(part.schema.get_field_index(c)) for c in kept]
                     + [pa.array(found[n], type=t) for n, t in zip(names, types)],

@@ -118,15 +118,18 @@ def test_quality_counts_equal_plain_ones(docs):
     assert all(r.base_failed and not r.kept for r in judged.collect() if r.n_words < 20)
 
 
-def test_benchmark_scan_equals_a_plain_one(spark, docs):
+@pytest.mark.parametrize("part_bytes", [1 << 20, 200])
+def test_benchmark_scan_equals_a_plain_one(spark, docs, part_bytes):
     rows = corpus.rows()
-    items = [(1, rows[7][1]), (2, "One!"), (3, "!!"), (4, rows[9][1][10:120]), (None, "the"), (5, None)]
+    items = [(1, rows[7][1]), (2, "One!"), (3, "!!"), (4, rows[9][1][10:120]), (None, "the"), (5, None),
+             (6, rows[7][1]), (7, "of the " * 20), (8, " ".join(rows[12][1].split()[3:16]))]
     windows: dict[tuple, set] = {}
     for i, t in items:
         words = corpus.lower_words(t)
         for k in range(max(1, len(words) - 12) if words and i else 0):
             windows.setdefault(tuple(words[k : k + 13]), set()).add(str(i))
-    found = decontaminate.find_contamination(docs, spark.createDataFrame(items, "item_id long, text string"))
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    found = decontaminate.find_contamination(docs, benchmark, part_bytes)
     for r in found.collect():
         words, hit, owners = corpus.lower_words(r.text), set(), set()
         for size in {len(w) for w in windows}:
@@ -140,6 +143,25 @@ def test_benchmark_scan_equals_a_plain_one(spark, docs):
         assert sum(len(corpus.lower_words(r.text[s:e])) for s, e in spans) == len(hit)
 
 
+def test_shared_stretches_of_repetitive_texts():
+    rng = random.Random(3)
+    few = lambda n: " ".join(rng.choice("ab") * rng.randint(1, 2) for _ in range(n))
+    items = [(str(i), few(rng.randint(1, 40))) for i in range(30)]
+    texts = [few(rng.randint(0, 60)) for _ in range(300)] + [few(5) + " " + items[3][1] + " c " + few(5)]
+    found = decontaminate.BenchmarkScanner(items).measure(Texts.of(texts))
+    for t, n_hit, names in zip(texts, found["n_hit"], found["items"]):
+        words, hit, owners = t.split(), set(), set()
+        for name, item in items:
+            own = item.split()
+            size = min(len(own), 13)
+            windows = {tuple(own[k : k + size]) for k in range(len(own) - size + 1)}
+            for k in range(len(words) - size + 1):
+                if tuple(words[k : k + size]) in windows:
+                    hit |= set(range(k, k + size))
+                    owners.add(name)
+        assert (n_hit, names) == (len(hit), sorted(owners))
+
+
 def test_runs_end_at_rows():
     wanted = np.array([1, 1, 1, 0, 1, 1, 1, 1], bool)
     starts, ends = runs_in_rows(wanted, np.array([0, 2, 2, 6, 8]))
