@@ -37,8 +37,8 @@ def bisect_exponent(totals: DataFrame, flat_enough: Callable[[dict[str, float]],
 
     ``totals`` has ``share`` per source.  The test gets, for an exponent a: ``z`` (sum
     of share**a), ``entropy`` (bits) of the weights share**a / z, and ``repeats``, how
-    often the smallest source is used while the largest is used once.  One pass computes these for all exponents that the next
-    ``STEPS`` halvings can ask for.
+    often the smallest source is used while the largest is used once.  One pass computes
+    these for all exponents that the next ``STEPS`` halvings can ask for.
     """
     low, high = 0.0, 1.0
     for _ in range(PASSES):
@@ -86,11 +86,13 @@ def mix_sources(
     The mix is as even as ``most_repeats`` allows: no source is used more often than
     that for one use of the largest (1 keeps the natural mix).  With
     ``least_entropy``, it is instead as close to the natural mix as that many bits
-    over the sources allow; beyond reach, all weights are equal.  ``budget`` is the number of tokens of the mix, to within a block per
-    source; by default it is the least that uses every document at least once.  A
-    source's last, partial epoch takes whole blocks (about a thousandth of its
-    documents each).  ``_place`` (0 to 1) is where in the mix a row stands: sorted by it, any
-    stretch has the target weights.
+    over the sources allow; beyond reach, all weights are equal.
+
+    ``budget`` is the number of tokens of the mix, to within a block per source; by
+    default it is the least that uses every document at least once.  A source's last,
+    partial epoch takes whole blocks (about a thousandth of its documents each).
+    ``_place`` (0 to 1) is where in the mix a row stands: sorted by it, any stretch has
+    the target weights.
 
     Rows without ``source`` are a source of their own.  Rows without words follow
     their block.  Repeated rows stay together.
@@ -117,7 +119,9 @@ def mix_sources(
     scale = totals.agg(F.sum(weight).alias("z"), F.max(F.col("size") / weight).alias("need")).first()
     per_weight = scale["need"] if budget is None else budget / (scale["z"] or 1)
     epochs = totals.select(
-        F.col("source").alias("_source"), (weight * (per_weight or 0) / F.col("size")).alias("epochs"), "size"
+        F.col("source").alias("_source"),
+        (weight * (per_weight or 0) / F.col("size")).alias("epochs"),
+        "size",
     ).withColumn(
         # a rounding error must not start another epoch
         "_epoch", F.explode(F.sequence(F.lit(0), F.ceil(F.col("epochs") - 1e-6).cast("int") - 1))
@@ -125,30 +129,27 @@ def mix_sources(
     order = Window.partitionBy("source", "_epoch").orderBy(
         F.xxhash64("_block", "_epoch", F.lit(seed)), "_block"
     )
+    width = F.col("tokens") / F.col("size") / F.col("epochs")
+    earlier = F.sum("tokens").over(order.rowsBetween(Window.unboundedPreceding, -1))
     dealt = (
         blocks.join(epochs, F.col("source").eqNullSafe(F.col("_source")))
-        .withColumn(
-            "before",
-            F.coalesce(F.sum("tokens").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
-        )
+        .withColumn("before", F.coalesce(earlier, F.lit(0)))
         .withColumn("_start", (F.col("_epoch") + F.col("before") / F.col("size")) / F.col("epochs"))
         .where("_start < 1 - 1e-6 or epochs >= _epoch + 1 - 1e-6")
         .groupBy("_source", F.col("_block").alias("_of"))
-        .agg(
-            F.collect_list(
-                F.struct("_epoch", "_start", (F.col("tokens") / F.col("size") / F.col("epochs")).alias("_width"))
-            ).alias("_uses")
-        )
+        .agg(F.collect_list(F.struct("_epoch", "_start", width.alias("_width"))).alias("_uses"))
     )
     within = F.pmod(F.xxhash64("doc_id", F.lit(seed), F.lit(1)), F.lit(1 << 20)) / (1 << 20)
+    place = F.col("_use._start") + F.col("_use._width") * within
+    own = F.col("source").eqNullSafe(F.col("_source")) & (F.col("_block") == F.col("_of"))
     return (
-        ready.join(dealt, F.col("source").eqNullSafe(F.col("_source")) & (F.col("_block") == F.col("_of")))
+        ready.join(dealt, own)
         .withColumn("_use", F.explode("_uses"))
         .select(
             *docs.columns,
             F.col("_tokens"),
             F.col("_use._epoch").alias("_epoch"),
-            F.least(F.col("_use._start") + F.col("_use._width") * within, F.lit(1.0)).alias("_place"),
+            F.least(place, F.lit(1.0)).alias("_place"),
         )
     )
 

@@ -19,6 +19,7 @@ from quire.session import cut_lineage
 from quire.sources.tables import table_path
 
 CELLS = 1 << 10
+PARTS = "array<struct<shard: int, first: bigint, last: bigint, slot: bigint>>"
 NODES = 64
 
 
@@ -49,8 +50,8 @@ def fill_shards(cells: DataFrame, shards: int) -> DataFrame:
     number of rows, or one more for the first ones if it does not come out even.
     """
     # One fold over the cells, with the free places of each shard as its state.
-    step = """
-      aggregate(c.ahead, named_struct('free', s.free, 'done', 0L, 'parts', cast(array() as array<struct<shard: int, first: bigint, last: bigint, slot: bigint>>)),
+    step = f"""
+      aggregate(c.ahead, named_struct('free', s.free, 'done', 0L, 'parts', cast(array() as {PARTS})),
         (t, k) -> if(t.done = c.n or t.free[k] = 0, t, named_struct(
           'free', transform(t.free, (f, i) -> if(i = k, f - least(f, c.n - t.done), f)),
           'done', t.done + least(t.free[k], c.n - t.done),
@@ -69,7 +70,7 @@ def fill_shards(cells: DataFrame, shards: int) -> DataFrame:
             F.expr(
                 f"""
                 aggregate(cells, named_struct('room', room, 'free', room, 'plan',
-                  cast(array() as array<struct<cell: bigint, parts: array<struct<shard: int, first: bigint, last: bigint, slot: bigint>>>>)),
+                  cast(array() as array<struct<cell: bigint, parts: {PARTS}>>)),
                   (s, c) -> transform(array({step}), t -> named_struct('room', s.room, 'free', t.free,
                     'plan', concat(s.plan, array(named_struct('cell', c.cell, 'parts', t.parts)))))[0])
                 """

@@ -133,8 +133,10 @@ def toxic_words(features: np.ndarray, rows: np.ndarray, toxic: np.ndarray) -> np
 
 def train_tagger(values: list[str], labels: list[int], passes: int = 30) -> ToxicTagger:
     """Fit the random field to words labelled by ``toxic_words``, then, on every third
-    text, which it has not seen, the curve from its tags to the labels of whole texts.  Needs texts of either label; with one
-    kind only, every score is that label's."""
+    text, which it has not seen, the curve from its tags to the labels of whole texts.
+
+    Needs texts of either label; with one kind only, every score is that label's.
+    """
     tagger, toxic = ToxicTagger(), np.array(labels, float)
     if len(set(labels)) < 2:
         tagger.curve = np.array([30.0 if sum(labels) else -30.0, 0, 0])
