@@ -43,7 +43,8 @@ def main(argv: list[str] | None = None) -> None:
         parser.error(f"{args.job} takes no store")
 
     spark = build_session(master=args.master, app_name=f"quire {args.job}")
-    kept = {"store": TableStore(spark, args.store, None if args.empty else args.tables_dir)} if args.store else {}
+    seed = None if args.empty else args.tables_dir
+    kept = {"store": TableStore(spark, args.store, seed)} if args.store else {}
     result = job(spark, args.tables_dir, **kept)
     if args.output:
         result.write.mode("errorifexists").parquet(args.output)

@@ -387,7 +387,8 @@ def crawl_changes(cards: DataFrame, crawls: DataFrame) -> DataFrame:
         F.col("before").alias("previous_crawl_id"),
         "detail_url",
         "change",
-        F.when(F.col("new").isNull(), F.col("old.title")).otherwise(F.col("new.title")).alias("title"),
+        F.when(F.col("new").isNull(), F.col("old.title"))
+        .otherwise(F.col("new.title")).alias("title"),
         F.col("old.price").alias("old_price"),
         F.col("new.price").alias("new_price"),
     )

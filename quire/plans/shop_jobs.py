@@ -162,4 +162,5 @@ def crawl_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Books that are new, gone or repriced in a complete crawl, against the previous
     complete crawl of the same shop: loads never delete, so the tables cannot show it."""
     crawl = Crawl.of(_pages(spark, tables_dir))
-    return S.crawl_changes(crawl.kept_cards(), S.complete_crawls(crawl.index, crawl.frontier, crawl.outcomes))
+    complete = S.complete_crawls(crawl.index, crawl.frontier, crawl.outcomes)
+    return S.crawl_changes(crawl.kept_cards(), complete)

@@ -130,9 +130,12 @@ class TableStore:
 
     def last_appended_batch(self) -> int:
         """The number of the last batch appended here; 0 if there is none."""
-        found = [int(m[1]) for c in self.children(f"{self.root}/message_log")
-                 if (m := BATCH_DIR.match(c)) and self._first_complete_attempt(f"{self.root}/message_log/{c}")]
-        return max(found, default=0)
+        base = f"{self.root}/message_log"
+        return max(
+            (int(m[1]) for child in self.children(base)
+             if (m := BATCH_DIR.match(child)) and self._first_complete_attempt(f"{base}/{child}")),
+            default=0,
+        )
 
     def read_log(self) -> DataFrame:
         return read_paths(self.spark, self.log_paths(), schemas.MESSAGE_LOG)
