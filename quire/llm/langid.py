@@ -9,10 +9,12 @@ more than the language's own documents do is marked as rejected.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass, field
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -130,14 +132,17 @@ class LetterModel:
     """Interpolated Kneser-Ney probabilities in sorted arrays of packed letters.
 
     The highest order uses counts; each lower one counts in how many different
-    contexts its letters occur.
+    contexts its letters occur.  With ``whole``, ``grams`` are only those of some last
+    letters but one; for these the chances are the same as with all grams.
     """
 
-    def __init__(self, grams: np.ndarray, counts: np.ndarray):
+    def __init__(self, grams: np.ndarray, counts: np.ndarray, whole: Language | None = None):
         self.levels = []
         for order in range(ORDER, 0, -1):
-            once, twice = (int((counts == k).sum()) for k in (1, 2))
-            discount = once / (once + 2 * twice) if once and twice else 0.5
+            if whole and order == 1:
+                grams, counts = whole.letters
+            once, twice = whole.rare[order] if whole else ((counts == k).sum() for k in (1, 2))
+            discount = int(once) / int(once + 2 * twice) if once and twice else 0.5
             self.levels.append((grams, counts, grouped(grams >> np.uint64(16), counts), discount))
             shorter = grams & np.uint64((1 << 16 * (order - 1)) - 1)
             grams, _, counts = grouped(shorter, counts)
@@ -162,40 +167,93 @@ class LetterModel:
         return -np.log2(chance)
 
 
-def learn_languages(docs: DataFrame, most_entries: int = MOST_ENTRIES) -> dict[str, LetterModel]:
-    """A model per language of ``docs`` (``text``, ``lang``; rows without either are left out).
+@dataclass
+class Language:
+    """All letter runs of a language, to be fetched in parts, and what every part needs.
 
-    Every text is counted.  The models go to every executor, so they hold at most
-    ``most_entries`` letter runs in all: if there are more, those seen less often
-    than a power of two are left to the shorter runs, as is usual for such models.
+    ``rare`` has for each order how many runs occur once and twice, ``letters`` the
+    single letters and in how many contexts they occur.  ``parts`` maps the number
+    of a part to its range of last letters but one.
     """
-    counts = cut_lineage(count_grams(docs.where("text is not null and lang is not null")))
-    sizes = {
-        r["power"]: r["entries"]
-        for r in counts.groupBy(F.length(F.bin("n")).alias("power"))
-        .agg(F.count("*").alias("entries"))
-        .collect()
-    }
-    power, held = 1 + max(sizes, default=0), 0
-    while power > 1 and held + sizes.get(power - 1, 0) <= most_entries:
-        power -= 1
-        held += sizes.get(power, 0)
-    table = counts.where(F.col("n") >= 1 << (power - 1)).toArrow()
+
+    counts: DataFrame
+    letters: tuple[np.ndarray, np.ndarray]
+    rare: dict[int, tuple[int, int]] = field(default_factory=dict)
+    parts: dict[int, tuple[int, int]] = field(default_factory=dict)
+
+
+def by_language(table: pa.Table) -> Iterator[tuple[str, np.ndarray, np.ndarray]]:
+    """Each language of ``lang``, ``gram``, ``n`` with its sorted grams and their counts."""
     langs = np.array(table["lang"].to_pylist(), object)
     grams, n = table["gram"].to_numpy().view(np.uint64), table["n"].to_numpy()
-    models = {}
     for lang in sorted(set(langs.tolist())):
         own = np.flatnonzero(langs == lang)
         own = own[np.argsort(grams[own])]
-        models[lang] = LetterModel(grams[own], n[own])
-    return models
+        yield lang, grams[own], n[own]
+
+
+def learn_languages(docs: DataFrame, most_entries: int = MOST_ENTRIES) -> dict[str, Language]:
+    """The languages of ``docs`` (``text``, ``lang``; rows without either are left out).
+
+    Every text and every letter run counts.  The runs go to every executor, so they are
+    dealt to parts of at most ``most_entries``, each for a pass of its own.  All that the
+    chance of a letter depends on, but for single letters, shares the letter before it:
+    a part has all runs of a language with certain last letters but one.
+    """
+    counts = cut_lineage(
+        count_grams(docs.where("text is not null and lang is not null"))
+        .withColumn("before_last", F.shiftrightunsigned("gram", 16).bitwiseAND(0xFFFF))
+    )
+    runs, rare = counts.drop("before_last"), []
+    for order in range(ORDER, 0, -1):
+        if order < ORDER:
+            shorter = F.col("gram").bitwiseAND((1 << 16 * order) - 1)
+            runs = runs.groupBy("lang", shorter.alias("gram")).agg(F.count("*").alias("n"))
+        rare.append(
+            runs.groupBy("lang", F.lit(order).alias("order"))
+            .agg(F.count_if(F.col("n") == 1).alias("once"), F.count_if(F.col("n") == 2).alias("twice"))
+        )
+    found = {lang: Language(counts, (grams, n)) for lang, grams, n in by_language(runs.toArrow())}
+    for r in reduce(DataFrame.union, rare).collect():
+        found[r.lang].rare[r.order] = (r.once, r.twice)
+    sizes = counts.groupBy("lang", "before_last").agg(F.count("*").alias("entries"))
+    part, held = 0, 0
+    for r in sorted(sizes.collect()):
+        parts = found[r.lang].parts
+        if held and held + r.entries > most_entries:
+            if part in parts:
+                parts[part] = (parts[part][0], r.before_last)
+            part, held = part + 1, 0
+        if part not in parts:
+            parts[part] = (r.before_last if parts else 0, 1 << 16)
+        held += r.entries
+    return found
+
+
+def fetch_part(languages: dict[str, Language], part: int) -> dict[str, tuple[int, int, LetterModel]]:
+    """The models of one part, each with its range of last letters but one."""
+    ranges = {lang: known.parts[part] for lang, known in languages.items() if part in known.parts}
+    if not ranges:
+        return {}
+    wanted = reduce(
+        Column.__or__,
+        (
+            (F.col("lang") == lang) & F.col("before_last").between(low, high - 1)
+            for lang, (low, high) in ranges.items()
+        ),
+    )
+    table = next(iter(languages.values())).counts.where(wanted).toArrow()
+    return {
+        lang: (*ranges[lang], LetterModel(grams, n, languages[lang]))
+        for lang, grams, n in by_language(table)
+    }
 
 
 RESULT_SCHEMA = "lang_pred string, score double, letter_bits double"
 
 
 def identify_languages(
-    docs: DataFrame, models: dict[str, LetterModel], keep: list[str] | None = None
+    docs: DataFrame, languages: dict[str, Language], keep: list[str] | None = None
 ) -> DataFrame:
     """``docs`` with ``lang_pred``, the language that needs the fewest bits per letter.
 
@@ -204,35 +262,60 @@ def identify_languages(
     0; so is every text if no language was learned.  Equal languages: the first by
     name.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(models)
-
-    def prepare() -> Callable[[Texts], dict[str, object]]:
-        reader, names, known = LetterReader(), list(shared.value), list(shared.value.values())
-
-        def measure(texts: Texts) -> dict[str, object]:
-            grams, bounds = reader.grams(texts)
-            sizes = np.diff(bounds)
-            if not names or not len(grams):
-                n = len(texts)
-                return {"lang_pred": ["und"] * n, "score": [0.0] * n, "letter_bits": [None] * n}
-            first, classes = distinct(grams)
-            rates = np.empty((len(names), len(texts)))
-            for k, model in enumerate(known):
-                total = np.concatenate([[0], np.cumsum(model.bits(grams[first])[classes])])
-                rates[k] = (total[bounds[1:]] - total[bounds[:-1]]) / np.maximum(sizes, 1)
-            best = rates.argmin(axis=0)
-            least = rates.min(axis=0)
-            score = 1 / np.exp2(-SHARPNESS * (rates - least)).sum(axis=0)
-            full = sizes > 0
-            return {
-                "lang_pred": [names[b] if f else "und" for b, f in zip(best, full)],
-                "score": np.where(full, score, 0.0),
-                "letter_bits": pa.array(least, mask=~full),
-            }
-
-        return measure
-
-    return with_text_results(docs, prepare, StructType.fromDDL(RESULT_SCHEMA), keep=keep)
+    names, keep = list(languages), docs.columns if keep is None else keep
+    last = max((part for known in languages.values() for part in known.parts), default=0)
+    found = docs
+    for part in range(last + 1):
+        shared = docs.sparkSession.sparkContext.broadcast(fetch_part(languages, part))
+        found = with_text_results(
+            found if part == 0 else cut_lineage(found),
+            lambda shared=shared, ends=part == last: letter_scorer(names, shared.value, ends),
+            StructType.fromDDL(RESULT_SCHEMA if part == last else "_total_bits array<double>"),
+            keep=keep if part == last else [*dict.fromkeys([*keep, "text"])],
+            earlier=["_total_bits"] if part else None,
+        )
+    return found
+
+
+def letter_scorer(
+    names: list[str], models: dict[str, tuple[int, int, LetterModel]], ends: bool
+) -> Callable[..., dict[str, object]]:
+    """Adds up the bits that texts need in each language, and with ``ends`` compares them."""
+    reader = LetterReader()
+
+    def measure(texts: Texts, earlier: pa.RecordBatch | None = None) -> dict[str, object]:
+        grams, bounds = reader.grams(texts)
+        sizes = np.diff(bounds)
+        bits = np.zeros((len(texts), len(names)))
+        if earlier is not None:
+            bits += np.array(earlier["_total_bits"].to_pylist())
+        first, classes = distinct(grams)
+        letters = (grams[first] >> np.uint64(16)) & np.uint64(0xFFFF)
+        for k, name in enumerate(names):
+            if name in models and len(grams):
+                low, high, model = models[name]
+                own = (letters >= low) & (letters < high)
+                each = np.zeros(len(first))
+                each[own] = model.bits(grams[first[own]])
+                total = np.concatenate([[0], np.cumsum(each[classes])])
+                bits[:, k] += total[bounds[1:]] - total[bounds[:-1]]
+        if not ends:
+            return {"_total_bits": list(bits)}
+        if not names:
+            n = len(texts)
+            return {"lang_pred": ["und"] * n, "score": [0.0] * n, "letter_bits": [None] * n}
+        rates = bits.T / np.maximum(sizes, 1)
+        best = rates.argmin(axis=0)
+        least = rates.min(axis=0)
+        score = 1 / np.exp2(-SHARPNESS * (rates - least)).sum(axis=0)
+        full = sizes > 0
+        return {
+            "lang_pred": [names[b] if f else "und" for b, f in zip(best, full)],
+            "score": np.where(full, score, 0.0),
+            "letter_bits": pa.array(least, mask=~full),
+        }
+
+    return measure
 
 
 def document_languages(spark: SparkSession, tables: str) -> DataFrame:
@@ -243,16 +326,16 @@ def document_languages(spark: SparkSession, tables: str) -> DataFrame:
     """
     docs = spark.read.parquet(table_path(tables, "documents")).select("doc_id", "text", "lang")
     held_out = F.coalesce(F.expr(HELD_OUT), F.lit(False))
-    models = learn_languages(docs.where(~held_out))
+    languages = learn_languages(docs.where(~held_out))
     found = cut_lineage(
-        identify_languages(docs.withColumn("held_out", held_out), models, ["doc_id", "held_out"])
+        identify_languages(docs.withColumn("held_out", held_out), languages, ["doc_id", "held_out"])
     )
     usual = (
         found.where("not held_out")
         .groupBy("lang_pred")
         .agg(F.expr("percentile_approx(letter_bits, 0.999, 10000)").alias("most_bits"))
     )
-    # one row per model, and all models fit in memory
+    # one row per language
     return found.join(F.broadcast(usual), "lang_pred", "left").select(
         "doc_id",
         "held_out",

@@ -179,6 +179,22 @@ def test_languages_of_unseen_texts(spark, docs, no_docs):
     assert {r.lang_pred for r in langid.identify_languages(docs, {}).collect()} == {"und"}
 
 
+def test_rare_languages_and_runs_count_in_parts(spark, docs):
+    rare = spark.createDataFrame([("kwaxu zyqo vebbi jomu",)], "text string").selectExpr("text", "'xx' lang")  # made up
+    known = docs.select("text", "lang").union(rare)
+    new = docs.select("doc_id", "text").union(spark.createDataFrame([(500, "zyqo jomu kwaxu")], "doc_id long, text string"))
+    whole, parts = (
+        sorted(
+            ((r.doc_id or 0, r.lang_pred, r.letter_bits or 0) for r in
+             langid.identify_languages(new, langid.learn_languages(known, most), ["doc_id"]).collect())
+        )
+        for most in (1_000_000, 700)
+    )
+    assert whole[-1][:2] == (500, "xx")
+    assert [r[:2] for r in parts] == [r[:2] for r in whole]
+    assert [r[2] for r in parts] == pytest.approx([r[2] for r in whole])
+
+
 def test_letter_model_chances_add_up():
     reader = langid.LetterReader()
     grams = np.unique(reader.grams(Texts.of([corpus.text(random.Random(3), "en", 500)]))[0], return_counts=True)
