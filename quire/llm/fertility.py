@@ -38,6 +38,7 @@ WINDOW = 8
 MOST_BANDS = 100_000  # rows of seven numbers that every executor may hold
 SYMBOL = np.zeros(256, bool)
 SYMBOL[list(b"#*$%&|<>")] = True
+FEW_TEXTS = 20  # different texts that a band needs for quartiles of its own
 MEASURES = ("chars_per_token", "byte_share", "token_entropy")
 MEASURE_SCHEMA = (
     "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
@@ -154,7 +155,9 @@ def judge_fertility(
     words in repeated windows of 8.  Of the others, ``kept`` are those whose three
     token measures all lie in the band of their language and size (texts within a
     factor of two in words share a band, as do rows without ``lang``).  The bands
-    come from all rows that did not fail: see ``band``.
+    come from all different texts that did not fail, each counted once, so that copies
+    of a text do not make it usual: see ``band``.  Where a band has fewer than
+    ``FEW_TEXTS`` of them, the limits of the language as a whole hold.
     Null and empty texts have no words and fail.  ``keep`` names the columns of
     ``docs`` to return; all but ``text`` by default.
     """
@@ -168,10 +171,10 @@ def judge_fertility(
 
     measured = cut_lineage(
         with_text_results(
-            docs.withColumn("_lang", F.col("lang")),
+            docs.withColumn("_lang", F.col("lang")).withColumn("_key", F.md5("text")),
             prepare,
             StructType.fromDDL(MEASURE_SCHEMA),
-            keep=[*keep, "_lang"],
+            keep=[*keep, "_lang", "_key"],
         ).withColumn(
             "base_failed",
             (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words")),
@@ -180,11 +183,20 @@ def judge_fertility(
             F.struct("_lang", F.length(F.bin("n_words")).alias("_size")),
         )
     )
+    texts = measured.where(~F.col("base_failed")).select("_band", "_key", *MEASURES).distinct()
+    limits = [limit for m in MEASURES for limit in band(m, width, least)]
+    names = [f"{m}_{end}" for m in MEASURES for end in ("low", "high")]
+    own = texts.groupBy("_band").agg(F.count("*").alias("_n"), *limits)
+    whole = (
+        texts.select(F.struct("_band._lang").alias("_whole"), "_key", *MEASURES)
+        .groupBy("_whole")
+        .agg(F.struct(*limits).alias("_limits"))
+    )
     bands = cut_lineage(
-        measured.where(~F.col("base_failed"))
-        .groupBy("_band")
-        .agg(*(limit for m in MEASURES for limit in band(m, width, least)))
-        .withColumnRenamed("_band", "_of")
+        own.join(whole, F.struct("_band._lang") == F.col("_whole")).select(
+            F.col("_band").alias("_of"),
+            *(F.when(F.col("_n") < FEW_TEXTS, F.col(f"_limits.{n}")).otherwise(F.col(n)).alias(n) for n in names),
+        )
     )
     if bands.count() <= MOST_BANDS:  # else a join that Spark can split
         bands = F.broadcast(bands)

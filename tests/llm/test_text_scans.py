@@ -118,6 +118,18 @@ def test_quality_counts_equal_plain_ones(docs):
     assert all(r.base_failed and not r.kept for r in judged.collect() if r.n_words < 20)
 
 
+def test_copies_and_lone_texts_do_not_make_noise_usual(spark):
+    rng = random.Random(4)
+    # made-up noise for this test
+    noise = lambda n: " ".join("".join(rng.choice("ǂʬ҂۞ߐ") for _ in range(5)) for _ in range(n))
+    rows = [(i, corpus.text(rng, "en", 100), "en") for i in range(40)]
+    rows += [(100 + i, text, "en") for text in [noise(100)] for i in range(30)] + [(200, noise(1000), "en")]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    judged = fertility.judge_fertility(frame, vocabulary("piece_bpe_32k.model")).collect()
+    assert not any(r.base_failed for r in judged)
+    assert {r.doc_id for r in judged if r.kept} == set(range(40))
+
+
 @pytest.mark.parametrize("part_bytes", [1 << 20, 200])
 def test_benchmark_scan_equals_a_plain_one(spark, docs, part_bytes):
     rows = corpus.rows()
