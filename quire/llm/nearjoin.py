@@ -131,11 +131,16 @@ def verify_block_pair(rows: pa.Table, similarity: Fraction) -> pa.Table:
     """Links between the classes of one pair of blocks of a bucket.
 
     A pair that agrees on several bands counts in the bucket of the first only.
+    Where one of two different blocks has no classes, there are no links.
     """
     block = np.array(rows["block"])
     order = np.argsort(block, kind="stable")
     rows, block = rows.take(pa.array(order)), block[order]
-    cut = int(np.searchsorted(block, block[-1]))  # 0: a block with itself
+    cut = int(np.searchsorted(block, block[-1]))  # 0: a single block
+    if not cut and rows["low"][0] != rows["high"][0]:
+        none = rows["set_key"].slice(0, 0)
+        zero = pa.array([], pa.int64())
+        return pa.table({"set_key": none, "first_key": none, "n_links": zero, "n_classes": zero})
     sets = [np.frombuffer(x, np.uint64) for x in rows["grams"].to_pylist()]
     bands = np.array(rows["bands"].to_pylist(), np.int64)
     copies = np.array(rows["copies"])

@@ -52,6 +52,14 @@ def test_blocks_of_a_large_bucket_lose_no_pair(spark, monkeypatch):
     assert all(r[2] == 29 for r in whole)
 
 
+def test_blocks_without_classes_add_no_links(spark, monkeypatch):
+    words = corpus.rows()[50][1].split()
+    rows = [(2 * k + i, " ".join([f"t{k}", *(f"{w}{k}" for w in words), f"end{i}"])) for k in range(8) for i in (0, 1)]
+    monkeypatch.setattr(nearjoin, "BLOCK_GRAMS", 100)  # two blocks for each pair of texts
+    found = nearjoin.similar_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.class_id, r.n_links, r.n_classes) for r in found} == {(i, i - i % 2, 1, 1) for i in range(16)}
+
+
 def test_bands_meet_the_recall():
     bands, rows = nearjoin.choose_bands(0.8, 0.9999)
     assert 1 - (1 - 0.8**rows) ** bands >= 0.9999
