@@ -75,6 +75,9 @@ def signatures(bands: int, rows: int) -> Callable[[Texts], dict[str, object]]:
         for i in full.tolist():
             own = np.unique(grams[bounds[i] : bounds[i + 1]])
             keys[i], sizes[i] = blake2b(own.tobytes(), digest_size=16).digest(), len(own)
+        for i in np.flatnonzero((np.diff(bounds) == 0) & (np.diff(texts.starts) > 1)).tolist():
+            # without words, only equal texts belong together
+            keys[i] = blake2b(texts.row(i), digest_size=16, person=b"no words").digest()
         found: list[np.ndarray | None] = [None] * len(texts)
         if len(full):
             joined = np.zeros((bands, len(full)), np.uint64)
@@ -182,9 +185,10 @@ def similar_documents(
     just so similar (a more similar one is likelier found).  ``n_links`` counts the
     other rows that a row is linked with, ``n_classes`` the different sets among
     them besides its own.  ``class_id`` is the least doc_id among all rows that hang
-    together by links.  A text without words (null, empty) has no links and its own
-    doc_id as class.  Repeated rows link with each other.  Where doc_ids repeat,
-    ``class_key`` still tells classes apart; it is null for texts without words.
+    together by links.  A text without words is linked with equal texts only; a null or
+    empty one has no links and its own doc_id as class.  Repeated rows link with each
+    other.  Where doc_ids repeat, ``class_key`` still tells classes apart; it is null for
+    null and empty texts.
     """
     spark = docs.sparkSession
     ship_package(spark)
@@ -285,7 +289,7 @@ def document_links(spark: SparkSession, tables: str) -> DataFrame:
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """The rows of ``docs`` without those that hang together with an earlier one.
 
-    Of each class the row with the least doc_id stays.  Texts without words all
+    Of each class the row with the least doc_id stays.  Null and empty texts all
     stay; rows with the same doc_id and text stay once.
     """
     found = similar_documents(docs)

@@ -60,6 +60,14 @@ def test_blocks_without_classes_add_no_links(spark, monkeypatch):
     assert {(r.doc_id, r.class_id, r.n_links, r.n_classes) for r in found} == {(i, i - i % 2, 1, 1) for i in range(16)}
 
 
+def test_equal_texts_without_words_are_one_class(spark):
+    texts = ["-----", "-----", "== ==", "-----", None, None, "", ""]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: (r.class_id, r.n_links, r.n_classes) for r in nearjoin.similar_documents(frame).collect()}
+    assert found == {i: (0, 2, 0) if t == "-----" else (i, 0, 0) for i, t in enumerate(texts)}
+    assert {r.doc_id for r in nearjoin.keep_one_of_each(spark, frame, "").collect()} == {0, 2, 4, 5, 6, 7}
+
+
 def test_bands_meet_the_recall():
     bands, rows = nearjoin.choose_bands(0.8, 0.9999)
     assert 1 - (1 - 0.8**rows) ** bands >= 0.9999
