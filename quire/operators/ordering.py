@@ -18,6 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -30,6 +31,31 @@ def _cols(cols: Sequence[str | Column]) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in cols]
 
 
+def range_slices(
+    df: DataFrame, order: Sequence[Column], name: str, value: Column, sort: bool = False
+) -> DataFrame:
+    """``df`` dealt into ranges of ``order`` and checkpointed, with ``name`` = ``value``
+    taken from each row's place among the ranges.
+
+    Dealing by range reads its input twice, once to find the borders.  The rows are
+    therefore kept on disk until the checkpoint is written, so that an expensive input
+    (decoded messages, parsed pages) is computed once.
+    """
+    partitions = sized_partitions(df)
+    level = df.storageLevel
+    own = not (level.useDisk or level.useMemory)
+    if own:
+        df.persist(StorageLevel.DISK_ONLY)
+    try:
+        ranged = df.repartitionByRange(partitions, *order)
+        if sort:
+            ranged = ranged.sortWithinPartitions(*order)
+        return cut_lineage(ranged.withColumn(name, value))
+    finally:
+        if own:
+            df.unpersist()
+
+
 def with_position(
     df: DataFrame,
     order: Sequence[str | Column],
@@ -41,35 +67,32 @@ def with_position(
 
     ``order`` must be unique per row (add a tie-breaker if it is not), so the
     result is deterministic.  With ``group``, positions restart at 1 inside
-    each group.  The ranged frame is checkpointed so that partition positions
-    cannot change between the counting and numbering passes.
+    each group, null being a group too.  The ranged frame is checkpointed so that
+    partition positions cannot change between the counting and numbering passes.
+    Rows meet their group's counts per partition, so a group of any size stays spread.
     """
     group = list(group or [])
     order_cols = _cols([*group, *order])
-    ranged = (
-        df.repartitionByRange(sized_partitions(df), *order_cols)
-        .sortWithinPartitions(*order_cols)
-        .withColumn("_mono", F.monotonically_increasing_id())
+    ranged = range_slices(df, order_cols, "_mono", F.monotonically_increasing_id(), sort=True)
+    ranged = ranged.withColumn("_pid", F.shiftright("_mono", _LOCAL_BITS))
+    own = [F.col(g).alias(f"_group{i}") for i, g in enumerate(group)]
+    counts = ranged.groupBy(F.col("_pid").alias("_part"), *own).agg(
+        F.count(F.lit(1)).alias("_n"), F.min("_mono").alias("_first")
     )
-    ranged = cut_lineage(ranged)
-    pid = F.shiftright(F.col("_mono"), _LOCAL_BITS)
-    counts = ranged.groupBy(pid.alias("_pid")).agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    starts = counts.select("_pid", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
-    local = F.col("_mono") - F.shiftleft(F.col("_pid"), _LOCAL_BITS)
-    numbered = (
-        ranged.withColumn("_pid", pid)
-        .join(F.broadcast(starts), "_pid")
-        .withColumn("_global", F.col("_before") + local + 1)
+    keys = [f"_group{i}" for i in range(len(group))]
+    before = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = counts.select(
+        "_part", *keys, "_first", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before")
     )
-    if group:
-        firsts = numbered.groupBy(*group).agg(F.min("_global").alias("_group_first"))
-        numbered = numbered.join(firsts, group).withColumn(
-            "_global", F.col("_global") - F.col("_group_first") + 1
-        ).drop("_group_first")
+    same = F.col("_pid") == F.col("_part")
+    for g, key in zip(group, keys):
+        same &= F.col(g).eqNullSafe(F.col(key))
+    if not group:
+        starts = F.broadcast(starts)  # one row per partition
+    position = F.col("_before") + F.col("_mono") - F.col("_first") + 1
     start_col = start if isinstance(start, Column) else F.lit(start)
-    return numbered.withColumn(name, (start_col + F.col("_global")).cast("long")).drop(
-        "_mono", "_pid", "_before", "_global"
+    return ranged.join(starts, same).withColumn(name, (start_col + position).cast("long")).drop(
+        "_mono", "_pid", "_part", "_before", "_first", *keys
     )
 
 
@@ -91,10 +114,7 @@ def with_previous(
     key = list(key)
     order = list(order)
     sort_cols = _cols([*key, *order])
-    ranged = df.repartitionByRange(sized_partitions(df), *sort_cols).withColumn(
-        "_slice", F.spark_partition_id()
-    )
-    ranged = cut_lineage(ranged)
+    ranged = range_slices(df, sort_cols, "_slice", F.spark_partition_id())
     vals = F.struct(*[F.col(v) for v in values])
     in_slice = Window.partitionBy(*key, "_slice").orderBy(*order)
     local = ranged.withColumn("_prev", F.lag(vals).over(in_slice)).withColumn(
@@ -130,10 +150,7 @@ def with_group_first(
     key = list(key)
     order = list(order)
     sort_cols = _cols([*key, *order])
-    ranged = df.repartitionByRange(sized_partitions(df), *sort_cols).withColumn(
-        "_slice", F.spark_partition_id()
-    )
-    ranged = cut_lineage(ranged)
+    ranged = range_slices(df, sort_cols, "_slice", F.spark_partition_id())
     position = F.struct(*[F.col(o) for o in order])
     per_slice = ranged.groupBy(*key, "_slice").agg(F.min(position).alias("_slice_first"))
     per_group = per_slice.groupBy(*key).agg(F.min("_slice_first").alias(name))
