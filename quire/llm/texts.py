@@ -70,6 +70,14 @@ class Texts:
         )
 
 
+def binary_array(data: np.ndarray, lengths: np.ndarray) -> pa.Array:
+    """Byte strings that stand one after another in ``data``."""
+    offsets = np.zeros(len(lengths) + 1, np.int64)
+    np.cumsum(lengths, out=offsets[1:])
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(data))]
+    return pa.Array.from_buffers(pa.large_binary(), len(lengths), buffers)
+
+
 def text_slices(
     batch: pa.RecordBatch, text: str, limit: int = SLICE_BYTES
 ) -> Iterator[tuple[pa.RecordBatch, Texts]]:
