@@ -54,10 +54,10 @@ def plain_removal(rows: list[tuple]) -> list[tuple]:
     return found
 
 
-@pytest.mark.parametrize("common", [3, 1000])
-def test_removal_equals_a_plain_search(spark, monkeypatch, common):
-    monkeypatch.setattr(passages, "COMMON", common)
-    rng = random.Random(common)
+@pytest.mark.parametrize("few", [3, 1000])
+def test_removal_equals_a_plain_search(spark, monkeypatch, few):
+    monkeypatch.setattr(passages, "FEW", few)
+    rng = random.Random(few)
     vocabulary = [f"w{i}" for i in range(300)] + ["é", "\x01", "漢字", "A", "a"]
     text = lambda n: "".join(rng.choice(vocabulary) + rng.choice([" ", " ", "\n", "\t \r", "\x0b"]) for _ in range(n))
     shared = [text(n) for n in (19, 20, 21, 50, 90)]
