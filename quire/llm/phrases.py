@@ -33,7 +33,7 @@ STREAM = "lang string, part int, phrases binary, counts binary"
 LOWER = bytes(range(256)).lower()  # A to Z only
 GAPS = np.zeros(256, bool)
 GAPS[[9, 32]] = True
-SPACE = pa.scalar(b" ", pa.large_binary())
+SPACE, LINE_FEED, NOTHING = (pa.scalar(x, pa.large_binary()) for x in (b" ", b"\n", b""))
 ENDS = np.zeros(256, bool)
 ENDS[[*b".,;:!?\n\x0b\x0c\r"]] = True
 
@@ -52,41 +52,44 @@ def sorted_words(texts: Texts) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     return words.dictionary.take(pa.array(order)), places[np.asarray(words.indices)], np.cumsum(ends)[starts]
 
 
+def contents(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all values, one after another, and where each begins (and the last ends)."""
+    offsets = np.frombuffer(values.buffers()[1], np.int64)[values.offset : values.offset + len(values) + 1]
+    return np.frombuffer(values.buffers()[2], np.uint8), offsets
+
+
 def counted_phrases(texts: Texts) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
-    """For one, two and three words: the different phrases in byte order of their words, a hash
-    of each, and their numbers of occurrences."""
+    """For one, two and three words: the different phrases in byte order of their words, each
+    with a line feed at its end, a hash of each, and their numbers of occurrences."""
     vocabulary, words, pieces = sorted_words(texts)
     if not len(words):
         return
-    lengths = np.diff(np.frombuffer(vocabulary.buffers()[1], np.int64)[: len(vocabulary) + 1])
-    ends = np.cumsum(lengths)
-    hashes = range_hashes(np.frombuffer(vocabulary.buffers()[2], np.uint8)[: ends[-1]], ends - lengths, ends)
-    parts = [np.arange(len(vocabulary))]  # words of the different phrases
-    yield vocabulary, hashes, np.bincount(words, minlength=len(vocabulary))
-    numbers = words  # for each place in the text the number of the phrase that starts there
-    together = np.ones(len(words), bool)
-    for size in (2, 3):
-        together = together[:-1] & (pieces[size - 1 :] == pieces[: 1 - size])
-        # (number of the phrase one word shorter, next word), both below 2**31
-        keys = numbers[: len(together)] * len(vocabulary) + words[size - 1 :]
-        found, first, counts = np.unique(keys[together], return_index=True, return_counts=True)
-        if not len(found):
-            return
-        before, last = np.divmod(found, len(vocabulary))
-        parts = [*(p[before] for p in parts), last]
-        key = hashes[parts[0]]
-        for part in parts[1:]:
-            key = mixed(key + hashes[part])
-        yield pc.binary_join_element_wise(*(vocabulary.take(pa.array(p)) for p in parts), SPACE), key, counts
-        numbers = np.searchsorted(found, keys)
-
-
-def as_block(phrases: pa.Array) -> bytes:
-    return zstandard.compress(b"\n".join(phrases.to_pylist()), 1)
+    data, offsets = contents(vocabulary)
+    hashes = range_hashes(data[: offsets[-1]], offsets[:-1], offsets[1:])
+    last_words = pc.binary_join_element_wise(vocabulary, NOTHING, LINE_FEED)
+    yield last_words, hashes, np.bincount(words, minlength=len(vocabulary))
+    together = pieces[1:] == pieces[:-1]
+    pairs, numbers, counts = np.unique(
+        (words[:-1] * len(vocabulary) + words[1:])[together], return_inverse=True, return_counts=True
+    )
+    first, last = np.divmod(pairs, len(vocabulary))
+    keys = mixed(hashes[first] + mixed(hashes[last]))
+    join = lambda *parts: pc.binary_join_element_wise(*parts, SPACE)
+    yield join(vocabulary.take(pa.array(first)), last_words.take(pa.array(last))), keys, counts
+    # the number of a pair and the word after it, both below 2**31
+    number = np.zeros(len(together), np.int64)
+    number[together] = numbers
+    threes, counts = np.unique(
+        (number[:-1] * len(vocabulary) + words[2:])[together[:-1] & together[1:]], return_counts=True
+    )
+    pair, third = np.divmod(threes, len(vocabulary))
+    keys = mixed(keys[pair] + hashes[third])
+    start = (vocabulary.take(pa.array(x[pair])) for x in (first, last))
+    yield join(*start, last_words.take(pa.array(third))), keys, counts
 
 
 def from_block(block: bytes) -> pa.Array:
-    data = np.frombuffer(zstandard.decompress(block) + b"\n", np.uint8)
+    data = np.frombuffer(zstandard.decompress(block), np.uint8)
     ends = np.flatnonzero(data == 10)
     return binary_array(data[data != 10], np.diff(ends, prepend=-1) - 1)
 
@@ -106,13 +109,16 @@ def count_streams(parts: int) -> object:
                         bounds = np.searchsorted(part[order], np.arange(parts + 1))
                         used = np.flatnonzero(np.diff(bounds))
                         phrases, counts = phrases.take(pa.array(order)), counts[order].astype("<i8")
-                        spans = [slice(bounds[k], bounds[k + 1]) for k in used]
+                        data, offsets = contents(phrases)
+                        pack = lambda values, at: pa.array(
+                            [zstandard.compress(values[at[bounds[k]] : at[bounds[k + 1]]], 1) for k in used], pa.binary()
+                        )
                         yield pa.RecordBatch.from_pydict(
                             {
                                 "lang": pa.array([lang] * len(used), pa.string()),
                                 "part": pa.array(used, pa.int32()),
-                                "phrases": pa.array([as_block(phrases[s]) for s in spans], pa.binary()),
-                                "counts": pa.array([zstandard.compress(counts[s], 1) for s in spans], pa.binary()),
+                                "phrases": pack(data, offsets),
+                                "counts": pack(counts, np.arange(len(counts) + 1)),
                             }
                         )
 
