@@ -24,9 +24,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quire.functions import html as H
-from quire.session import cpu_partitions, cut_lineage, ship_package
+from quire.session import cpu_partitions, cut_lineage, ship_package, sized_partitions
 
 UNKNOWN = "unknown"
+BLOCK = 1 << 16  # page numbers of a crawl that are listed together
 # Star-rating class words and the ratings they stand for.
 RATING_WORDS = {"One": 1, "Two": 2, "Three": 3, "Four": 4, "Five": 5}
 
@@ -105,28 +106,65 @@ def listing_number(url: Column, host: Column) -> Column:
     )
 
 
-def page_frontier(
-    pages: DataFrame, max_pages: int | None = None, index: DataFrame | None = None
-) -> DataFrame:
-    """Listing pages 1..N of each crawl, where N is its highest landed page
-    number (capped by ``max_pages``; None or 0 means no cap), with whether and
-    how each was landed.  ``index`` is ``page_index(pages)`` when the caller
-    already has it."""
+def landed_listings(pages: DataFrame, index: DataFrame | None = None) -> DataFrame:
+    """The landed listing pages of each crawl, with their numbers.  ``index`` is
+    ``page_index(pages)`` when the caller already has it."""
     index = page_index(pages) if index is None else index
-    hosts = crawl_hosts(index)
-    numbered = index.join(hosts, "crawl_id").withColumn(
+    return index.join(crawl_hosts(index), "crawl_id").withColumn(
         "page_num", listing_number(F.col("url"), F.col("host"))
+    ).filter(F.col("page_num").isNotNull()).select(
+        "crawl_id", "host", "page_num", "url", "status", "page_id"
+    )
+
+
+def first_gaps(listings: DataFrame) -> DataFrame:
+    """Per crawl ``gap``: the first page below its highest one that was not landed, or
+    null if there is none.
+
+    Pages 1 up to the first one without a successor are all there, if page 1 is.  So a
+    crawl's pages are only compared with their neighbours, and a stray page with a
+    huge number costs as much as any other."""
+    number = F.col("page_num").cast("long")
+    # each page tells the one before it that it has a successor
+    near = listings.select("crawl_id", number.alias("n"), F.lit(1).alias("own")).union(
+        listings.select("crawl_id", number - 1, F.lit(0))
+    )
+    last_of_run = near.groupBy("crawl_id", "n").agg(F.min("own").alias("last"), F.max("own").alias("own"))
+    return last_of_run.filter("own = 1").groupBy("crawl_id").agg(
+        F.min("n").alias("_first"), F.max("n").alias("_highest"),
+        F.min(F.when(F.col("last") == 1, F.col("n"))).alias("_run"),
+    ).select(
+        "crawl_id",
+        F.when(F.col("_first") > 1, F.lit(1))
+        .when(F.col("_run") < F.col("_highest"), F.col("_run") + 1)
+        .cast("int").alias("gap"),
     )
-    highest = numbered.groupBy("crawl_id", "host").agg(F.max("page_num").alias("_last"))
-    last = F.col("_last") if not max_pages else F.least(F.col("_last"), F.lit(max_pages))
-    frame = highest.filter(F.col("_last").isNotNull()).select(
-        "crawl_id", "host", F.explode(F.sequence(F.lit(1), last)).alias("page_num")
-    ).withColumn("url", listing_url(F.col("host"), F.col("page_num")))
-    landed = index.select("crawl_id", "url", "status", "page_id", F.lit(True).alias("landed"))
-    return frame.join(landed, ["crawl_id", "url"], "left").select(
+
+
+def page_frontier(pages: DataFrame, max_pages: int | None = None) -> DataFrame:
+    """Listing pages 1..N of each crawl, where N is its highest landed page
+    number (capped by ``max_pages``; None or 0 means no cap), with whether and
+    how each was landed.
+
+    Only this report lists pages that were never landed.  They are made in blocks
+    that are spread over the tasks, so no row or task grows with the page number."""
+    listings = landed_listings(pages)
+    highest = F.least(F.max("page_num"), F.lit(max_pages or None).cast("int"))  # null does not count
+    blocks = listings.groupBy("crawl_id", "host").agg(highest.alias("_last")).select(
+        "crawl_id", "host", "_last",
+        F.explode(F.expr(f"sequence(0, cast((_last - 1) div {BLOCK} as int))")).alias("_block"),
+    ).repartition(sized_partitions(pages), "crawl_id", "_block")
+    start = F.col("_block") * BLOCK
+    numbers = blocks.select(
+        "crawl_id", "host",
+        F.explode(F.sequence(start + 1, start + F.least(F.lit(BLOCK), F.col("_last") - start)))
+        .alias("page_num"),
+    )
+    landed = listings.select("crawl_id", "page_num", "status", "page_id", F.lit(True).alias("landed"))
+    return numbers.join(landed, ["crawl_id", "page_num"], "left").select(
         "crawl_id",
-        F.col("page_num").cast("int").alias("page_num"),
-        "url",
+        "page_num",
+        listing_url(F.col("host"), F.col("page_num")).alias("url"),
         F.coalesce(F.col("landed"), F.lit(False)).alias("landed"),
         "status",
         "page_id",
@@ -171,7 +209,7 @@ def parse_cards(listing_pages: DataFrame, pages: DataFrame) -> DataFrame:
     """Product cards of fetched listing pages (status below 400, html
     present), with price, availability and rating parsed.  ``pages`` supplies
     the page bodies."""
-    chosen = listing_pages.filter(F.col("landed") & (F.col("status") < 400)).select(
+    chosen = listing_pages.filter(F.col("status") < 400).select(
         "crawl_id", "url", "page_num"
     )
     fetched = page_bodies(pages, chosen)
@@ -193,43 +231,38 @@ def _bounded(page_num: Column, max_pages: int | None) -> Column:
 
 
 def crawl_outcomes(
-    frontier: DataFrame, card_counts: DataFrame, max_pages: int | None = None
+    listings: DataFrame, gaps: DataFrame, card_counts: DataFrame, max_pages: int | None = None
 ) -> DataFrame:
     """Per crawl: the stop page (first page not landed, failed to fetch,
     404, or fetched without a card), whether a server error came first (within
-    the cap), and the last kept page."""
-    pages = frontier.join(card_counts, ["crawl_id", "page_num"], "left")
+    the cap), and the number of landed pages."""
+    pages = listings.join(card_counts, ["crawl_id", "page_num"], "left")
     cards = F.coalesce(F.col("cards"), F.lit(0))
     stop = (
-        ~F.col("landed")
-        | F.col("status").isNull()
+        F.col("status").isNull()
         | (F.col("status") == 404)
         | ((F.col("status") < 400) & (cards == 0))
     )
-    error = F.col("status").isNotNull() & (F.col("status") >= 400) & (F.col("status") != 404)
+    # a server error is no stop, and a crawl fails if its first one comes before the stop
+    error = (F.col("status") >= 400) & (F.col("status") != 404) & _bounded(F.col("page_num"), max_pages)
     firsts = pages.groupBy("crawl_id").agg(
-        F.min(F.when(stop, F.col("page_num"))).alias("stop_page"),
-        F.count_if(F.col("landed")).cast("int").alias("pages_landed"),
+        F.min(F.when(stop, F.col("page_num"))).alias("_stop"),
+        F.min(F.when(error, F.col("page_num"))).alias("_error"),
+        F.count(F.lit(1)).cast("int").alias("pages_landed"),
     )
-    errors = (
-        pages.join(firsts.select("crawl_id", "stop_page"), "crawl_id")
-        .filter(error & (F.col("stop_page").isNull() | (F.col("page_num") < F.col("stop_page"))))
-        .filter(_bounded(F.col("page_num"), max_pages))
-        .groupBy("crawl_id")
-        .agg(F.min("page_num").alias("error_page"))
-    )
-    return firsts.join(errors, "crawl_id", "left").select(
-        "crawl_id", "stop_page", "pages_landed",
-        F.col("error_page").isNotNull().alias("failed"),
+    stop_page = F.least("_stop", "gap")  # null only if there is neither
+    return firsts.join(gaps, "crawl_id").select(
+        "crawl_id", stop_page.alias("stop_page"), "pages_landed",
+        (F.col("_error").isNotNull() & (stop_page.isNull() | (F.col("_error") < stop_page))).alias("failed"),
     )
 
 
 def kept_pages(
-    frontier: DataFrame, outcomes: DataFrame, max_pages: int | None = None
+    listings: DataFrame, outcomes: DataFrame, max_pages: int | None = None
 ) -> DataFrame:
     """Listing pages before their crawl's stop and within the cap, of crawls
     that did not fail."""
-    joined = frontier.join(outcomes, "crawl_id")
+    joined = listings.join(outcomes, "crawl_id")
     keep = (
         ~F.col("failed")
         & (F.col("stop_page").isNull() | (F.col("page_num") < F.col("stop_page")))
@@ -238,21 +271,16 @@ def kept_pages(
     return joined.filter(keep).select("crawl_id", "page_num", "url", "page_id")
 
 
-def fetch_stop(frontier: DataFrame) -> DataFrame:
-    """Per crawl, the first page that stops it without being read: not
-    landed, failed to fetch, or 404.  Pages from there on are never parsed."""
-    unread = ~F.col("landed") | F.col("status").isNull() | (F.col("status") == 404)
-    return frontier.groupBy("crawl_id").agg(
-        F.min(F.when(unread, F.col("page_num"))).alias("fetch_stop")
-    )
-
-
-def readable_cards(frontier: DataFrame, pages: DataFrame) -> DataFrame:
-    """Cards of the listing pages before each crawl's fetch stop, parsed once
-    and materialised (they feed both the cut-off and the output)."""
-    stops = fetch_stop(frontier)
-    readable = frontier.join(stops, "crawl_id").filter(
-        F.col("fetch_stop").isNull() | (F.col("page_num") < F.col("fetch_stop"))
+def readable_cards(listings: DataFrame, gaps: DataFrame, pages: DataFrame) -> DataFrame:
+    """Cards of the listing pages before each crawl's first page that was not landed,
+    failed to fetch or is a 404, parsed once and materialised (they feed both the cut-off
+    and the output)."""
+    unread = F.col("status").isNull() | (F.col("status") == 404)
+    stops = listings.groupBy("crawl_id").agg(
+        F.min(F.when(unread, F.col("page_num"))).alias("_unread")
+    ).join(gaps, "crawl_id").select("crawl_id", F.least("_unread", "gap").alias("_stop"))
+    readable = listings.join(stops, "crawl_id").filter(
+        F.col("_stop").isNull() | (F.col("page_num") < F.col("_stop"))
     )
     return cut_lineage(parse_cards(readable, pages))
 
@@ -334,10 +362,10 @@ def miss_reason() -> Column:
 # -- changes between crawls ------------------------------------------------------------
 
 
-def complete_crawls(index: DataFrame, frontier: DataFrame, outcomes: DataFrame) -> DataFrame:
+def complete_crawls(index: DataFrame, listings: DataFrame, outcomes: DataFrame) -> DataFrame:
     """Crawls that read their shop to its end (a 404 or a page without cards), each with
     the ``previous_crawl_id`` and ``next_crawl_id`` of the same host."""
-    ends = frontier.filter(F.col("landed") & F.col("status").isNotNull()).select(
+    ends = listings.filter(F.col("status").isNotNull()).select(
         "crawl_id", F.col("page_num").alias("stop_page")
     )
     began = index.groupBy("crawl_id").agg(F.min("fetched_at").alias("_began"))

@@ -29,14 +29,14 @@ def _pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 class Crawl:
     """The stages of reading a set of crawls, shared by the shop jobs.
 
-    The page index (one narrow row per landed page) and the listing frontier
+    The page index (one narrow row per landed page) and the listing pages in it
     are materialised once in the checkpoint folder: every later stage reads
     them, and they are small next to the page bodies, which are read only by
     the two HTML extractors."""
 
     pages: DataFrame
     index: DataFrame
-    frontier: DataFrame
+    listings: DataFrame
     cards: DataFrame
     outcomes: DataFrame
     kept: DataFrame
@@ -44,11 +44,12 @@ class Crawl:
     @classmethod
     def of(cls, pages: DataFrame, max_pages: int | None = None) -> Crawl:
         index = cut_lineage(S.page_index(pages))
-        frontier = cut_lineage(S.page_frontier(pages, index=index))
-        cards = S.readable_cards(frontier, pages)
-        outcomes = S.crawl_outcomes(frontier, S.card_counts(cards), max_pages)
-        kept = S.kept_pages(frontier, outcomes, max_pages)
-        return cls(pages, index, frontier, cards, outcomes, kept)
+        listings = cut_lineage(S.landed_listings(pages, index))
+        gaps = cut_lineage(S.first_gaps(listings))
+        cards = S.readable_cards(listings, gaps, pages)
+        outcomes = S.crawl_outcomes(listings, gaps, S.card_counts(cards), max_pages)
+        kept = S.kept_pages(listings, outcomes, max_pages)
+        return cls(pages, index, listings, cards, outcomes, kept)
 
     def kept_cards(self) -> DataFrame:
         return self.cards.join(self.kept.select("crawl_id", "page_num"), ["crawl_id", "page_num"],
@@ -60,14 +61,13 @@ class Crawl:
 
 def page_frontier(spark: SparkSession, tables_dir: str, max_pages: int | None = None) -> DataFrame:
     """Numbered listing pages of each crawl and whether each was landed."""
-    frontier = S.page_frontier(_pages(spark, tables_dir), max_pages)
-    return frontier.select("crawl_id", "page_num", "url", "landed", "status", "page_id")
+    return S.page_frontier(_pages(spark, tables_dir), max_pages)
 
 
 def listing_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw product cards of every fetched listing page, with no cut-off."""
     pages = _pages(spark, tables_dir)
-    return S.parse_cards(S.page_frontier(pages), pages).select(*CARD_COLUMNS)
+    return S.parse_cards(S.landed_listings(pages), pages).select(*CARD_COLUMNS)
 
 
 def detail_category(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -162,5 +162,5 @@ def crawl_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Books that are new, gone or repriced in a complete crawl, against the previous
     complete crawl of the same shop: loads never delete, so the tables cannot show it."""
     crawl = Crawl.of(_pages(spark, tables_dir))
-    complete = S.complete_crawls(crawl.index, crawl.frontier, crawl.outcomes)
+    complete = S.complete_crawls(crawl.index, crawl.listings, crawl.outcomes)
     return S.crawl_changes(crawl.kept_cards(), complete)

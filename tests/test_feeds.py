@@ -157,6 +157,10 @@ def _pages(spark, specs):
         ([(1, 200, 1), (2, 200, 0), (3, 500, 0)], [1], False),
         ([(1, 200, 1), (2, 500, 0)], [], True),
         ([(1, 200, 1), (3, 200, 1)], [1], False),
+        ([(1, 200, 1), (3, 500, 1)], [1], False),
+        ([(2, 200, 1), (3, 200, 1)], [], False),
+        ([(1, 200, 1), (2, 200, 1), (4, 200, 1), (5, 404, 0), (2147483647, 404, 0)], [1, 2], False),
+        ([(1, 200, 1), (2, 200, 1)], [1, 2], False),
     ],
 )
 def test_crawl_cutoff_rules(spark, specs, kept, failed):
@@ -165,6 +169,24 @@ def test_crawl_cutoff_rules(spark, specs, kept, failed):
     assert [r["failed"] for r in crawl.outcomes.collect()] == [failed]
 
 
+def test_a_stray_page_number_changes_no_other_crawl(spark, scratch, sf001):
+    """A made-up 404 for the highest possible page number, landed in one of the crawls."""
+    pages = spark.read.parquet(f"{sf001}/shop_pages.parquet")
+    hit = pages.where("url like 'https://%/'").orderBy("crawl_id").first()
+    stray = {"page_id": 10**9, "status": 404, "html": None, "url": hit.url + "catalogue/page-2147483647.html"}
+    row = spark.createDataFrame([{**hit.asDict(), **stray}], pages.schema)
+    pages.union(row).write.parquet(f"{scratch}/shop_pages.parquet")
+    for job in (shop_jobs.scrape_shop_feed, shop_jobs.crawl_report, shop_jobs.crawl_cutoff):
+        others = lambda tables: sorted(
+            tuple(r) for r in job(spark, tables).where(f"crawl_id != {hit.crawl_id}").collect()
+        )
+        assert others(scratch) == others(sf001) != []
+    capped = shop_jobs.page_frontier(spark, scratch, max_pages=150_000)
+    own = capped.where(f"crawl_id = {hit.crawl_id}")
+    assert own.count() == own.select("page_num").distinct().count() == 150_000
+    assert own.agg({"page_num": "max"}).first()[0] == 150_000
+
+
 def test_page_cap(spark):
     crawl = shop_jobs.Crawl.of(_pages(spark, [(1, 200, 1), (2, 200, 1), (3, 500, 1)]), max_pages=2)
     assert sorted(r["page_num"] for r in crawl.kept.collect()) == [1, 2]
