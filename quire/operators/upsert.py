@@ -74,9 +74,13 @@ def merge(
     fields: list[str],
     source: str,
     key_fn: KeyFn,
+    last_id: int | None = None,
 ) -> DataFrame:
     """The new table after applying ``latest`` (from ``latest_per_key``) to
-    ``stored``.  Output: ``doc_id``, ``fields``, ``source`` and bookkeeping."""
+    ``stored``.  Output: ``doc_id``, ``fields``, ``source`` and bookkeeping.
+
+    ``stored`` may be only the part of a table that can have the keys; ``last_id`` is
+    then the highest ``doc_id`` of the whole table."""
     stored = with_bookkeeping(stored)
     stored_key = key_fn(F.col("last_partition"), F.col("last_offset"))
     targets = (
@@ -104,7 +108,9 @@ def merge(
     )
 
     inserts = matched.filter(F.col("target_doc_id").isNull())
-    max_doc = stored.agg(F.coalesce(F.max("doc_id"), F.lit(0)).cast("long")).scalar()
+    max_doc = last_id
+    if max_doc is None:
+        max_doc = stored.agg(F.coalesce(F.max("doc_id"), F.lit(0)).cast("long")).scalar()
     inserted = with_position(
         inserts, ["first_batch_id", "first_partition", "first_offset"], "doc_id", start=max_doc
     ).select(

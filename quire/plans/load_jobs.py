@@ -21,10 +21,13 @@ from pyspark.sql import types as T
 
 from quire import schemas
 from quire.operators import decode, history, keys, upsert
-from quire.session import new_run_root
+from quire.session import cut_lineage, new_run_root, sized_partitions
 from quire.sources.store import TableStore
 
 
+PART_BYTES = 64 << 20  # of a split table's files, in one part
+
+
 @dataclass(frozen=True)
 class BookTable:
     """How one stored book table is fed from its topic."""
@@ -91,6 +94,30 @@ def new_table(table: BookTable, stored: DataFrame, records: DataFrame) -> DataFr
     return upsert.merge(stored, latest, table.fields, table.source, table.merge_key)
 
 
+def upsert_parts(table: BookTable, store: TableStore, messages: DataFrame) -> None:
+    """Upsert some messages into the stored table, writing only the parts that hold their keys.
+
+    The first call splits the table.  A row's key never changes, so it stays in its part."""
+    records = accepted_records(table, messages)
+    latest = cut_lineage(upsert.latest_per_key(
+        records, table.fields, table.merge_key(F.col("partition"), F.col("offset"))
+    ))
+    before = store.parts(table.name)
+    stored = store.read(table.name, table.stored_schema)
+    count = before.count if before else sized_partitions(stored, PART_BYTES)
+    part = lambda key: F.pmod(F.xxhash64(key), F.lit(count)).cast("int")
+    if before:
+        touched = [r[0] for r in latest.select(part(F.col("merge_key"))).distinct().collect()]
+        if not touched:
+            return
+        stored = store.read_parts(table.name, table.stored_schema, before, touched)
+    result = upsert.merge(
+        stored, latest, table.fields, table.source, table.merge_key, before.last_id if before else None
+    )
+    own = part(table.merge_key(F.col("last_partition"), F.col("last_offset")))
+    store.write_parts(table.name, result.withColumn("part", own), "part", count, before)
+
+
 def counts(table: BookTable, stored: DataFrame, records: DataFrame) -> DataFrame:
     """The loader's matched / modified / upserted counts for ``records``."""
     out = upsert.load_counts(stored, records, table.fields, table.merge_key)

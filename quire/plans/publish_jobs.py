@@ -175,7 +175,7 @@ def refresh_catalog(
     shop = load_jobs.load(spark, load_jobs.SHOP, store)
     store.write("stage_counts", _refresh_stage_counts(spark, store, batch_id))
     snapshot = metrics.metrics_document(spark, api, shop, run_time)
-    return store.write("metric_snapshots", snapshot)
+    return store.replace_document("metric_snapshots", snapshot)
 
 
 def _refresh_stage_counts(spark: SparkSession, store: TableStore, batch_id: int) -> DataFrame:
@@ -259,7 +259,7 @@ def rebuild_catalog(
         batches, batch_count, before[1], shop_records, load_jobs.SHOP.merge_key, ["price", "rating"]
     )
     loaded = [load_jobs.load(spark, t, store) for t in (load_jobs.API, load_jobs.SHOP)]
-    store.write("metric_snapshots", metrics.metrics_document(spark, *loaded, run_time))
+    store.replace_document("metric_snapshots", metrics.metrics_document(spark, *loaded, run_time))
 
     sent = appended.groupBy("batch_id").agg(
         F.count_if(F.col("topic") == load_jobs.API.topic).alias("api_sent"),

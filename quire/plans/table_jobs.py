@@ -24,6 +24,8 @@ def stored_table(
     """The current version of a table in ``store``, or the table of ``tables_dir``."""
     if store is None:
         return read_table(spark, tables_dir, name)
+    if name == "metric_snapshots":
+        return store.read_document(name, schemas.METRICS)
     return store.read(name, schemas.TABLES[name])
 
 
@@ -188,7 +190,7 @@ def compute_metrics(
     doc = metrics.metrics_document(
         spark, _api(spark, tables_dir, store), _shop(spark, tables_dir, store), run_time
     )
-    return store.write("metric_snapshots", doc)
+    return store.replace_document("metric_snapshots", doc)
 
 
 # -- the same results in SQL over the tables (DuckDB dialect) ------------------

@@ -13,9 +13,11 @@ length of the log:
   ``query=<id>/epoch=<number>/attempt-<uuid>`` folders; a retried micro-batch whose
   epoch already committed is skipped.  Each checkpoint has an id of its own, so
   a fresh one starts a new folder; what both have read counts once;
-* upsert sinks write a new version of the stored table after each
+* upsert sinks write the touched parts of the stored table after each
   micro-batch; the merge ignores records not newer than a row's last applied
   record, so a replayed micro-batch leaves the table unchanged;
+* batches appended to the store are streamed by their entries in the list of committed
+  ones, so what a failed append has left is never read;
 * progress lives in the query's checkpoint: restarting with the same
   checkpoint resumes after the last committed micro-batch, and a fresh
   checkpoint replays the log from the start.
@@ -40,7 +42,7 @@ from quire.operators import decode, metrics
 from quire.plans import load_jobs
 from quire.session import new_run_root
 from quire.sources.store import TableStore
-from quire.sources.tables import table_path
+from quire.sources.tables import read_paths, table_path
 
 LOG_FILE = "message_log.parquet"
 
@@ -128,18 +130,38 @@ class StreamRun:
         return json.loads(saved.first()[0])["id"]
 
 
+APPENDED = "_appended"  # folder of an appended batch, in place of its messages
+
+
 def _source(spark: SparkSession, run: StreamRun, log_dir: str | None,
             files_per_batch: int | None) -> DataFrame:
-    """The log of ``log_dir``, or the seed log and every batch appended to the store."""
+    """The log of ``log_dir``, or the seed log and every batch appended to the store.
+
+    An appended batch is one row with its folder; ``_messages`` reads it."""
+    none = F.lit(None).cast("string").alias(APPENDED)
     if log_dir:
-        return log_stream(spark, log_dir, None, files_per_batch)
+        return log_stream(spark, log_dir, None, files_per_batch).select("*", none)
     seed = table_path(run.tables_dir, "message_log")
     if run.store.is_folder(seed):
         first = log_stream(spark, seed, None, files_per_batch)
     else:
         first = log_stream(spark, run.tables_dir, LOG_FILE, files_per_batch)
-    appended = f"{run.store.root}/message_log/batch-*/attempt-*"
-    return first.union(log_stream(spark, appended, None, files_per_batch))
+    run.store.make_folder(run.store.committed_dir)
+    reader = spark.readStream.option("wholetext", True)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    fields = [F.lit(None).cast(f.dataType).alias(f.name) for f in schemas.MESSAGE_LOG.fields]
+    appended = reader.text(run.store.committed_dir).select(*fields, F.col("value").alias(APPENDED))
+    return first.select("*", none).union(appended)
+
+
+def _messages(batch: DataFrame) -> DataFrame:
+    """The messages of a micro-batch from ``_source``."""
+    folders = [r[0] for r in batch.where(F.col(APPENDED).isNotNull()).select(APPENDED).distinct().collect()]
+    messages = batch.where(F.col(APPENDED).isNull()).drop(APPENDED)
+    if folders:
+        messages = messages.union(read_paths(batch.sparkSession, folders, schemas.MESSAGE_LOG))
+    return messages
 
 
 def consume_stream(
@@ -160,7 +182,7 @@ def consume_stream(
 
     def handle(batch: DataFrame, epoch: int) -> None:
         # The micro-batch feeds two sinks; keep it in memory for both writes.
-        batch = batch.persist()
+        batch = _messages(batch).persist()
         try:
             messages = decode.topic_messages(batch, table.topic)
             normalized = table.normalize(messages)
@@ -199,7 +221,7 @@ def stream_quarantine(
 
     def handle(batch: DataFrame, epoch: int) -> None:
         # quarantine() removes copies inside the micro-batch.
-        sink.write(decode.quarantine(batch), run.query, epoch)
+        sink.write(decode.quarantine(_messages(batch)), run.query, epoch)
 
     drain(_source(spark, run, log_dir, files_per_batch), handle, run.checkpoint)
     return sink.read(decode.QUARANTINE_SCHEMA)
@@ -208,13 +230,12 @@ def stream_quarantine(
 # -- upserts and metrics -----------------------------------------------------------------
 
 
-def _upsert_batch(store: TableStore, table: load_jobs.BookTable, batch: DataFrame) -> DataFrame:
-    messages = batch.filter(F.col("topic") == table.topic)
-    stored = store.read(table.name, table.stored_schema)
-    if messages.isEmpty():
-        return stored
-    records = load_jobs.accepted_records(table, messages)
-    return store.write(table.name, load_jobs.new_table(table, stored, records))
+def _upsert_batch(store: TableStore, table: load_jobs.BookTable, messages: DataFrame) -> None:
+    """Upsert a micro-batch and remove the files of this run that it made obsolete."""
+    own = messages.filter(F.col("topic") == table.topic)
+    if not own.isEmpty():
+        load_jobs.upsert_parts(table, store, own)
+        store.drop_superseded(table.name)
 
 
 def upsert_stream(
@@ -231,7 +252,7 @@ def upsert_stream(
     run = StreamRun(spark, tables_dir, store, checkpoint, f"upsert_{table.name}")
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        _upsert_batch(run.store, table, batch)
+        _upsert_batch(run.store, table, _messages(batch))
 
     drain(_source(spark, run, log_dir, files_per_batch), handle, run.checkpoint)
     return run.store.read(table.name, table.schema)
@@ -261,10 +282,13 @@ def stream_metrics(
     run = StreamRun(spark, tables_dir, store, checkpoint, "metrics")
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        api = _upsert_batch(run.store, load_jobs.API, batch)
-        shop = _upsert_batch(run.store, load_jobs.SHOP, batch)
+        messages = _messages(batch)
+        for table in (load_jobs.API, load_jobs.SHOP):
+            _upsert_batch(run.store, table, messages)
+        api, shop = (run.store.read(t.name, t.schema) for t in (load_jobs.API, load_jobs.SHOP))
         run_time = clock() if clock else None
-        run.store.write("metric_snapshots", metrics.metrics_document(spark, api, shop, run_time))
+        document = metrics.metrics_document(spark, api, shop, run_time)
+        run.store.replace_document("metric_snapshots", document)
 
     drain(_source(spark, run, log_dir, files_per_batch), handle, run.checkpoint)
-    return run.store.read("metric_snapshots", schemas.METRICS)
+    return run.store.read_document("metric_snapshots", schemas.METRICS)

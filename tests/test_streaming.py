@@ -111,3 +111,60 @@ def test_stream_metrics_ends_at_batch_metrics(spark, staged):
     shop = load_jobs.load_shop_books(spark, tables)
     (batch,) = metrics.metrics_document(spark, api, shop, at).collect()
     assert streamed.asDict(recursive=True) == batch.asDict(recursive=True)
+
+
+def _shop_messages(spark, titles, batch_id):
+    """Made-up shop messages, one per title."""
+    from datetime import datetime
+
+    from quire import schemas
+
+    value = '{{"title": "{}", "price": {}, "rating": 1, "availability": "x", "category": "y"}}'
+    rows = [(schemas.SHOP_TOPIC, 0, batch_id * 1000 + i, batch_id, datetime(2026, 1, 1),
+             value.format(t, batch_id).encode()) for i, t in enumerate(titles)]
+    return spark.createDataFrame(rows, "topic string, partition int, offset long, batch_id long, "
+                                       "timestamp timestamp, value binary").select(*schemas.MESSAGE_LOG.fieldNames())
+
+
+def test_an_upsert_writes_only_the_parts_it_touches(spark, scratch):
+    books = [f"book {i}" for i in range(200)]
+    _shop_messages(spark, books, 1).write.parquet(f"{scratch}/message_log.parquet")
+    store = TableStore(spark, new_run_root(spark, "parts-test"), scratch)
+    assert streams.stream_upsert_shop(spark, scratch, store=store).count() == 200
+    before = store.parts("shop_books")
+    assert len(before.paths) > 4
+    store.append_log(_shop_messages(spark, ["book 7", "a new one"], 2), 2)
+    table = {r.title: (r.doc_id, r.price) for r in streams.stream_upsert_shop(spark, scratch, store=store).collect()}
+    after = store.parts("shop_books")
+    changed = [k for k in after.paths if after.paths[k] != before.paths.get(k)]
+    assert 1 <= len(changed) <= 2
+    assert table["a new one"] == (201, 2.0) and table["book 7"][1] == 2.0 and table["book 8"][1] == 1.0
+    # of this run only what the table still needs is left
+    kept = {p.split("/")[0] for p in after.paths.values()}
+    assert {c for c in store.children(f"{store.root}/shop_books") if c.startswith("parts-")} == kept
+    assert len([c for c in store.children(f"{store.root}/shop_books") if c.startswith("s0")]) == 1
+
+
+def test_a_failed_append_is_read_by_neither_stream_nor_batch(spark, scratch):
+    _shop_messages(spark, ["one"], 1).write.parquet(f"{scratch}/message_log.parquet")
+    store = TableStore(spark, new_run_root(spark, "append-test"), scratch)
+    # what an append leaves that fails after writing its files
+    lost = f"{store.root}/message_log/batch-{2:012d}/attempt-{'0' * 32}"
+    _shop_messages(spark, ["lost"], 2).write.parquet(lost)
+    read = lambda: sorted(r.title for r in streams.stream_consume_shop(spark, scratch, store=store).collect())
+    assert read() == ["one"] and store.read_log().count() == 1
+    store.append_log(_shop_messages(spark, ["two", "three"], 2), 2)
+    assert read() == ["one", "three", "two"] and store.read_log().count() == 3
+    with pytest.raises(ValueError):
+        store.append_log(_shop_messages(spark, ["again"], 2), 2)
+
+
+def test_one_snapshot_remains(spark, scratch):
+    store = TableStore(spark, new_run_root(spark, "snapshot-test"), scratch)
+    from quire.plans import table_jobs
+
+    first = table_jobs.compute_metrics(spark, scratch, store=store)
+    second = table_jobs.compute_metrics(spark, scratch, store=store)
+    assert len(store.children(f"{store.root}/metric_snapshots")) == 1
+    assert first.count() == 1  # still readable
+    assert table_jobs.snapshot_read(spark, scratch, store=store).collect() == second.collect()
