@@ -296,8 +296,9 @@ def _breadcrumbs_of_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.Data
     for pdf in batches:
         rows = []
         for crawl_id, url, html in zip(pdf["crawl_id"], pdf["url"], pdf["html"]):
-            links = H.breadcrumb_links(html)
-            rows.append((crawl_id, url, len(links), links[2] if len(links) >= 3 else None))
+            links = H.breadcrumb(html)
+            third = links[2].element_text() if len(links) >= 3 else None
+            rows.append((crawl_id, url, len(links), third))
         if rows:
             yield pd.DataFrame(rows, columns=BREADCRUMB.fieldNames())
 
