@@ -23,7 +23,7 @@ grows with the number of daily batches, not with the data.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quire.operators import upsert
@@ -110,22 +110,48 @@ def versions(
     return kept.unionByName(touched)
 
 
+# Doubles too large for the exact sum are added up in this unit, so that no sum is infinite.
+HUGE_UNIT = 2.0**70
+
+
+def _billion() -> Column:
+    return F.lit(10**9).cast("decimal(10,0)")
+
+
+def _div(a: Column, b: Column) -> Column:
+    return F.call_function("div", a, b)
+
+
+def _price_parts(price: Column) -> tuple[Column, Column]:
+    """Whole billions and the exact rest of a price; 0 if it is null or huge.  Sums of
+    either part have room for more rows than any table has."""
+    exact = F.coalesce(price.try_cast(PRICE_DECIMAL), F.lit(0).cast(PRICE_DECIMAL))
+    return _div(exact, _billion()).cast("decimal(28,0)"), (exact % _billion()).cast("decimal(27,12)")
+
+
+def _exact_mean(billions: Column, rest: Column, count: Column) -> Column:
+    """Mean, rounded to cents, of prices summed in two parts."""
+    count = count.cast("decimal(19,0)")
+    over = ((billions % count).cast("decimal(19,0)") * _billion() + rest) / count
+    whole = _div(billions, count).cast("decimal(19,0)") * _billion()
+    return F.bround(whole + over.cast("decimal(38,8)"), 2)
+
+
+def _huge(price: Column) -> Column:
+    return F.when(price.try_cast(PRICE_DECIMAL).isNull(), price / HUGE_UNIT)
+
+
 def _deltas(vers: DataFrame) -> DataFrame:
     """Per start index, the change each version makes to row count, price
     sum, price count and rating counts."""
     by_row = Window.partitionBy("row").orderBy("start")
     prev = vers.withColumn("_prev", F.lag(F.struct("price", "rating")).over(by_row))
     had = F.col("_prev").isNotNull()
-    price = F.col("price").try_cast(PRICE_DECIMAL)
-    old_price = F.when(had, F.col("_prev.price").try_cast(PRICE_DECIMAL))
-    # Prices too large for the exact sum are counted and summed apart from it.
-    huge = F.when(price.isNull(), F.col("price"))
-    old_huge = F.when(had & old_price.isNull(), F.col("_prev.price"))
+    new, old = _price_parts(F.col("price")), _price_parts(F.col("_prev.price"))
     d = {
         "d_rows": F.when(had, 0).otherwise(1),
-        "d_sum": F.coalesce(price, F.lit(0)) - F.coalesce(old_price, F.lit(0)),
-        "d_huge": F.coalesce(huge, F.lit(0.0)) - F.coalesce(old_huge, F.lit(0.0)),
-        "d_huge_count": huge.isNotNull().cast("int") - old_huge.isNotNull().cast("int"),
+        "d_billions": new[0] - old[0],
+        "d_rest": new[1] - old[1],
         "d_priced": F.when(F.col("price").isNotNull(), 1).otherwise(0)
         - F.when(had & F.col("_prev.price").isNotNull(), 1).otherwise(0),
     }
@@ -145,8 +171,8 @@ def _levels(batch_count: int) -> tuple[int, int]:
 
 
 def _blocks(vers: DataFrame, batch_count: int) -> DataFrame:
-    """For each tree block, the max and min price of the versions covering
-    the whole block (each version's interval split into canonical blocks)."""
+    """For each tree block, the max and min price and the sum of huge prices of the versions
+    covering the whole block (each version's interval split into canonical blocks)."""
     leaf, levels = _levels(batch_count)
     by_row = Window.partitionBy("row").orderBy("start")
     spans = vers.filter(F.col("price").isNotNull()).select(
@@ -167,17 +193,20 @@ def _blocks(vers: DataFrame, batch_count: int) -> DataFrame:
     nodes = per_level.select("price", F.explode(F.array(left, right)).alias("node")).filter(
         F.col("node").isNotNull()
     )
-    return nodes.groupBy("node").agg(F.max("price").alias("hi"), F.min("price").alias("lo"))
+    return nodes.groupBy("node").agg(
+        F.max("price").alias("hi"), F.min("price").alias("lo"), F.sum(_huge(F.col("price"))).alias("huge")
+    )
 
 
 def _extremes(batches: DataFrame, blocks: DataFrame, batch_count: int) -> DataFrame:
-    """Per batch index, the max and min price alive after it."""
+    """Per batch index, the max and min price alive after it and the sum of huge ones (null
+    without any).  As nothing is subtracted, a sum is as exact as its largest price."""
     leaf, levels = _levels(batch_count)
     path = batches.select(
         "idx", F.explode(F.sequence(F.lit(0), F.lit(levels))).alias("lvl")
     ).select("idx", F.expr(f"shiftright(idx + {leaf}, lvl)").alias("node"))
     return path.join(blocks, "node").groupBy("idx").agg(
-        F.max("hi").alias("max_price"), F.min("lo").alias("min_price")
+        F.max("hi").alias("max_price"), F.min("lo").alias("min_price"), F.sum("huge").alias("huge")
     )
 
 
@@ -191,7 +220,7 @@ def metrics_history(
     deltas = _deltas(vers)
     running = Window.orderBy("start").rowsBetween(Window.unboundedPreceding, 0)
     totals_cols = [
-        "d_rows", "d_sum", "d_huge", "d_huge_count", "d_priced",
+        "d_rows", "d_billions", "d_rest", "d_priced",
         *[f"d_rated_{k}" for k in RATING_KEYS],
     ]
     # Index 0 holds the stored table; indexes 1..B the batches.
@@ -206,9 +235,10 @@ def metrics_history(
     ).filter(F.col("batch_id").isNotNull())
     extremes = _extremes(batches, _blocks(vers, batch_count), batch_count)
     joined = cumulative.join(extremes, cumulative["start"] == extremes["idx"], "left")
-    exact = F.bround(F.col("sum") / F.col("priced"), 2).cast("double")
-    rough = (F.col("sum").cast("double") + F.col("huge")) / F.col("priced")
-    avg = F.when(F.col("priced") > 0, F.when(F.col("huge_count") > 0, rough).otherwise(exact))
+    exact = _exact_mean(F.col("billions"), F.col("rest"), F.col("priced")).cast("double")
+    others = (F.col("billions").cast("double") * 1e9 + F.col("rest").cast("double")) / HUGE_UNIT
+    rough = (F.col("huge") + others) / F.col("priced") * HUGE_UNIT
+    avg = F.when(F.col("priced") > 0, F.coalesce(rough, exact))
     return joined.select(
         "batch_id",
         F.col("rows").cast("long").alias("rows"),

@@ -9,7 +9,9 @@ from decimal import ROUND_HALF_EVEN, Decimal
 
 import brute
 import pyarrow.parquet as pq
+import pytest
 from datadirs import data_dir
+from pyspark.sql.types import StructField, StructType
 
 from quire import schemas
 from quire.operators import decode, metrics
@@ -112,3 +114,26 @@ def test_compute_metrics_matches_reports(spark):
     assert doc["ratings_distribution"] == ratings
     top = [tuple(r)[1:] for r in table_jobs.top_by_price(spark, tables).orderBy("rank").collect()]
     assert [tuple(b) for b in doc["top_10_most_expensive"]] == top
+
+
+def test_daily_history_takes_any_finite_price(spark, scratch):
+    """Made-up messages: 20 books with one price per day."""
+    value = '{{"title": "{}", "price": {}, "rating": 1, "availability": "x", "category": "y"}}'
+    prices = {1: 9e25, 2: 1.25, 3: 1.7e308, 4: 1e25, 5: 0.015, 6: -9e25}
+    rows = [
+        (schemas.SHOP_TOPIC, 0, day * 100 + i, day, datetime(2026, 1, 1), value.format(i, price).encode())
+        for day, price in prices.items() for i in range(20)
+    ]
+    # on the third day, one book has a price that the sum of the others would swallow
+    rows.append((schemas.SHOP_TOPIC, 0, 999, 7, datetime(2026, 1, 1), value.format(0, 1e300).encode()))
+    rows += [(*r[:2], r[2] + 1000, 8, *r[4:]) for r in rows if r[3] == 2]
+    names = ["topic", "partition", "offset", "batch_id", "timestamp", "value"]
+    kinds = {f.name: f.dataType for f in schemas.MESSAGE_LOG.fields}
+    log = spark.createDataFrame(rows, StructType([StructField(n, kinds[n]) for n in names]))
+    log.select(*schemas.MESSAGE_LOG.fieldNames()).write.parquet(f"{scratch}/message_log.parquet")
+    found = {r.batch_id: r for r in load_jobs.daily_metrics_history(spark, scratch).collect()}
+    assert [found[d].price_count for d in sorted(found)] == [20] * 8
+    for day, price in prices.items():
+        assert found[day].avg_price == pytest.approx(price, rel=1e-12, abs=0.0051)
+    assert found[7].avg_price == pytest.approx(1e300 / 20)
+    assert found[2].avg_price == found[8].avg_price == 1.25

@@ -59,3 +59,27 @@ def test_with_group_first_equals_min_per_key(spark):
     for key, seq, _ in rows:
         firsts[key] = min(firsts.get(key, seq), seq)
     assert got == {seq: firsts[key] for key, seq, _ in rows}
+
+
+def test_expensive_rows_are_computed_once(spark):
+    """Dealing rows by range reads them twice, but must not compute them twice."""
+    from pyspark.sql.functions import udf
+
+    from quire.operators.ordering import with_group_first
+
+    seen = spark.sparkContext.accumulator(0)
+
+    @udf("long")
+    def costly(x):
+        seen.add(1)
+        return x
+
+    rows = spark.range(500).repartition(3).select(costly("id").alias("seq"), (F.col("id") % 7).alias("key"))
+    helpers = (
+        lambda: with_position(rows, ["seq"], "pos"),
+        lambda: with_previous(rows, ["key"], ["seq"], ["seq"]),
+        lambda: with_group_first(rows, ["key"], ["seq"]),
+    )
+    for number, helper in enumerate(helpers, 1):
+        assert helper().count() == 500
+        assert seen.value == 500 * number
