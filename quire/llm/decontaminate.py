@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from quire.llm.columns import numbered_columns
 from quire.llm.texts import Texts, runs, runs_in_rows, with_text_results
 from quire.session import cut_lineage
 from quire.sources.tables import table_path
@@ -205,10 +206,7 @@ def document_contamination(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """The rows of ``docs`` that are not contaminated by the benchmark."""
+    """The rows of ``docs`` that are not contaminated by the benchmark, unchanged."""
     benchmark = spark.read.parquet(table_path(tables, "benchmark"))
-    return (
-        find_contamination(docs, benchmark, keep=docs.columns)
-        .where("not contaminated")
-        .select(*docs.columns)
-    )
+    plain, named_back = numbered_columns(docs, "text")
+    return named_back(find_contamination(plain, benchmark).where("not contaminated"))

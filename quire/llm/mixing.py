@@ -19,7 +19,8 @@ from math import log2
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quire.session import cut_lineage
+from quire.llm.columns import numbered_columns
+from quire.session import cut_lineage, sized_partitions
 from quire.sources.tables import table_path
 
 BLOCKS = 1 << 10
@@ -92,12 +93,13 @@ def mix_sources(
     default it is the least that uses every document at least once.  A source's last,
     partial epoch takes whole blocks (about a thousandth of its documents each).
     ``_place`` (0 to 1) is where in the mix a row stands: sorted by it, any stretch has
-    the target weights.
+    the target weights, and uses of the same document are far apart.  These columns replace others of the same name.
 
     Rows without ``source`` are a source of their own.  Rows without words follow
     their block.  Repeated rows stay together.
     """
-    ready = docs.withColumns(
+    plain, named_back = numbered_columns(docs, "doc_id", "text", "source")
+    ready = plain.withColumns(
         {
             "_tokens": word_count(F.col("text")),
             "_block": F.pmod(F.xxhash64("doc_id", F.length("text"), F.lit(seed)), F.lit(BLOCKS)),
@@ -126,8 +128,12 @@ def mix_sources(
         # a rounding error must not start another epoch
         "_epoch", F.explode(F.sequence(F.lit(0), F.ceil(F.col("epochs") - 1e-6).cast("int") - 1))
     ).where("epochs > 1e-6")
+    # Each epoch shuffles the blocks within the same eighths, so that two uses of a document
+    # are never closer than most of an epoch.
     order = Window.partitionBy("source", "_epoch").orderBy(
-        F.xxhash64("_block", "_epoch", F.lit(seed)), "_block"
+        F.pmod(F.xxhash64("_block", F.lit(seed)), F.lit(8)),
+        F.xxhash64("_block", "_epoch", F.lit(seed)),
+        "_block",
     )
     width = F.col("tokens") / F.col("size") / F.col("epochs")
     earlier = F.sum("tokens").over(order.rowsBetween(Window.unboundedPreceding, -1))
@@ -142,15 +148,13 @@ def mix_sources(
     within = F.pmod(F.xxhash64("doc_id", F.lit(seed), F.lit(1)), F.lit(1 << 20)) / (1 << 20)
     place = F.col("_use._start") + F.col("_use._width") * within
     own = F.col("source").eqNullSafe(F.col("_source")) & (F.col("_block") == F.col("_of"))
-    return (
+    added = ("_tokens", "_epoch", "_place")
+    return named_back(
         ready.join(dealt, own)
         .withColumn("_use", F.explode("_uses"))
-        .select(
-            *docs.columns,
-            F.col("_tokens"),
-            F.col("_use._epoch").alias("_epoch"),
-            F.least(place, F.lit(1.0)).alias("_place"),
-        )
+        .withColumns({"_epoch": F.col("_use._epoch"), "_place": F.least(place, F.lit(1.0))}),
+        leave=added,
+        add=added,
     )
 
 
@@ -168,5 +172,12 @@ def document_mix(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def mix_documents(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """The rows of ``docs`` as often as the mix uses them, once at least."""
-    return mix_sources(docs).select(*docs.columns)
+    """The rows of ``docs`` as often as the mix uses them, once at least, in the mix's order.
+
+    Partition k has the k-th stretch of the mix, sorted, and so has the k-th file written.
+    """
+    plain, named_back = numbered_columns(docs, "doc_id", "text", "source")
+    mixed = mix_sources(plain)
+    parts = sized_partitions(docs)
+    stretch = F.least(F.floor(F.col("_place") * parts), F.lit(parts - 1)).cast("int")
+    return named_back(mixed.repartitionById(parts, stretch).sortWithinPartitions("_place", "doc_id"))

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from quire.llm.columns import numbered_columns
 from quire.llm.components import components
 from quire.llm.decontaminate import FOLD, word_ranges
 from quire.llm.texts import Texts, distinct, gather, mixed, range_hashes, with_text_results
@@ -299,13 +300,12 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, tables: str) -> DataF
         .select("row.*")
         .union(found.where("class_key is null").select("doc_id", "text_key").distinct())
     )
-    keyed = docs.withColumn("_text_key", F.md5("text"))
-    return (
+    plain, named_back = numbered_columns(docs, "doc_id", "text")
+    keyed = plain.withColumn("text_key", F.md5("text"))
+    return named_back(
         keyed.join(
             stay,
-            keyed.doc_id.eqNullSafe(stay.doc_id) & keyed._text_key.eqNullSafe(stay.text_key),
+            keyed.doc_id.eqNullSafe(stay.doc_id) & keyed.text_key.eqNullSafe(stay.text_key),
             "left_semi",
-        )
-        .dropDuplicates(["doc_id", "_text_key"])
-        .drop("_text_key")
+        ).dropDuplicates(["doc_id", "text_key"])
     )

@@ -12,9 +12,11 @@ the number of shards and cells, not on the data.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from quire.llm.columns import numbered_columns
 from quire.session import cut_lineage
 from quire.sources.tables import table_path
 
@@ -90,41 +92,76 @@ def deal_to_shards(docs: DataFrame, shards: int, key: list[str]) -> DataFrame:
     """
     if shards < 1:
         raise ValueError("at least one shard is needed")
-    plain = docs.drop("shard", "slot")
-    placed = plain.withColumn("_at", F.xxhash64(*key))
-    placed = placed.withColumn("_cell", F.pmod("_at", F.lit(CELLS)))
+    plain, named_back = numbered_columns(docs)
+    names = dict(zip((c.lower() for c in docs.columns), plain.columns))
+    keys = [names[k.lower()] for k in key]
+    placed = plain.withColumn("at", F.xxhash64(*keys))
     # Rows are numbered within fine cells, which a large table still fills evenly.
-    fine = F.pmod(F.shiftright("_at", 10), F.lit(CELLS))
-    placed = placed.withColumn("_fine", fine)
-    counts = cut_lineage(placed.groupBy("_cell", "_fine").agg(F.count("*").alias("n")))
-    cells = counts.groupBy(F.col("_cell").alias("cell")).agg(F.sum("n").alias("n"))
+    placed = placed.withColumns(
+        {"cell": F.pmod("at", F.lit(CELLS)), "fine": F.pmod(F.shiftright("at", 10), F.lit(CELLS))}
+    )
+    counts = cut_lineage(placed.groupBy("cell", "fine").agg(F.count("*").alias("n")))
+    cells = counts.groupBy("cell").agg(F.sum("n").alias("n"))
     plan = fill_shards(cells.join(clockwise_shards(docs.sparkSession, shards), "cell"), shards)
-    earlier = Window.partitionBy("_cell").orderBy("_fine").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy("cell").orderBy("fine").rowsBetween(Window.unboundedPreceding, -1)
     starts = counts.select(
-        "_cell", "_fine", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("_start")
-    ).join(plan.select(F.col("cell").alias("_cell"), "parts"), "_cell")
-    within = Window.partitionBy("_cell", "_fine").orderBy("_at", *key)
-    return (
-        placed.withColumn("_nth", F.row_number().over(within) - 1)
-        .join(starts, ["_cell", "_fine"])
-        .withColumn("_nth", F.col("_start") + F.col("_nth"))
-        .withColumn("_part", F.expr("filter(parts, p -> _nth >= p.first and _nth < p.last)[0]"))
-        .select(
-            *plain.columns,
-            F.col("_part.shard").alias("shard"),
-            (F.col("_part.slot") + F.col("_nth") - F.col("_part.first")).alias("slot"),
-        )
+        "cell", "fine", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("start")
+    ).join(plan, "cell")
+    within = Window.partitionBy("cell", "fine").orderBy("at", *keys)
+    return named_back(
+        placed.withColumn("nth", F.row_number().over(within) - 1)
+        .join(starts, ["cell", "fine"])
+        .withColumn("nth", F.col("start") + F.col("nth"))
+        .withColumn("part", F.expr("filter(parts, p -> nth >= p.first and nth < p.last)[0]"))
+        .withColumns(
+            {"shard": F.col("part.shard"), "slot": F.col("part.slot") + F.col("nth") - F.col("part.first")}
+        ),
+        leave=("shard", "slot"),
+        add=("shard", "slot"),
     )
 
 
+def with_order(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``file`` and ``line``, which tell where a row stands.
+
+    They follow the files that ``docs`` is read from, in the order in which they were
+    written.  Rows from elsewhere are stored first, in the order of their partitions.
+    """
+    try:
+        file = docs.metadataColumn("_metadata")
+        number = F.regexp_extract(file.file_name, r"^part-(\d+)", 1).try_cast("long")
+        return docs.select("*", F.struct(number, file.file_path).alias("file"), file.row_index.alias("line"))
+    except AnalysisException:
+        stored = cut_lineage(docs.withColumn("line", F.monotonically_increasing_id()))
+        part = F.shiftright("line", 33)
+        return stored.withColumn("file", F.struct(part.alias("number"), F.lit("").alias("path")))
+
+
 def shard_documents(
     spark: SparkSession, docs: DataFrame, tables: str, shards: int = 24
 ) -> DataFrame:
     """``docs`` with shard, slot, size and checksum: ready to be written by shard.
 
-    ``size`` is the text's UTF-8 bytes plus 8; null counts as empty.
+    The slots of a shard follow the order of ``docs`` (see ``with_order``), so a mix stays mixed.
+    ``size`` is the text's UTF-8 bytes plus 8; null counts as empty.  These four columns replace
+    others of the same name; all others are unchanged.
     """
-    return deal_to_shards(with_manifest(docs), shards, ["doc_id", "text_crc32"])
+    plain, named_back = numbered_columns(docs, "doc_id", "text")
+    placed = with_order(with_manifest(plain))
+    # the texts stay behind until every row has its place
+    narrow = cut_lineage(placed.select("file", "line", "doc_id", "text_crc32"))
+    dealt = cut_lineage(deal_to_shards(narrow, shards, ["doc_id", "text_crc32"]).select("file", "line", "shard"))
+    counts = dealt.groupBy("shard", "file").agg(F.count("*").alias("n"))
+    earlier = Window.partitionBy("shard").orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
+    starts = counts.select("shard", "file", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("start"))
+    in_file = F.row_number().over(Window.partitionBy("shard", "file").orderBy("line"))
+    slots = (
+        dealt.withColumn("nth", in_file)
+        .join(starts, ["shard", "file"])
+        .select("file", "line", "shard", (F.col("start") + F.col("nth") - 1).alias("slot"))
+    )
+    added = ("size", "text_crc32", "shard", "slot")
+    return named_back(placed.join(slots, ["file", "line"]), leave=added, add=added)
 
 
 def with_manifest(docs: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from quire.llm.columns import numbered_columns
 from quire.llm.decontaminate import FOLD, word_ranges
 from quire.llm.texts import Texts, distinct, range_hashes, runs_in_rows, with_text_results
 from quire.sources.tables import table_path
@@ -260,9 +261,6 @@ def document_toxicity(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """The rows of ``docs`` whose score stays below 0.3."""
-    return (
-        score_toxicity(docs, learn_toxicity(spark, tables), keep=docs.columns)
-        .where("score < 0.3")
-        .select(*docs.columns)
-    )
+    """The rows of ``docs`` whose score stays below 0.3, unchanged."""
+    plain, named_back = numbered_columns(docs, "text")
+    return named_back(score_toxicity(plain, learn_toxicity(spark, tables)).where("score < 0.3"))

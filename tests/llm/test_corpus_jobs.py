@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from quire.llm import mixing, nearjoin, ring
 from quire.llm.components import components
+from quire.session import new_run_root
 
 
 def grams(value: str | None) -> frozenset:
@@ -139,3 +140,67 @@ def test_stages_take_an_empty_table(spark, no_docs, scratch):
 
 def test_similarity_is_exact_at_the_limit():
     assert Fraction(0.8).limit_denominator(1000) == Fraction(4, 5)
+
+
+STAGES = dict(corpus_pipeline.STAGES)
+OWN = ["score", "n_words", "_at", "_source", "_uses", "_use", "_block", "_text_key", "text_key", "parts", "part",
+       "c0", "_place", "items", "file", "line", "odd name.", "Cell"]
+REPLACED = ["size", "text_crc32", "shard", "slot"]
+
+
+@pytest.fixture(scope="module")
+def corpus_tables(spark, docs):
+    """Documents with columns that operators use too; each value names its row and column."""
+    folder = new_run_root(spark, "corpus-test")
+    value = lambda c: F.concat_ws("/", F.lit(c), "doc_id", F.md5("text")).alias(c)
+    kept = docs.select("doc_id", "text", "lang", "source")
+    named = kept.select("*", *map(value, [*OWN, *REPLACED]))
+    named.write.parquet(f"{folder}/documents.parquet")
+    spark.createDataFrame([(1, "none of these words")], "item_id long, text string").write.parquet(
+        f"{folder}/benchmark.parquet")
+    docs.where("doc_id is not null").selectExpr("doc_id", "0 toxic").write.parquet(f"{folder}/labels.parquet")
+    return folder
+
+
+@pytest.mark.parametrize("name", list(STAGES))
+def test_a_stage_leaves_the_columns_of_documents_alone(spark, corpus_tables, name):
+    docs = spark.read.parquet(f"{corpus_tables}/documents.parquet")
+    found = STAGES[name](spark, docs, corpus_tables)
+    same = OWN + (REPLACED if name != "shards" else [])
+    assert sorted(found.columns) == sorted(docs.columns)
+    rows = found.select("*", F.md5("text").alias("key")).collect()
+    assert len(rows) > 50
+    for r in rows:
+        own = [str(x) for x in (r.doc_id, r.key) if x is not None]
+        assert all(r[c] == "/".join([c, *own]) for c in same)
+
+
+def test_shards_keep_the_order_of_the_mix(spark, scratch):
+    sizes = {"big": 3000, "small": 300}
+    rows = [(i + 10_000 * k, "one two three", s) for k, (s, n) in enumerate(sizes.items()) for i in range(n)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string").repartition(3)
+    mixing.mix_documents(spark, docs, "").write.parquet(f"{scratch}/mixed")
+    mixed = spark.read.parquet(f"{scratch}/mixed")
+    places = defaultdict(list)
+    for r in mixing.mix_sources(docs).collect():
+        places[r.doc_id].append(r._place)
+    shards = defaultdict(list)
+    for r in ring.shard_documents(spark, mixed, "", shards=4).collect():
+        shards[r.shard].append((r.slot, r.doc_id))
+    for found in shards.values():
+        ids = [d for _, d in sorted(found)]
+        once = [places[d][0] for d in ids if len(places[d]) == 1]
+        assert once == sorted(once)
+        where = defaultdict(list)
+        for i, d in enumerate(ids):
+            where[d].append(i)
+        twice = [w for w in where.values() if len(w) > 1]
+        assert twice and all(b - a > len(ids) / 10 for w in twice for a, b in zip(w, w[1:]))
+
+
+def test_rows_from_memory_are_sharded_in_their_order(spark):
+    docs = spark.range(100, numPartitions=3).select(F.col("id").alias("doc_id"), F.lit("x").alias("text"))
+    found = defaultdict(list)
+    for r in ring.shard_documents(spark, docs, "", shards=3).collect():
+        found[r.shard].append((r.slot, r.doc_id))
+    assert all([d for _, d in sorted(x)] == sorted(d for _, d in x) for x in found.values())
