@@ -24,9 +24,9 @@ from quire.llm.texts import (
     WHITE,
     Texts,
     UnitTable,
+    classes_of_ranges,
     distinct,
-    mixed,
-    range_hashes,
+    ranks,
     runs,
     sums_by_row,
     with_text_results,
@@ -65,10 +65,10 @@ def piece_encoder(path: str) -> PieceEncoder:
     return PieceEncoder(path)
 
 
-def repeats(hashes: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def repeats(items: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Which items occur twice or more in their row, and which occur again there."""
-    first, classes = distinct(hashes ^ mixed(rows.astype(np.uint64)))
-    again = np.ones(len(hashes), bool)
+    first, classes = distinct((rows << 32) | items)
+    again = np.ones(len(items), bool)
     again[first] = False
     return np.bincount(classes, minlength=1)[classes] > 1, again
 
@@ -79,16 +79,16 @@ def measure_texts(texts: Texts, encoder: PieceEncoder) -> dict[str, object]:
     starts, ends = runs(solid)
     bounds = np.searchsorted(starts, texts.starts)
     rows = texts.row_of(starts)
-    words = range_hashes(data, starts, ends)
+    words = classes_of_ranges(data, starts, ends)[1]
 
     # words in windows that the text repeats
     windows = max(0, len(words) - WINDOW + 1)
     inside = rows[:windows] == rows[WINDOW - 1 :] if windows else np.zeros(0, bool)
     at = np.flatnonzero(inside)
-    joined = np.zeros(len(at), np.uint64)
-    for k in range(WINDOW):
-        joined = mixed(joined + words[at + k])
-    repeated = at[repeats(joined, rows[at])[0]]
+    joined, width = words, 1
+    while width < WINDOW:
+        joined, width = ranks(joined[:-width], joined[width:]), 2 * width
+    repeated = at[repeats(joined[at], rows[at])[0]]
     change = np.zeros(len(words) + 1, np.int64)
     np.add.at(change, repeated, 1)
     np.add.at(change, repeated + WINDOW, -1)
@@ -100,7 +100,7 @@ def measure_texts(texts: Texts, encoder: PieceEncoder) -> dict[str, object]:
     full = np.searchsorted(starts, line_ends) > np.searchsorted(starts, line_starts)
     line_starts, line_ends = line_starts[full], line_ends[full]
     line_rows = texts.row_of(line_starts)
-    again = repeats(range_hashes(data, line_starts, line_ends), line_rows)[1]
+    again = repeats(classes_of_ranges(data, line_starts, line_ends)[1], line_rows)[1]
 
     heads = (data & 0xC0) != 0x80
     word_chars = sums_by_row(heads & solid, texts.starts)
@@ -219,4 +219,5 @@ def document_quality(
     """
     path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     docs = spark.read.parquet(table_path(tables, "documents")).select("doc_id", "text", "lang")
-    return judge_fertility(docs, path, keep=["doc_id"])
+    judged = judge_fertility(docs, path, keep=["doc_id"])
+    return judged.select(*(c for c in judged.columns if c not in MEASURES), *MEASURES)

@@ -11,6 +11,8 @@ from __future__ import annotations
 
 import numpy as np
 
+from quire.llm.texts import ranks
+
 
 class WaveletTree:
     """How often a value occurs before a place of an array, in one step per bit."""
@@ -40,11 +42,6 @@ class WaveletTree:
         return at - self.first[values]
 
 
-def ranks(high: np.ndarray, low: np.ndarray) -> np.ndarray:
-    """Rank of each pair among the different pairs."""
-    return np.unique(high * (int(low.max(initial=0)) + 1) + low, return_inverse=True)[1]
-
-
 class WordIndex:
     """Index of ``text``, an array of word numbers from 1 on in which 0 ends each passage.
 

@@ -142,7 +142,9 @@ _powers: list[np.ndarray] = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
 
 
 def range_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """64-bit hash of each byte range, equal for equal bytes wherever they stand.
+    """64-bit hash of each byte range, equal for equal bytes wherever they stand and in any task.
+
+    Different long ranges can be made to share a hash; see ``classes_of_ranges``.
 
     A polynomial in an odd base modulo 2**64: the difference of two prefix sums,
     moved back to position 0 by the inverse power, then mixed.
@@ -166,6 +168,28 @@ def mixed(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(32))
 
 
+def classes_of_ranges(
+    data: np.ndarray, starts: np.ndarray, ends: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Index of the first member of each class of equal byte ranges, and each range's class.
+
+    The bytes themselves are compared.  The ranges are in order and don't overlap.
+    """
+    change = np.zeros(len(data) + 1, np.int8)
+    change[starts] += 1
+    change[ends] -= 1
+    inside = np.cumsum(change[:-1], dtype=np.int8).view(bool)
+    classes = np.asarray(binary_array(data[inside], ends - starts).dictionary_encode().indices)
+    first = np.zeros(int(classes.max(initial=-1)) + 1, np.int64)
+    first[classes[::-1]] = np.arange(len(classes))[::-1]
+    return first, classes
+
+
+def ranks(high: np.ndarray, low: np.ndarray) -> np.ndarray:
+    """Rank of each pair of numbers from 0 on among the different pairs."""
+    return np.unique(high.astype(np.int64) * (int(low.max(initial=0)) + 1) + low, return_inverse=True)[1]
+
+
 def runs(wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Starts and ends of the runs of true values."""
     edges = np.flatnonzero(np.diff(wanted, prepend=False, append=False))
@@ -231,7 +255,7 @@ class UnitTable:
         how many values each range has."""
         if not len(starts):
             return np.zeros(0, kind), np.zeros(0, np.int64)
-        first, classes = distinct(range_hashes(np.frombuffer(data, np.uint8), starts, ends))
+        first, classes = classes_of_ranges(np.frombuffer(data, np.uint8), starts, ends)
         results = self.results(
             [data[s:e] for s, e in zip(starts[first].tolist(), ends[first].tolist())]
         )

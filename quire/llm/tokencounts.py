@@ -13,18 +13,21 @@ from __future__ import annotations
 import os
 import re
 from array import array
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from operator import sub
 from os.path import commonprefix
 
+import ahocorasick
 import numpy as np
+import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
 from quire.llm.texts import WHITE, Texts, UnitTable, sums_by_row, with_text_results
+from quire.session import new_run_root
 from quire.sources.tables import table_path
 
 # How byte-level vocabularies of this family divide a text before merging.
@@ -55,8 +58,11 @@ class PrefixCounter:
         added = tokenizer.get_added_tokens_decoder()
         self.special = [t.content for t in added.values()]
         self.model = tokenizer.model
-        self.vocabulary = set(tokenizer.get_vocab(with_added_tokens=False))
-        self.longest = max(map(len, self.vocabulary))
+        # names the tokens that end at each place of a text, the longest first
+        self.endings = ahocorasick.Automaton()
+        for token in tokenizer.get_vocab(with_added_tokens=False):
+            self.endings.add_word(token, token)
+        self.endings.make_automaton()
         self.letters = dict(enumerate(byte_letters()))
         self.pairs: dict[tuple[str, str], bool] = {}
         # after a letter, these always begin a piece and never a special token
@@ -85,19 +91,18 @@ class PrefixCounter:
 
     def _extend(self, letters: str, last: list[str], counts: list[int]) -> None:
         """Carry the last token and the count at each prefix on to all of ``letters``."""
-        vocabulary, pairs, longest = self.vocabulary, self.pairs, self.longest
-        for end in range(len(last), len(letters) + 1):
-            for start in range(end - longest if end > longest else 0, end):
-                token = letters[start:end]
-                if token in vocabulary:
-                    before = last[start]
-                    fits = pairs.get((before, token))
-                    if fits is None:
-                        fits = self._fits(before, token)
-                    if fits:
-                        last.append(token)
-                        counts.append(counts[start] + 1)
-                        break
+        pairs, known = self.pairs, len(last)
+        for end, token in self.endings.iter(letters):
+            if end + 1 == known:
+                start = known - len(token)
+                before = last[start]
+                fits = pairs.get((before, token))
+                if fits is None:
+                    fits = self._fits(before, token)
+                if fits:
+                    last.append(token)
+                    counts.append(counts[start] + 1)
+                    known += 1
 
     def _counts(self, text: str) -> list[int]:
         """Counts at every byte prefix of a text without special tokens."""
@@ -239,13 +244,35 @@ def stored_counts(token_steps: bytes) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(np.frombuffer(token_steps, "<i2"))])
 
 
+def totals_of_stored(stored: DataFrame, limit: int = 1024) -> DataFrame:
+    """``n_bytes``, ``n_tokens`` and ``over_limit`` of stored ``token_steps``, which give way to
+    them.  Nothing is encoded, nor are the texts needed."""
+    kept = [c for c in stored.columns if c != "token_steps"]
+    schema = StructType([*stored.select(*kept).schema.fields, *StructType.fromDDL(COUNT_SCHEMA).fields])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            steps = [np.frombuffer(x.as_buffer(), "<i2") for x in batch["token_steps"]]
+            totals = np.array([int(x.sum(dtype=np.int64)) for x in steps], np.int64)
+            found = [np.array([len(x) for x in steps], np.int64), totals, totals > limit]
+            columns = [batch[c] for c in kept] + [pa.array(x) for x in found]
+            yield pa.RecordBatch.from_arrays(columns, names=schema.names)
+
+    return stored.mapInArrow(run, schema)
+
+
 def document_token_counts(
-    spark: SparkSession, tables: str, vocabulary: str | None = None
+    spark: SparkSession, tables: str, vocabulary: str | None = None, path: str | None = None
 ) -> DataFrame:
-    """Tokens of every document, and which exceed a context of 1024 tokens.
+    """Store the token count at every prefix of every document, and tell from these counts
+    how many tokens each has and which exceed a context of 1024.
 
-    ``vocabulary`` defaults to ``byte_bpe_50k.json`` in the folder TOKENIZER_DIR.
+    ``vocabulary`` defaults to ``byte_bpe_50k.json`` in the folder TOKENIZER_DIR, ``path`` to a
+    new folder below the session's checkpoint folder.
     """
-    path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    vocabulary = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    path = path or new_run_root(spark, "token-counts")
     docs = spark.read.parquet(table_path(tables, "documents")).select("doc_id", "text")
-    return count_tokens(docs, path, keep=["doc_id"])
+    counted = count_tokens(docs, vocabulary, store=True, keep=["doc_id"])
+    counted.select("doc_id", "token_steps").write.option("compression", "zstd").parquet(path)
+    return totals_of_stored(spark.read.parquet(path))

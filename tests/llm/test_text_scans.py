@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import time
 import zlib
 from collections import Counter
 from hashlib import sha256
@@ -15,7 +16,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from quire.llm import decontaminate, fertility, langid, secretscan, tokencounts, tokenfile, toxicity
-from quire.llm.texts import Texts, runs_in_rows
+from quire.llm.texts import Texts, classes_of_ranges, range_hashes, runs_in_rows
 from quire.session import new_run_root
 
 
@@ -66,6 +67,49 @@ def test_prefix_counts_equal_the_tokenizer():
     assert count(cut) <= 100 and text.startswith(cut) and len(cut) > 200
 
 
+def clashing_words() -> tuple[str, str]:
+    """Two made-up words that share every polynomial hash modulo 2**64."""
+    word = "a"
+    for _ in range(11):
+        word += word.translate({97: 98, 98: 97})
+    return word, word.translate({97: 98, 98: 97})
+
+
+def test_words_that_share_a_hash_stay_apart():
+    words = clashing_words()
+    data = np.frombuffer(" ".join(words).encode(), np.uint8)
+    starts, ends = np.array([0, len(words[0]) + 1]), np.array([len(words[0]), len(data)])
+    assert len(set(range_hashes(data, starts, ends).tolist())) == 1
+    assert classes_of_ranges(data, starts, ends)[1].tolist() == [0, 1]
+    path = vocabulary("word_bpe_49k.json")
+    ids = tokenfile.WordEncoder(path).encode(Texts.of([" ".join(words)]))
+    assert ids[0].tolist() == Tokenizer.from_file(path).encode(" ".join(words), add_special_tokens=False).ids
+    lines = fertility.measure_texts(Texts.of(["\n".join(words)]), fertility.piece_encoder(vocabulary("piece_bpe_32k.model")))
+    assert lines["n_dup_lines"].tolist() == [0]
+
+
+def test_text_without_spaces_is_counted_in_good_time():
+    counter = tokencounts.PrefixCounter(vocabulary("byte_bpe_50k.json"))
+    tokenizer = Tokenizer.from_file(vocabulary("byte_bpe_50k.json"))
+    rng = random.Random(8)
+    for text in ("".join(chr(rng.randrange(0x4E00, 0x9000)) for _ in range(60_000)), "x" * 200_000):
+        began = time.perf_counter()
+        assert counter.prefix_counts(text)[-1] == len(tokenizer.encode(text, add_special_tokens=False).ids)
+        assert time.perf_counter() - began < 5
+
+
+def test_totals_come_from_stored_counts(spark, docs, no_docs, scratch):
+    docs.write.parquet(f"{scratch}/documents.parquet")
+    tokenizer = Tokenizer.from_file(vocabulary("byte_bpe_50k.json"))
+    wanted = []
+    for doc_id, text, *_ in corpus.rows():
+        n = len(tokenizer.encode(text or "", add_special_tokens=False).ids)
+        wanted.append((doc_id or -1, len((text or "").encode()), n, n > 1024))
+    found = tokencounts.document_token_counts(spark, scratch)
+    assert sorted((r.doc_id or -1, r.n_bytes, r.n_tokens, r.over_limit) for r in found.collect()) == sorted(wanted)
+    assert found.columns == ["doc_id", "n_bytes", "n_tokens", "over_limit"]
+
+
 def test_stored_steps_answer_without_encoding(docs):
     found = tokencounts.count_tokens(docs, vocabulary("byte_bpe_50k.json"), limit=50, store=True)
     for r in found.collect():
