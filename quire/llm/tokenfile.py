@@ -44,7 +44,8 @@ FOOTER = struct.Struct("<I8s")
 
 # Latin-1 text that composes and lower-cases character by character.
 PLAIN = re.compile("[!-~À-ÖØ-öø-ÿ]+")
-WORD_PIECES = re.compile("'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[^a-z0-9ß-öø-ÿ]+")
+# The pieces of lower-case words within which merges may happen; a line feed ends a word.
+WORD_PIECES = re.compile("\n|'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[^a-z0-9ß-öø-ÿ\n]+")
 
 
 class WordEncoder:
@@ -57,37 +58,36 @@ class WordEncoder:
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
+        self.tokenize = self.tokenizer.model.tokenize
         letters = byte_letters()
         self.letters = {c: "".join(letters[b] for b in chr(c).encode()) for c in range(256)}
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.pieces: dict[str, bytes] = {}
         self.words = UnitTable(self._words)
 
     def _words(self, new: list[bytes]) -> list[bytes]:
-        tokenize, pieces, letters = self.tokenizer.model.tokenize, self.pieces, self.letters
-        if len(pieces) > 250_000:
-            pieces.clear()
-        found: list[bytes | None] = []
-        for word in new:
-            text = word.decode()
-            if not PLAIN.fullmatch(text) or any(s in text for s in self.special):
-                found.append(None)
-                continue
-            ids = []
-            for piece in WORD_PIECES.findall(text.lower()):
-                known = pieces.get(piece)
-                if known is None:
-                    tokens = tokenize(piece.translate(letters))
-                    known = pieces[piece] = array("I", [t.id for t in tokens]).tobytes()
-                ids.append(known)
-            found.append(b"".join(ids))
-        rest = [i for i, ids in enumerate(found) if ids is None]
-        encoded = self.tokenizer.encode_batch(
-            [new[i].decode() for i in rest], add_special_tokens=False
-        )
+        if not new:
+            return []
+        joined = b"\n".join(new).decode()
+        words = joined.split("\n")
+        special = [s for s in self.special if s in joined]
+        rest = [i for i, w in enumerate(words) if not PLAIN.fullmatch(w) or any(s in w for s in special)]
+        encoded = self.tokenizer.encode_batch([words[i] for i in rest], add_special_tokens=False)
+        for i in rest:
+            words[i] = ""
+        pieces = WORD_PIECES.findall("\n".join([*words, ""]).lower())
+        ids = {piece: self._piece(piece) for piece in set(pieces)}
+        found = [ids[piece] for piece in pieces]
+        ends = np.cumsum([len(x) for x in found])[[i for i, p in enumerate(pieces) if p == "\n"]].tolist()
+        whole = b"".join(found)
+        results = [whole[a:b] for a, b in zip([0, *ends], ends)]
         for i, e in zip(rest, encoded):
-            found[i] = array("I", e.ids).tobytes()
-        return found
+            results[i] = array("I", e.ids).tobytes()
+        return results
+
+    def _piece(self, piece: str) -> bytes:
+        if piece == "\n":
+            return b""
+        return array("I", [t.id for t in self.tokenize(piece.translate(self.letters))]).tobytes()
 
     def encode(self, texts: Texts) -> list[np.ndarray]:
         """The ids of each row."""
@@ -158,7 +158,7 @@ def write_token_files(
         encoder, pack = word_encoder(vocabulary), zstandard.ZstdCompressor(write_checksum=True)
         documents = []
         for batch in batches:
-            for part, texts in text_slices(batch, "text"):
+            for part, texts in text_slices(batch, "text", 4 << 20):
                 packed = []
                 for doc_id, ids in zip(part.column(0).to_pylist(), encoder.encode(texts)):
                     ids = np.append(ids, np.uint32(end_id)).astype("<u4")
