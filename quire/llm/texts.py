@@ -242,8 +242,14 @@ class UnitTable:
         if len(self.young) > self.limit:
             self.old, self.young = self.young, {}
         young, old = self.young, self.old
-        found = [young.get(u) or old.get(u) for u in units]
-        missing = [i for i, r in enumerate(found) if r is None]
+        found = list(map(young.get, units))
+        missing = []
+        for i in [i for i, r in enumerate(found) if r is None]:
+            found[i] = old.get(units[i])
+            if found[i] is None:
+                missing.append(i)
+            else:
+                young[units[i]] = found[i]  # still in use
         for i, r in zip(missing, self.compute([units[i] for i in missing])):
             found[i] = young[units[i]] = r
         return found

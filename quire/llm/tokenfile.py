@@ -42,8 +42,8 @@ TABLE_MARK = b"docseek1"
 TABLE = (("doc_id", "<i8"), ("has_id", "u1"), ("n_tokens", "<u4"), ("size", "<u4"), ("crc32", "<u4"))
 FOOTER = struct.Struct("<I8s")
 
-# Latin-1 text that composes and lower-cases character by character.
-PLAIN = re.compile("[!-~À-ÖØ-öø-ÿ]+")
+# All but Latin-1 text that composes and lower-cases character by character, and line feeds.
+OTHER = re.compile("[^\n!-~À-ÖØ-öø-ÿ]")
 # The pieces of lower-case words within which merges may happen; a line feed ends a word.
 WORD_PIECES = re.compile("\n|'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[^a-z0-9ß-öø-ÿ\n]+")
 
@@ -59,6 +59,7 @@ class WordEncoder:
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenize = self.tokenizer.model.tokenize
+        self.pieces: dict[str, bytes] = {}
         letters = byte_letters()
         self.letters = {c: "".join(letters[b] for b in chr(c).encode()) for c in range(256)}
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
@@ -69,15 +70,24 @@ class WordEncoder:
             return []
         joined = b"\n".join(new).decode()
         words = joined.split("\n")
-        special = [s for s in self.special if s in joined]
-        rest = [i for i, w in enumerate(words) if not PLAIN.fullmatch(w) or any(s in w for s in special)]
+        ends = np.cumsum([len(w) + 1 for w in words])
+        other = [m.start() for m in OTHER.finditer(joined)]
+        rest = set(np.searchsorted(ends, other, side="right").tolist())
+        for special in self.special:
+            if special in joined:
+                rest.update(i for i, w in enumerate(words) if special in w)
         encoded = self.tokenizer.encode_batch([words[i] for i in rest], add_special_tokens=False)
         for i in rest:
             words[i] = ""
         pieces = WORD_PIECES.findall("\n".join([*words, ""]).lower())
-        ids = {piece: self._piece(piece) for piece in set(pieces)}
-        found = [ids[piece] for piece in pieces]
-        ends = np.cumsum([len(x) for x in found])[[i for i, p in enumerate(pieces) if p == "\n"]].tolist()
+        known = self.pieces
+        if len(known) > 250_000:
+            known.clear()
+        found = list(map(known.get, pieces))
+        for i, ids in enumerate(found):
+            if ids is None:
+                found[i] = self._piece(pieces[i])
+        ends = np.cumsum(list(map(len, found)))[[i for i, p in enumerate(pieces) if p == "\n"]].tolist()
         whole = b"".join(found)
         results = [whole[a:b] for a, b in zip([0, *ends], ends)]
         for i, e in zip(rest, encoded):
@@ -85,9 +95,11 @@ class WordEncoder:
         return results
 
     def _piece(self, piece: str) -> bytes:
-        if piece == "\n":
-            return b""
-        return array("I", [t.id for t in self.tokenize(piece.translate(self.letters))]).tobytes()
+        ids = self.pieces.get(piece)
+        if ids is None:
+            tokens = self.tokenize(piece.translate(self.letters)) if piece != "\n" else []
+            ids = self.pieces[piece] = array("I", [t.id for t in tokens]).tobytes()
+        return ids
 
     def encode(self, texts: Texts) -> list[np.ndarray]:
         """The ids of each row."""
