@@ -63,7 +63,7 @@ class WordEncoder:
         letters = byte_letters()
         self.letters = {c: "".join(letters[b] for b in chr(c).encode()) for c in range(256)}
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.words = UnitTable(self._words)
+        self.words = UnitTable(self._words, limit=100_000)
 
     def _words(self, new: list[bytes]) -> list[bytes]:
         if not new:
@@ -81,7 +81,7 @@ class WordEncoder:
             words[i] = ""
         pieces = WORD_PIECES.findall("\n".join([*words, ""]).lower())
         known = self.pieces
-        if len(known) > 250_000:
+        if len(known) > 150_000:
             known.clear()
         found = list(map(known.get, pieces))
         for i, ids in enumerate(found):
@@ -97,7 +97,8 @@ class WordEncoder:
     def _piece(self, piece: str) -> bytes:
         ids = self.pieces.get(piece)
         if ids is None:
-            tokens = self.tokenize(piece.translate(self.letters)) if piece != "\n" else []
+            letters = piece if piece.isascii() else piece.translate(self.letters)
+            tokens = self.tokenize(letters) if piece != "\n" else []
             ids = self.pieces[piece] = array("I", [t.id for t in tokens]).tobytes()
         return ids
 
@@ -106,7 +107,11 @@ class WordEncoder:
         solid = ~WHITE[np.frombuffer(texts.data, np.uint8)]
         edges = np.flatnonzero(np.diff(solid, prepend=False, append=False))
         starts, ends = edges[::2], edges[1::2]
-        ids, lengths = self.words.of_ranges(texts.data, starts, ends, np.uint32)
+        # words that differ in A to Z only are one, unless that makes up a special token
+        data = texts.data.lower()
+        if any(special.encode() in data for special in self.special):
+            data = texts.data
+        ids, lengths = self.words.of_ranges(data, starts, ends, np.uint32)
         before = np.concatenate([[0], np.cumsum(lengths)])
         return np.split(ids, before[np.searchsorted(starts, texts.starts[1:-1])])
 
@@ -170,7 +175,7 @@ def write_token_files(
         encoder, pack = word_encoder(vocabulary), zstandard.ZstdCompressor(write_checksum=True)
         documents = []
         for batch in batches:
-            for part, texts in text_slices(batch, "text", 4 << 20):
+            for part, texts in text_slices(batch, "text"):
                 packed = []
                 for doc_id, ids in zip(part.column(0).to_pylist(), encoder.encode(texts)):
                     ids = np.append(ids, np.uint32(end_id)).astype("<u4")

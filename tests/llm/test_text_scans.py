@@ -121,7 +121,7 @@ def test_stored_steps_answer_without_encoding(docs):
 def test_token_files_hold_what_the_tokenizer_gives(spark, docs, no_docs):
     path = vocabulary("word_bpe_49k.json")
     tokenizer = Tokenizer.from_file(path)
-    parts = ["a", "B", " ", "\n", "'", "T", "é", "É", "1", "<|endoftext|>", " The", "漢", "\x85", "ß", "İ", "Σ", "́", "²", "×"]
+    parts = ["a", "B", " ", "\n", "'", "T", "é", "É", "1", "<|endoftext|>", "<|EndOfText|>", " The", "漢", "\x85", "ß", "İ", "Σ", "́", "²", "×"]
     texts = random_texts(parts, 2000)
     ids = tokenfile.WordEncoder(path).encode(Texts.of(texts))
     assert [x.tolist() for x in ids] == [e.ids for e in tokenizer.encode_batch(texts, add_special_tokens=False)]
