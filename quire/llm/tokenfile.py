@@ -33,7 +33,7 @@ from tokenizers import Tokenizer
 
 from quire.llm.texts import WHITE, Texts, UnitTable, text_slices
 from quire.llm.tokencounts import byte_letters
-from quire.session import cut_lineage, new_run_root, ship_package
+from quire.session import cut_lineage, new_run_root, ship_package, sized_partitions
 from quire.sources.tables import table_path
 
 GAP = b"P*M\x18\0\0\0\0"
@@ -63,7 +63,7 @@ class WordEncoder:
         letters = byte_letters()
         self.letters = {c: "".join(letters[b] for b in chr(c).encode()) for c in range(256)}
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.words = UnitTable(self._words, limit=100_000)
+        self.words = UnitTable(self._words, limit=150_000)
 
     def _words(self, new: list[bytes]) -> list[bytes]:
         if not new:
@@ -161,18 +161,17 @@ def write_token_files(
 
     Each document ends with ``end_id``; a null text is empty.  Rows without
     doc_id come first, repeated ids stand together in the order of their texts'
-    hashes.  A file takes about ``file_bytes`` of text, one document at least.
+    hashes.  A file takes about ``file_bytes`` of the files that ``docs`` is read from, or less.
     """
     spark = docs.sparkSession
     ship_package(spark)
     rows = docs.select("doc_id", "text")
-    total = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     ordered = rows.repartitionByRange(
-        max(1, -(-total // file_bytes)), F.col("doc_id")
+        sized_partitions(rows, file_bytes), F.col("doc_id")
     ).sortWithinPartitions("doc_id", F.xxhash64("text"))
 
     def frames(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, pack = word_encoder(vocabulary), zstandard.ZstdCompressor(write_checksum=True)
+        encoder, pack = word_encoder(vocabulary), zstandard.ZstdCompressor(level=1, write_checksum=True)
         documents = []
         for batch in batches:
             for part, texts in text_slices(batch, "text"):
