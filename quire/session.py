@@ -22,8 +22,8 @@ from pyspark.sql import DataFrame, SparkSession
 log = logging.getLogger(__name__)
 
 # Settings the jobs are designed for: adaptive execution re-plans joins and
-# coalesces small shuffles at run time, skewed join partitions are split, and
-# every timestamp is read and formatted in UTC.
+# coalesces small shuffles at run time, skewed join partitions are split, every
+# timestamp is read and formatted in UTC, and a checkpoint goes when nothing uses it.
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -31,6 +31,7 @@ DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
