@@ -248,3 +248,32 @@ def metrics_history(
         F.col("priced").cast("long").alias("price_count"),
         *[F.col(f"rated_{k}").cast("long").alias(f"rated_{k}") for k in RATING_KEYS],
     )
+
+
+def price_index(batches: DataFrame, records: DataFrame) -> DataFrame:
+    """How prices move from batch to batch when each title is compared with itself.
+
+    ``batches`` has every ``batch_id``, ``records`` are shop records.  ``change`` is the
+    geometric mean of new price over old price of all titles priced before the batch, and
+    ``price_index`` chains these from 100.  Titles that merely join change nothing."""
+    prices = records.where("title is not null and price > 0").groupBy("title", "batch_id").agg(
+        F.max_by("price", F.struct("partition", "offset")).alias("price")
+    )
+    # one row per title and batch, so no title has more rows than there are batches
+    before = F.lag("price").over(Window.partitionBy("title").orderBy("batch_id"))
+    moves = prices.withColumn("before", before).groupBy("batch_id").agg(
+        F.count_if(F.col("before").isNull()).alias("joined"),
+        F.count_if(F.col("price") > F.col("before")).alias("up"),
+        F.count_if(F.col("price") < F.col("before")).alias("down"),
+        F.sum(F.ln("price") - F.ln("before")).alias("growth"),
+    )
+    by_batch = Window.orderBy("batch_id")  # one row per batch
+    known = F.sum("joined").over(by_batch.rowsBetween(Window.unboundedPreceding, -1))
+    counted = batches.join(moves, "batch_id", "left").na.fill(0).withColumn(
+        "books", F.coalesce(known, F.lit(0))
+    ).withColumn("mean_growth", F.coalesce(F.try_divide("growth", "books"), F.lit(0.0)))
+    total = F.sum("mean_growth").over(by_batch.rowsBetween(Window.unboundedPreceding, 0))
+    return counted.select(
+        "batch_id", "books", "up", "down",
+        F.exp("mean_growth").alias("change"), (100 * F.exp(total)).alias("price_index"),
+    )

@@ -81,3 +81,16 @@ def with_api_key(records):
         F.when(kind == "title_author", F.col("title")).alias("key_title"),
         F.when(kind == "title_author", F.col("author")).alias("key_author"),
     )
+
+
+def key_columns(api: bool) -> list[Column]:
+    """``key_kind``, ``key_1`` and ``key_2`` of a record, the last two null where unused."""
+    null = F.lit(None).cast("string")
+    if not api:
+        return [shop_key_kind().alias("key_kind"), F.col("title").alias("key_1"), null.alias("key_2")]
+    kind = api_key_kind()
+    first = F.when(kind == "ol_id", F.col("ol_id")).when(kind == "title_author", F.col("title"))
+    return [
+        kind.alias("key_kind"), first.alias("key_1"),
+        F.when(kind == "title_author", F.col("author")).alias("key_2"),
+    ]

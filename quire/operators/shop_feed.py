@@ -364,21 +364,21 @@ def miss_reason() -> Column:
 
 
 def complete_crawls(index: DataFrame, listings: DataFrame, outcomes: DataFrame) -> DataFrame:
-    """Crawls that read their shop to its end (a 404 or a page without cards), each with
-    the ``previous_crawl_id`` and ``next_crawl_id`` of the same host."""
+    """Crawls that read their shop to its end (a 404 or a page without cards), each with its
+    ``host``, when it ``began``, and the host's ``previous_crawl_id`` and ``next_crawl_id``."""
     ends = listings.filter(F.col("status").isNotNull()).select(
         "crawl_id", F.col("page_num").alias("stop_page")
     )
-    began = index.groupBy("crawl_id").agg(F.min("fetched_at").alias("_began"))
+    began = index.groupBy("crawl_id").agg(F.min("fetched_at").alias("began"))
     # one row per crawl, so the crawls of one host are few
-    by_host = Window.partitionBy("host").orderBy("_began", "crawl_id")
+    by_host = Window.partitionBy("host").orderBy("began", "crawl_id")
     return (
         outcomes.filter(~F.col("failed"))
         .join(ends, ["crawl_id", "stop_page"], "left_semi")
         .join(crawl_hosts(index), "crawl_id")
         .join(began, "crawl_id")
         .select(
-            "crawl_id",
+            "crawl_id", "host", "began",
             F.lag("crawl_id").over(by_host).alias("previous_crawl_id"),
             F.lead("crawl_id").over(by_host).alias("next_crawl_id"),
         )

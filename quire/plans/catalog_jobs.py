@@ -14,10 +14,12 @@ from pyspark.sql import functions as F
 
 from quire import schemas
 from quire.functions.text import single_spaced
-from quire.operators import decode, reports
+from quire.operators import decode, offers, reports
 from quire.operators.ordering import with_group_first, with_position, with_previous
 from quire.operators.upsert import SEQ
+from quire.operators.works import FIELDS, merge_works
 from quire.plans import load_jobs, table_jobs
+from quire.plans.shop_jobs import Crawl
 from quire.session import new_run_root
 from quire.sources.store import TableStore
 from quire.sources.tables import read_table
@@ -244,3 +246,53 @@ def stale_replays_by_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     for feed in TOPICS:
         batches = batches.join(_replays(log, feed), "batch_id", "left")
     return batches.na.fill(0)
+
+
+def merge_duplicate_works(
+    spark: SparkSession, tables_dir: str, store: TableStore | None = None
+) -> DataFrame:
+    """One row per work of the API: stored rows and records of the log that share a work id,
+    or title and author up to case and white space, are one, however long the chain.  They
+    are written as ``api_works`` of ``store``; the API table itself stays as it is."""
+    store = store or TableStore(spark, new_run_root(spark, "works"), tables_dir)
+    table = load_jobs.API
+    # Stored rows come first, then the log in arrival order.
+    stored = store.read(table.name, table.schema).select(
+        *FIELDS, F.struct(F.lit(0).cast("long").alias("batch_id"), F.lit(0).alias("partition"),
+                          F.col("doc_id").alias("offset")).alias("seq"), F.lit(0).alias("part"),
+    )
+    sent = load_jobs.accepted_records(table, store.read_log()).select(
+        *FIELDS, F.struct(*SEQ).alias("seq"), F.lit(1).alias("part")
+    )
+    entries = stored.unionByName(sent).select(*FIELDS, F.struct("part", "seq").alias("at"))
+    return store.write("api_works", merge_works(entries))
+
+
+def mark_delisted_books(
+    spark: SparkSession, tables_dir: str, store: TableStore | None = None
+) -> DataFrame:
+    """For each shop book, whether a shop still lists it (``listed``), only earlier crawls did
+    (``delisted``) or none ever did (``unseen``).  All but the delisted ones are written as
+    ``active_shop_books`` of ``store``; the shop table itself stays as it is."""
+    store = store or TableStore(spark, new_run_root(spark, "delisted"), tables_dir)
+    crawl = Crawl.of(read_table(spark, tables_dir, "shop_pages"))
+    listed = offers.listed_titles(
+        crawl.kept_cards(), offers.shop_states(crawl.complete(), crawl.kept)
+    )
+    books = store.read("shop_books", schemas.SHOP_BOOKS)
+    marked = store.write("shop_book_listing", offers.with_listing(books, listed))
+    store.write("active_shop_books", marked.where("status != 'delisted'").select(*books.columns))
+    return marked.select("doc_id", "title", "status", "shops", "last_listed")
+
+
+def compare_shop_offers(
+    spark: SparkSession, tables_dir: str, store: TableStore | None = None
+) -> DataFrame:
+    """What all shops ask for each book now, by their last complete crawls, beside the one
+    price of the catalogue, which is whatever arrived last."""
+    crawl = Crawl.of(read_table(spark, tables_dir, "shop_pages"))
+    return offers.compare_offers(
+        crawl.kept_cards(),
+        offers.shop_states(crawl.complete(), crawl.kept),
+        table_jobs.stored_table(spark, tables_dir, "shop_books", store),
+    )

@@ -174,6 +174,64 @@ def load_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return parts[0].unionByName(parts[1])
 
 
+def _effects(table: BookTable, without: DataFrame, latest: DataFrame) -> DataFrame:
+    """Rows of ``table`` that a batch adds to or changes in the table loaded ``without`` it;
+    ``latest`` holds the batch's last record of each key."""
+    own_key = table.merge_key(F.col("last_partition"), F.col("last_offset"))
+    position = F.struct("last_batch_id", "last_partition", "last_offset")
+    before = (
+        without.select(own_key.alias("merge_key"), "doc_id",
+                       F.struct(*table.fields, position.alias("position")).alias("before"))
+        .where("merge_key is not null")
+        .groupBy("merge_key").agg(F.min_by("before", "doc_id").alias("before"))
+    )
+    differs = [
+        F.when(~F.col(f).eqNullSafe(F.col(f"before.{f}")), F.lit(f)) for f in sorted(table.fields)
+    ]
+    added = F.col("before").isNull()
+    # A later batch has the last word on a key.
+    decides = F.col("before.position.last_batch_id").isNull() | (position > F.col("before.position"))
+    return (
+        latest.join(before, "merge_key", "left")
+        .where(added | decides)
+        .select(
+            F.lit(table.name).alias("table_name"),
+            *keys.key_columns(table.topic == schemas.API_TOPIC),
+            F.when(added, "added").otherwise("changed").alias("effect"),
+            F.when(added, F.array().cast("array<string>"))
+            .otherwise(F.array_compact(F.array(*differs))).alias("fields"),
+        )
+        .where((F.col("effect") == "added") | (F.size("fields") > 0))
+    )
+
+
+def undo_batch(
+    spark: SparkSession, tables_dir: str, batch_id: int | None = None, store: TableStore | None = None
+) -> DataFrame:
+    """Rebuild both tables as if a batch (the last one by default) had never been published,
+    and list every row that it had added or changed.
+
+    The tables are loaded anew from what the store started with and the rest of the log,
+    which is written as ``log_without_batch``; the log itself stays as it is."""
+    store = _store(spark, tables_dir, store)
+    log = store.read_log()
+    if batch_id is None:
+        batch_id = log.agg(F.max("batch_id")).first()[0]
+    undone = F.col("batch_id").eqNullSafe(F.lit(batch_id))
+    store.write("log_without_batch", log.where(~undone))
+    effects = []
+    for table in (SHOP, API):
+        records = cut_lineage(accepted_records(table, log))
+        without = store.write(
+            table.name, new_table(table, store.read_seed(table.name, table.stored_schema), records.where(~undone))
+        )
+        latest = upsert.latest_per_key(
+            records.where(undone), table.fields, table.merge_key(F.col("partition"), F.col("offset"))
+        )
+        effects.append(_effects(table, without, latest))
+    return effects[0].unionByName(effects[1])
+
+
 # -- replaying the log batch by batch -------------------------------------------
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quire import schemas
-from quire.operators import decode, keys, upsert
+from quire.operators import decode, history, keys, upsert
 from quire.operators.ordering import with_group_first, with_position, with_previous
 from quire.session import cut_lineage, new_run_root
 from quire.sources.store import TableStore
@@ -241,6 +241,12 @@ def price_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def price_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per batch, how the prices of books already known moved, and the index that results."""
+    log = read_log(spark, tables_dir)
+    return history.price_index(log.select("batch_id").distinct(), decode.consume_shop(log))
+
+
 # -- the same results in SQL over the tables (DuckDB dialect) ------------------
 
 LOG_DUPLICATES_SQL = """

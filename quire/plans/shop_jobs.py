@@ -55,6 +55,9 @@ class Crawl:
         return self.cards.join(self.kept.select("crawl_id", "page_num"), ["crawl_id", "page_num"],
                                "left_semi")
 
+    def complete(self) -> DataFrame:
+        return S.complete_crawls(self.index, self.listings, self.outcomes)
+
     def categorized(self) -> DataFrame:
         return S.category_lookup(self.kept_cards(), self.pages, self.index)
 
@@ -162,5 +165,4 @@ def crawl_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Books that are new, gone or repriced in a complete crawl, against the previous
     complete crawl of the same shop: loads never delete, so the tables cannot show it."""
     crawl = Crawl.of(_pages(spark, tables_dir))
-    complete = S.complete_crawls(crawl.index, crawl.listings, crawl.outcomes)
-    return S.crawl_changes(crawl.kept_cards(), complete)
+    return S.crawl_changes(crawl.kept_cards(), crawl.complete())

@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quire import schemas
-from quire.sources.tables import empty, read_paths, table_path
+from quire.sources.tables import empty, read_paths, read_table, table_path
 
 VERSION_DIR = re.compile(r"^([vs])(\d{10})$")
 COMMITTED = re.compile(r"^(batch-(\d{12}))\.(attempt-[0-9a-f]+)$")
@@ -122,6 +122,10 @@ class TableStore:
         path = self.current_path(name)
         return read_paths(self.spark, [path] if path else [], schema)
 
+    def read_seed(self, name: str, schema: T.StructType) -> DataFrame:
+        """``name`` as it was before this store wrote anything."""
+        return read_table(self.spark, self.seed_dir, name, schema) if self.seed_dir else empty(self.spark, schema)
+
     def read_parts(self, name: str, schema: T.StructType, parts: Parts, wanted) -> DataFrame:
         """The rows of the ``wanted`` parts."""
         paths = [f"{self.root}/{name}/{parts.paths[k]}" for k in sorted(wanted) if k in parts.paths]
