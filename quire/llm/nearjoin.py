@@ -18,12 +18,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from quire.llm.columns import numbered_columns
-from quire.llm.components import components
 from quire.llm.decontaminate import FOLD, word_ranges
 from quire.llm.texts import Texts, distinct, gather, mixed, range_hashes, with_text_results
+from quire.operators.components import components
 from quire.session import cut_lineage, ship_package
 from quire.sources.tables import table_path
 
@@ -142,9 +142,9 @@ def verify_block_pair(rows: pa.Table, similarity: Fraction) -> pa.Table:
     rows, block = rows.take(pa.array(order)), block[order]
     cut = int(np.searchsorted(block, block[-1]))  # 0: a single block
     if not cut and rows["low"][0] != rows["high"][0]:
-        none = rows["set_key"].slice(0, 0)
+        none = rows["node"].slice(0, 0)
         zero = pa.array([], pa.int64())
-        return pa.table({"set_key": none, "first_key": none, "n_links": zero, "n_classes": zero})
+        return pa.table({"node": none, "first": none, "n_links": zero, "n_classes": zero})
     sets = [np.frombuffer(x, np.uint64) for x in rows["grams"].to_pylist()]
     bands = np.array(rows["bands"].to_pylist(), np.int64)
     copies = np.array(rows["copies"])
@@ -164,11 +164,11 @@ def verify_block_pair(rows: pa.Table, similarity: Fraction) -> pa.Table:
         links = similar & ~np.eye(n, dtype=bool)
     linked = np.flatnonzero(links.any(axis=0))
     group = linked_groups(links[np.ix_(linked, linked)])
-    keys = rows["set_key"].take(pa.array(linked))
+    nodes = rows["node"].take(pa.array(linked))
     return pa.table(
         {
-            "set_key": keys,
-            "first_key": keys.take(pa.array(group)),
+            "node": nodes,
+            "first": nodes.take(pa.array(group)),
             "n_links": pa.array((links[linked] * copies).sum(axis=1), pa.int64()),
             "n_classes": pa.array(links[linked].sum(axis=1), pa.int64()),
         }
@@ -233,14 +233,18 @@ def similar_documents(
         )
     )
     members = cut_lineage(placed.drop("n_grams").join(buckets, ["band", "bucket"]))
-    wanted = members.select("set_key").distinct().join(classes, "set_key")
+    # The least node of a group of linked classes has the least doc_id, a null one being last.
+    node = F.struct(F.col("first_id").isNull().alias("unknown"), F.col("first_id").alias("id"), "set_key")
+    wanted = members.select("set_key").distinct().join(classes, "set_key").withColumn("node", node)
     whole = texts.groupBy("text_key").agg(F.first("text").alias("text"))
     sets = with_text_results(
-        wanted.join(whole, "text_key").select("set_key", "copies", "bands", "text"),
+        wanted.join(whole, "text_key").select("set_key", "node", "copies", "bands", "text"),
         lambda: gram_sets,
         StructType.fromDDL("grams binary"),
-        keep=["set_key", "copies", "bands"],
+        keep=["set_key", "node", "copies", "bands"],
     )
+    counted = StructType.fromDDL("n_links long, n_classes long").fields
+    linked = StructType([StructField(name, sets.schema["node"].dataType) for name in ("node", "first")] + counted)
     threshold = Fraction(similarity).limit_denominator(1000)
     found = cut_lineage(
         members.withColumn("block", F.expr("cast(pmod(xxhash64(set_key, 2), n_blocks) as int)"))
@@ -251,22 +255,20 @@ def similar_documents(
         .groupBy("band", "bucket", "low", "high")
         .applyInArrow(
             lambda table: verify_block_pair(table, threshold),
-            "set_key binary, first_key binary, n_links long, n_classes long",
+            linked,
         )
     )
-    together = components(found.select(F.col("set_key").alias("a"), F.col("first_key").alias("b")))
-    counts = found.groupBy("set_key").agg(F.sum("n_links").alias("n"), F.sum("n_classes").alias("k"))
+    together = components(found.select(F.col("node").alias("a"), F.col("first").alias("b")))
+    counts = found.groupBy("node.set_key").agg(F.sum("n_links").alias("n"), F.sum("n_classes").alias("k"))
     known = (
         classes.select("set_key", "first_id", "copies")
-        .join(together.withColumnRenamed("node", "set_key"), "set_key", "left")
+        .join(together.select("node.set_key", "component"), "set_key", "left")
         .join(counts, "set_key", "left")
-        .withColumn("component", F.coalesce("component", "set_key"))
     )
-    least = known.groupBy("component").agg(F.min("first_id").alias("class_id"))
-    result = known.join(least, "component").select(
+    result = known.select(
         "set_key",
-        F.col("component").alias("class_key"),
-        "class_id",
+        F.coalesce("component.set_key", "set_key").alias("class_key"),
+        F.coalesce("component.id", "first_id").alias("class_id"),
         (F.coalesce("n", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
         F.coalesce("k", F.lit(0)).alias("n_classes"),
     )

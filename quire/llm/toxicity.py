@@ -20,7 +20,7 @@ from quire.llm.decontaminate import FOLD, word_ranges
 from quire.llm.texts import Texts, distinct, range_hashes, runs_in_rows, with_text_results
 from quire.sources.tables import table_path
 
-STRETCH = 64  # words tagged as one chain
+STRETCH = 64  # words of a text tagged in one row of a table
 BEGINNINGS = (4, 5, 6, 8)  # bytes; the whole word counts too
 SLOTS = 1 << 18
 DECAY = 1.0  # pull of the weights towards 0
@@ -37,36 +37,52 @@ def word_features(texts: Texts) -> np.ndarray:
     return ((hashes + kinds) % np.uint64(SLOTS)).astype(np.int32).reshape(len(stops), -1).T
 
 
-def stretches(bounds: np.ndarray) -> np.ndarray:
-    """Word numbers in rows of ``STRETCH``, -1 past a text's end."""
+def stretches(bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Word numbers in rows of ``STRETCH``, -1 past a text's end, and which rows go on
+    with the text of the row before."""
     sizes = np.diff(bounds)
     pieces = -(-sizes // STRETCH)
     row = np.repeat(np.arange(len(sizes)), pieces)
     nth = np.arange(len(row)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
     places = nth[:, None] * STRETCH + np.arange(STRETCH)
-    return np.where(places < sizes[row, None], bounds[row, None] + places, -1)
+    return np.where(places < sizes[row, None], bounds[row, None] + places, -1), nth > 0
 
 
-def marginals(scores: np.ndarray, inside: np.ndarray, moves: np.ndarray) -> np.ndarray:
+def marginals(
+    scores: np.ndarray, inside: np.ndarray, moves: np.ndarray, goes_on: np.ndarray | None = None
+) -> np.ndarray:
     """Chance of the toxic tag at each place of each chain.
 
     ``scores`` are log-odds of the toxic tag from the word alone, ``moves`` the
-    weights of going from tag to tag.  Places not ``inside`` end a chain.
+    weights of going from tag to tag.  Places not ``inside`` end a chain.  Rows that
+    ``goes_on`` marks continue the chain of the row before: all rows are worked out
+    together, again and again until what they pass on to their neighbours stays the
+    same.  As distant words hardly matter, that takes two or three times.
     """
     odds = np.exp(np.clip(scores, -30, 30))
     step = np.exp(moves)
-    forward, backward = np.empty_like(odds), np.ones_like(odds)
-    # ratios toxic : clean; the chain starts as if after a clean word
-    forward[:, 0] = odds[:, 0] * step[0, 1] / step[0, 0]
-    for t in range(1, odds.shape[1]):
-        before = forward[:, t - 1]
-        forward[:, t] = odds[:, t] * (step[0, 1] + before * step[1, 1]) / (
-            step[0, 0] + before * step[1, 0]
-        )
-    for t in range(odds.shape[1] - 2, -1, -1):
-        after = odds[:, t + 1] * backward[:, t + 1]
-        ratio = (step[1, 0] + step[1, 1] * after) / (step[0, 0] + step[0, 1] * after)
-        backward[:, t] = np.where(inside[:, t + 1], ratio, 1)
+    forward, backward = np.empty_like(odds), np.empty_like(odds)
+    # ratios toxic : clean; a chain starts as if after a clean word
+    entering, leaving = np.zeros(len(odds)), np.ones(len(odds))
+    rows = np.flatnonzero(goes_on) if goes_on is not None else np.zeros(0, int)
+
+    def ahead(after: np.ndarray) -> np.ndarray:
+        return (step[1, 0] + step[1, 1] * after) / (step[0, 0] + step[0, 1] * after)
+
+    while True:
+        before = entering
+        for t in range(odds.shape[1]):
+            before = odds[:, t] * (step[0, 1] + before * step[1, 1]) / (step[0, 0] + before * step[1, 0])
+            forward[:, t] = before
+        backward[:, -1] = leaving
+        for t in range(odds.shape[1] - 2, -1, -1):
+            ratio = ahead(odds[:, t + 1] * backward[:, t + 1])
+            backward[:, t] = np.where(inside[:, t + 1], ratio, 1)
+        passed = forward[rows - 1, -1], ahead(odds[rows, 0] * backward[rows, 0])
+        known = entering[rows], leaving[rows - 1]
+        if all(np.allclose(new, old, rtol=1e-9, atol=0) for new, old in zip(passed, known)):
+            break
+        entering[rows], leaving[rows - 1] = passed
     both = forward * backward
     return np.where(inside, both / (1 + both), 0)
 
@@ -84,12 +100,12 @@ class ToxicTagger:
         """Chance of the toxic tag of every word, and where each row's words begin."""
         features = word_features(texts)
         bounds = np.searchsorted(word_ranges(texts)[0], texts.starts)
-        places = stretches(bounds)
+        places, goes_on = stretches(bounds)
         chances = np.zeros(len(features))
         if len(places):
             scores = self.weights[features].sum(axis=1) + self.bias
             inside = places >= 0
-            found = marginals(scores[places], inside, self.moves)
+            found = marginals(scores[places], inside, self.moves, goes_on)
             chances[places[inside]] = found[inside]
         return chances, bounds
 
@@ -152,7 +168,7 @@ def train_tagger(values: list[str], labels: list[int], passes: int = 30) -> Toxi
     if len(set(toxic[unseen])) < 2 or len(set(toxic[~unseen])) < 2:
         unseen[:] = False  # too few texts to hold any back
     tags = toxic_words(features, rows, toxic) & (toxic[rows] == 1)
-    places = stretches(bounds)
+    places, _ = stretches(bounds)
     places = places[~unseen[rows[places[:, 0]]]]
     # every stretch with a toxic word, and as many of the others
     marked = (tags[places] & (places >= 0)).any(axis=1)

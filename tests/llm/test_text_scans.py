@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import os
 import random
 import re
@@ -262,6 +263,24 @@ def test_letter_model_chances_add_up():
         assert total == pytest.approx(1, abs=0.06) and total <= 1 + 1e-9
 
 
+def test_tag_chances_equal_those_of_all_taggings():
+    rng = np.random.default_rng(3)
+    moves = np.array([[0.0, -3.0], [-1.0, 1.5]])
+    scores = rng.normal(0, 2, 11)
+    weights = {}
+    for tags in itertools.product((0, 1), repeat=len(scores)):
+        weight = sum(s for s, tag in zip(scores, tags) if tag)
+        weights[tags] = np.exp(weight + sum(moves[a, b] for a, b in zip((0, *tags), tags)))
+    want = [sum(w for tags, w in weights.items() if tags[i]) / sum(weights.values()) for i in range(11)]
+    whole = toxicity.marginals(scores[None], np.ones((1, 11), bool), moves)
+    assert whole[0] == pytest.approx(want)
+    # the same chain in rows of three, after another chain
+    rows = np.concatenate([[5, 5, 5], scores, [0]]).reshape(5, 3)
+    inside = np.arange(15).reshape(5, 3) < 14
+    found = toxicity.marginals(rows, inside, moves, np.array([False, False, True, True, True]))
+    assert found.ravel()[3:14] == pytest.approx(want)
+
+
 def test_toxic_words_are_found_in_unseen_texts():
     rng = random.Random(5)
     # made-up insults with changing endings
