@@ -6,7 +6,8 @@ eight words with the least hash in it, so equal windows always meet in one shard
 document is compared with the whole corpus.  Neighbours of the same anchor travel together,
 as a *stretch* of text.
 
-1. Every text is scanned for its anchors.  Windows whose anchor occurs once are unique.
+1. Every text is scanned for its anchors.  Windows whose anchor occurs once are unique, unless
+   their own stretch says the same few words over and over.
 2. The other stretches go to their shards.  Where an anchor is very common, its windows travel
    alone, each to a shard of its own choice, and equal ones are one from then on, known by the
    earliest.  So no passage, however common, is much work for one task.
@@ -109,6 +110,16 @@ class Stretches:
         at = self.rows[row] + np.asarray(pc.list_flatten(picks), np.int64)
         return np.setdiff1d(at[at < self.rows[row + 1]], common)
 
+    def repetitive(self) -> np.ndarray:
+        """Numbers of the stretches that may have one window twice.
+
+        Such a stretch has its anchor twice, and a window fits between the two at most."""
+        again = np.zeros(len(self.grams) + 1, np.int32)
+        for k in range(1, min(WINDOW - GRAM + 2, len(self.grams))):
+            again[1:-k] |= self.grams[k:] == self.grams[:-k]
+        total = np.cumsum(again, dtype=np.int32)
+        return np.flatnonzero(total[self.first + self.size + WINDOW - GRAM] > total[self.first])
+
     def windows(self, stretches: np.ndarray) -> np.ndarray:
         return gather(self.size[stretches], self.first[stretches])
 
@@ -166,10 +177,14 @@ def common_anchors(keyed: DataFrame, share: float) -> np.ndarray:
 
 
 def anchor_blocks(parts: int, common: np.ndarray) -> Callable:
-    """Anchors that are not common, dealt out to ``parts``, with the stretches that have them."""
+    """Anchors that are not common, dealt out to ``parts``, with the stretches that have them.
+
+    A repetitive stretch is listed twice, so that its anchor never counts as occurring once."""
 
     def work(rows: pa.RecordBatch, found: Stretches) -> pa.RecordBatch:
-        numbers = np.setdiff1d(np.arange(len(found.anchor)), found.common(common))
+        often = found.common(common)
+        numbers = np.setdiff1d(np.arange(len(found.anchor)), often)
+        numbers = np.append(numbers, np.setdiff1d(found.repetitive(), often))
         part = (found.anchor[numbers] % np.uint64(parts)).astype(np.int32)
         order = np.argsort(part, kind="stable")
         numbers, part = numbers[order], part[order]

@@ -73,6 +73,13 @@ def test_removal_equals_a_plain_search(spark, monkeypatch, few):
         assert r.n_removed == sum(int(b) - int(a) for a, b in (s.split(":") for s in r.removed.split(",") if s))
 
 
+@pytest.mark.parametrize("period", [1, 2, 5, 12, 13, 19, 20, 31])
+def test_a_text_that_only_repeats_itself(spark, period):
+    rows = [(n, " ".join(f"p{n}w{i % period}" for i in range(n))) for n in (20, 21, 25, 32, 33, 40, 51, 52, 90)]
+    found = passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(tuple(r[:4]) for r in found) == plain_removal(rows)
+
+
 def test_repeated_rows_and_empty_tables(spark, docs, no_docs):
     assert passages.repeated_passages(no_docs).count() == 0
     assert passages.repeated_passages(docs).count() == docs.count()
