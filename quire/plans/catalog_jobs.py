@@ -11,6 +11,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructType
 
 from quire import schemas
 from quire.functions.text import single_spaced
@@ -215,23 +216,33 @@ def compact_log(
     )
 
 
+def content_digest(fields: list[str], schema: StructType) -> Column:
+    """32 bytes that are equal where all ``fields`` are (null equals null, 0.0 equals -0.0)."""
+    values = [
+        (F.col(f) + F.lit(0.0) if isinstance(schema[f].dataType, DoubleType) else F.col(f)).alias(f)
+        for f in fields
+    ]
+    return F.unhex(F.sha2(F.to_json(F.struct(*values)), 256))
+
+
 def _replays(log: DataFrame, feed: str) -> DataFrame:
     """Per batch the records of a topic that re-send older content, and those of them
-    that overwrite newer content of their key."""
+    that overwrite newer content of their key.
+
+    The records are dealt out and sorted several times, so digests stand for their texts."""
     table = TOPICS[feed]
     records = decode.accepted(
         table.normalize(decode.topic_messages(log, table.topic)), [*SEQ, *table.fields, "value"]
     )
     digests = records.select(
-        *SEQ, *table.fields, table.merge_key().alias("key"), F.sha2("value", 256).alias("digest")
+        *SEQ, table.merge_key().alias("key"), content_digest(table.fields, records.schema).alias("content"),
+        F.unhex(F.sha2("value", 256)).alias("digest"),
     )
     # Equal bytes are all accepted or all rejected, so the first record has the first copy.
     dated = with_group_first(digests, ["digest"], SEQ, name="first").drop("digest")
-    walked = with_previous(dated, ["key"], SEQ, [*table.fields, "first"])
+    walked = with_previous(dated, ["key"], SEQ, ["content", "first"])
     resent = F.struct(*SEQ) > F.col("first")
-    same = reduce(
-        Column.__and__, [F.col(f).eqNullSafe(F.col(f"previous.{f}")) for f in table.fields]
-    )
+    same = F.col("content") == F.col("previous.content")
     stale = resent & F.col("key").isNotNull() & ~same & (F.col("previous.first") > F.col("first"))
     return walked.groupBy("batch_id").agg(
         F.count_if(resent).alias(f"{feed}_resent"), F.count_if(stale).alias(f"{feed}_stale")

@@ -98,6 +98,16 @@ def test_stale_replays(spark):
             assert r[column] == want[r["batch_id"]][column], (r, column)
 
 
+def test_content_digest_is_short_and_equal_for_equal_fields(spark):
+    rows = [("a" * 900, 0.0, ["x"]), ("a" * 900, -0.0, ["x"]), (None, 0.0, None), ("", 0.0, None),
+            (None, None, []), (None, None, [None]), (None, None, ["null"]), (None, float("nan"), None)]
+    books = spark.createDataFrame(rows, "title string, price double, subjects array<string>")
+    digest = catalog_jobs.content_digest(books.columns, books.schema)
+    found = [bytes(r[0]) for r in books.select(digest).collect()]
+    assert {len(d) for d in found} == {32}
+    assert found[0] == found[1] and len(set(found)) == len(rows) - 1
+
+
 def test_price_by_subject(spark):
     subjects = {r["title"]: r["subjects"] for r in sorted(rows(SMALL, "api_books"), key=lambda r: r["doc_id"])}
     books = collections.defaultdict(list)
