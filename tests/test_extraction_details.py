@@ -4,11 +4,14 @@ plain-Python walks of the landed data."""
 from __future__ import annotations
 
 import brute
+import pyarrow as pa
 import pyarrow.parquet as pq
 from datadirs import data_dir
+from pyspark.sql.types import StructType
 from test_feeds import _strings
 
 from quire.functions import html as H
+from quire.operators import shop_feed
 from quire.plans import search_jobs, shop_jobs
 
 
@@ -97,3 +100,18 @@ def test_category_miss_reasons(spark):
     got = {(r["crawl_id"], r["page_num"], r["card_pos"]): r["reason"]
            for r in shop_jobs.category_lookup_misses(spark, tables).collect()}
     assert got == want
+
+
+def test_rows_are_handed_on_after_a_few_pages():
+    read = []
+
+    def rows_of(page, html):
+        read.append(page)
+        return [(page, len(html), None)] * 20
+
+    schema = StructType.fromDDL("page long, links int, third_link string")
+    pages = pa.RecordBatch.from_pydict({"page": list(range(1000)), "html": ["<p>"] * 1000})
+    batches = shop_feed.page_reader(rows_of, schema)(iter([pages]))
+    first = next(batches)
+    assert len(read) == shop_feed.PAGES_AT_ONCE and first.num_rows == 20 * len(read)
+    assert first.num_rows + sum(b.num_rows for b in batches) == 20_000 and read == list(range(1000))
