@@ -40,7 +40,7 @@ GRAM = 8
 STRETCH = 32  # windows in a stretch at most; one bit each
 SHARD_WORDS = 1 << 20
 FEW = 50  # an anchor of fewer stretches is not common
-SLICE = 12 << 20  # bytes of text whose anchors are handed on together
+SLICE = 3 << 20  # bytes of text whose anchors are handed on together; the scan needs far more memory
 
 
 def slid(values: np.ndarray, n: int) -> np.ndarray:

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 from hashlib import sha256
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from quire.llm import passages
@@ -80,6 +82,17 @@ def test_a_text_that_only_repeats_itself(spark, period):
     assert sorted(tuple(r[:4]) for r in found) == plain_removal(rows)
 
 
+def test_memory_of_the_anchor_scan_does_not_grow_with_the_texts():
+    rows = pa.RecordBatch.from_pydict({"text_id": range(80), "text": ["of it is " * 20_000] * 80})
+    for scan in (passages.frequent_anchors(0.01), passages.anchor_blocks(8, np.zeros(0, np.uint64))):
+        tracemalloc.start()
+        for _ in scan(iter([rows])):
+            pass
+        peak = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        assert peak < 150 << 20
+
+
 def test_repeated_rows_and_empty_tables(spark, docs, no_docs):
     assert passages.repeated_passages(no_docs).count() == 0
     assert passages.repeated_passages(docs).count() == docs.count()
