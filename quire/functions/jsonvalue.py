@@ -112,19 +112,16 @@ def is_number(t: Column) -> Column:
     ) | (t == "SMALLINT") | (t == "TINYINT")
 
 
-def is_falsy(v: Column, t: Column | None = None) -> Column:
+def is_falsy(v: Column, t: Column, s: Column) -> Column:
     """Python truthiness: missing, null, false, 0, '', [] and {} are falsy.
 
-    ``t`` is the precomputed ``type_name(v)``; pass it when the caller already
-    has it as a column, so the type is not derived again.
-    """
-    t = type_name(v) if t is None else t
+    ``t`` and ``s`` are ``type_name(v)`` and ``string_value(v)``, precomputed."""
     return F.coalesce(
         (t == "MISSING")
         | (t == "VOID")
         | ((t == "BOOLEAN") & ~_as(v, "boolean"))
         | (is_number(t) & (_as(v, "double") == 0))
-        | ((t == "STRING") & (_as(v, "string") == ""))
+        | ((t == "STRING") & (s == ""))
         | (t.startswith("ARRAY") & (F.size(_as(v, "array<variant>")) == 0))
         | (t == "OBJECT<>"),
         F.lit(False),
@@ -153,38 +150,34 @@ def integer_value(v: Column, t: Column | None = None) -> Column:
 
 
 # -- coercions used by the normalisers ---------------------------------------
-# Each takes the field value ``v`` and its type name ``t`` (a column computed
-# once, in an earlier projection) and returns expressions over them.  Rules
-# that can reject a record return a pair (value, ok).
+# Each takes what it needs of the field value ``v``, its type name ``t``, its string value
+# ``s`` and whether it is ``falsy`` (columns computed once, in earlier projections, since
+# reading a VARIANT is slow) and returns expressions over them.  Rules that can reject a
+# record return a pair (value, ok).
 
 
-def text_or_null(v: Column, t: Column) -> tuple[Column, Column]:
+def text_or_null(t: Column, s: Column, falsy: Column) -> tuple[Column, Column]:
     """Title/author rule: falsy -> null; a string is trimmed and blank gives
     null; any other value rejects."""
-    falsy = is_falsy(v, t)
-    is_str = t == "STRING"
-    value = F.when(~falsy & is_str, trim_to_null(_as(v, "string")))
-    return value, falsy | is_str
+    return trim_to_null(s), falsy | (t == "STRING")
 
 
-def text_or_unknown(v: Column, t: Column) -> tuple[Column, Column]:
+def text_or_unknown(t: Column, s: Column, falsy: Column) -> tuple[Column, Column]:
     """Availability/category rule: falsy, but not {} -> 'unknown'; a string is trimmed
     (blank gives ''); any other value rejects."""
-    falsy = is_falsy(v, t) & ~F.coalesce(t.startswith("OBJECT"), F.lit(False))
-    is_str = t == "STRING"
-    value = F.when(falsy, F.lit("unknown")).when(is_str, strip(_as(v, "string")))
-    return value, falsy | is_str
+    falsy = falsy & ~t.startswith("OBJECT")
+    return F.when(falsy, F.lit("unknown")).otherwise(strip(s)), falsy | (t == "STRING")
 
 
-def integer_text(v: Column, t: Column) -> Column:
+def integer_text(s: Column) -> Column:
     """A string field holding an integer (sign, ASCII digits, white space
     around) as int; null when it is not such text or overflows 32 bits.  Use
     with ``is_integer_text`` to tell the two apart."""
-    return F.when(is_integer_text(v, t), strip(_as(v, "string")).try_cast("int"))
+    return F.when(is_integer_text(s), strip(s).try_cast("int"))
 
 
-def is_integer_text(v: Column, t: Column) -> Column:
-    return (t == "STRING") & F.coalesce(_as(v, "string").rlike(INTEGER_TEXT), F.lit(False))
+def is_integer_text(s: Column) -> Column:
+    return F.coalesce(s.rlike(INTEGER_TEXT), F.lit(False))
 
 
 def number_as_int(v: Column, t: Column) -> Column:
@@ -192,14 +185,13 @@ def number_as_int(v: Column, t: Column) -> Column:
     return F.when(is_number(t), _as(v, "int"))
 
 
-def strict_year(v: Column, t: Column, as_int: Column, text_int: Column) -> tuple[Column, Column]:
+def strict_year(t: Column, falsy: Column, as_int: Column, text_int: Column) -> tuple[Column, Column]:
     """Year rule: falsy -> null; integer as is; finite fraction truncated
     toward zero; true -> 1; integer text -> its value; anything else, or a
     result outside 32-bit range, rejects.
 
     ``as_int`` and ``text_int`` are ``number_as_int`` and ``integer_text``
     of the field, precomputed."""
-    falsy = is_falsy(v, t)
     value = (
         F.when(falsy, F.lit(None).cast("int"))
         .when(t == "BOOLEAN", F.lit(1))
@@ -229,14 +221,13 @@ def lenient_rating(
     return value, ok
 
 
-def price_number(v: Column, t: Column) -> Column:
+def price_number(v: Column, t: Column, s: Column) -> Column:
     """Price before the finiteness check: number as double, booleans 1.0 /
     0.0, decimal text its value, else null."""
-    s = _as(v, "string")
     return (
         F.when(t == "BOOLEAN", F.when(_as(v, "boolean"), 1.0).otherwise(0.0))
         .when(is_number(t), _as(v, "double"))
-        .when((t == "STRING") & s.rlike(DECIMAL_TEXT), strip(s).try_cast("double"))
+        .when(s.rlike(DECIMAL_TEXT), strip(s).try_cast("double"))
     )
 
 

@@ -90,24 +90,33 @@ def topic_scan(log: DataFrame) -> DataFrame:
 
 
 def _fields(parsed: DataFrame, names: list[str]) -> DataFrame:
-    """Adds ``f_<name>`` (the member as VARIANT) and then ``t_<name>`` (its
-    JSON type name) for each field, plus ``t`` for the whole value.
+    """Adds ``f_<name>`` (the member as VARIANT), then ``t_<name>`` (its JSON type name),
+    ``s_<name>`` (its string value) and ``e_<name>`` (whether it is falsy) for each field,
+    plus ``t`` for the whole value.
 
     Kept as separate projections: the optimizer does not inline non-trivial
     expressions into later projections that reference them several times, so
-    each type is derived once per message."""
+    each is derived once per message.  The barriers cut the generated code into methods
+    that are short enough for the JVM to compile."""
     with_fields = parsed.select(
         "*",
         J.type_name(F.col("v")).alias("t"),
         *[J.field(F.col("v"), name).alias(f"f_{name}") for name in names],
     )
-    return with_fields.select(
+    typed = with_fields.select(
         "*", *[J.type_name(F.col(f"f_{name}")).alias(f"t_{name}") for name in names]
     )
+    texts = typed.select(
+        "*", *[J.string_value(*_of(name, "ft")).alias(f"s_{name}") for name in names]
+    )
+    return barrier(
+        barrier(texts).select("*", *[J.is_falsy(*_of(name, "fts")).alias(f"e_{name}") for name in names])
+    )
 
 
-def _pair(name: str) -> tuple[Column, Column]:
-    return F.col(f"f_{name}"), F.col(f"t_{name}")
+def _of(name: str, parts: str) -> list[Column]:
+    """The columns of a field whose first letters are ``parts``."""
+    return [F.col(f"{part}_{name}") for part in parts]
 
 
 def _first_failure(checks: list[tuple[Column, str]]) -> Column:
@@ -135,17 +144,16 @@ def normalize_api(messages: DataFrame) -> DataFrame:
     [].  ol_id: a string as is (untrimmed), else null.
     """
     typed = _fields(_parsed(messages), schemas.API_FIELDS)
-    year_v, year_t = _pair("year")
+    year_v, year_t, year_s, year_falsy = _of("year", "ftse")
     staged = typed.select(
         "*",
         J.number_as_int(year_v, year_t).alias("year_number"),
-        J.integer_text(year_v, year_t).alias("year_text"),
+        J.integer_text(year_s).alias("year_text"),
     )
-    title, title_ok = J.text_or_null(*_pair("title"))
-    author, author_ok = J.text_or_null(*_pair("author"))
-    year, year_ok = J.strict_year(year_v, year_t, F.col("year_number"), F.col("year_text"))
-    subjects = F.coalesce(J.string_array(*_pair("subjects")), F.array().cast("array<string>"))
-    ol_id = J.string_value(*_pair("ol_id"))
+    title, title_ok = J.text_or_null(*_of("title", "tse"))
+    author, author_ok = J.text_or_null(*_of("author", "tse"))
+    year, year_ok = J.strict_year(year_t, year_falsy, F.col("year_number"), F.col("year_text"))
+    subjects = F.coalesce(J.string_array(*_of("subjects", "ft")), F.array().cast("array<string>"))
     record = _first_failure(
         [(title_ok, "title is not text"), (author_ok, "author is not text"),
          (year_ok, "year is not an integer")]
@@ -156,7 +164,7 @@ def normalize_api(messages: DataFrame) -> DataFrame:
         author.alias("author"),
         year.alias("year"),
         subjects.alias("subjects"),
-        ol_id.alias("ol_id"),
+        F.col("s_ol_id").alias("ol_id"),
         F.lit(schemas.API_SOURCE).alias("source"),
         F.coalesce(_envelope_reason(), record).alias("reject_reason"),
     ))
@@ -171,20 +179,20 @@ def normalize_shop(messages: DataFrame) -> DataFrame:
     types reject.
     """
     typed = _fields(_parsed(messages), schemas.SHOP_FIELDS)
-    rating_v, rating_t = _pair("rating")
+    rating_v, rating_t, rating_s = _of("rating", "fts")
     staged = typed.select(
         "*",
-        J.price_number(*_pair("price")).alias("price_number"),
+        J.price_number(*_of("price", "fts")).alias("price_number"),
         J.number_as_int(rating_v, rating_t).alias("rating_number"),
-        J.is_integer_text(rating_v, rating_t).alias("rating_is_text"),
-        J.integer_text(rating_v, rating_t).alias("rating_text"),
+        J.is_integer_text(rating_s).alias("rating_is_text"),
+        J.integer_text(rating_s).alias("rating_text"),
     )
-    title, title_ok = J.text_or_null(*_pair("title"))
+    title, title_ok = J.text_or_null(*_of("title", "tse"))
     rating, rating_ok = J.lenient_rating(
         rating_v, rating_t, F.col("rating_number"), F.col("rating_is_text"), F.col("rating_text")
     )
-    availability, availability_ok = J.text_or_unknown(*_pair("availability"))
-    category, category_ok = J.text_or_unknown(*_pair("category"))
+    availability, availability_ok = J.text_or_unknown(*_of("availability", "tse"))
+    category, category_ok = J.text_or_unknown(*_of("category", "tse"))
     record = _first_failure(
         [(title_ok, "title is not text"), (rating_ok, "rating out of range"),
          (availability_ok, "availability is not text"), (category_ok, "category is not text")]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 from datetime import datetime
 
 import brute
@@ -152,3 +153,16 @@ def test_caller_supplied_transform_splits_messages(spark):
     kept, rejected = decode.consume_topic(df, schemas.SHOP_TOPIC, keep_marked, ["offset"])
     assert [r["offset"] for r in kept.collect()] == [0]
     assert sorted(r["offset"] for r in rejected.collect()) == [1, 2]
+
+
+@pytest.mark.parametrize("normalizer", [decode.normalize_api, decode.normalize_shop])
+def test_generated_methods_are_short_enough_to_be_compiled(spark, capsys, normalizer):
+    log = spark.createDataFrame(spark.sparkContext.emptyRDD(), schemas.MESSAGE_LOG)
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # only a final plan shows its code
+    try:
+        normalizer(decode.topic_messages(log, "books")).explain("codegen")
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) < 8000  # the JVM only interprets longer ones
