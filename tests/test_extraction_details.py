@@ -115,3 +115,15 @@ def test_rows_are_handed_on_after_a_few_pages():
     first = next(batches)
     assert len(read) == shop_feed.PAGES_AT_ONCE and first.num_rows == 20 * len(read)
     assert first.num_rows + sum(b.num_rows for b in batches) == 20_000 and read == list(range(1000))
+
+
+def test_page_bodies_are_spread_over_every_core(spark):
+    pages = spark.createDataFrame([(1, f"p{i}", "<p>") for i in range(50)], "crawl_id long, url string, html string")
+    broadcast = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        bodies = shop_feed.page_bodies(pages, pages.select("crawl_id", "url"))
+        assert bodies.rdd.getNumPartitions() == shop_feed.cpu_partitions(pages)
+        assert bodies.count() == 50
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast)
